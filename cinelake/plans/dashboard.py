@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import analytics, star, users
+from cinelake.operators import analytics, approx, messages, star, tags, users
 from cinelake.plans.inputs import Inputs
 
 
@@ -121,3 +121,60 @@ def release_year_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog size, ratings and mean rating per release year."""
     i = Inputs(spark, folder)
     return analytics.release_year_stats(i.movies(), i.fact())
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raters per movie from a fixed-size sketch."""
+    return approx.approx_distinct_raters(Inputs(spark, folder).fact())
+
+
+def approx_rating_quantiles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile rating per genre."""
+    return approx.approx_rating_quantiles_by_genre(Inputs(spark, folder).history())
+
+
+def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker messages with key and value as text."""
+    return Inputs(spark, folder).messages()
+
+
+def parse_rating_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating message parsed into user, movie, rating and event time."""
+    return Inputs(spark, folder).ratings()
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late messages per UTC broker day."""
+    return messages.late_arrival_report(Inputs(spark, folder).raw.rating_messages())
+
+
+def retry_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that producers sent under more than one offset."""
+    return messages.retry_duplicate_report(Inputs(spark, folder).raw.rating_messages())
+
+
+def normalize_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Word tokens of every normalised tag."""
+    return tags.normalize_tags(Inputs(spark, folder).tags())
+
+
+def tag_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag word: lines containing it and total occurrences."""
+    return tags.tag_token_counts(tags.normalize_tags(Inputs(spark, folder).tags()))
+
+
+def tag_tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF weight of each word in each tag line."""
+    return tags.tag_tfidf(tags.normalize_tags(Inputs(spark, folder).tags()))
+
+
+def tag_sentiment_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie: labelled tag counts by sentiment and net sentiment."""
+    i = Inputs(spark, folder)
+    return tags.tag_sentiment_by_movie(i.tags(), i.raw.tag_labels())
+
+
+def sentiment_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled tag sentiment per calendar month."""
+    i = Inputs(spark, folder)
+    return tags.sentiment_trend_monthly(i.tags(), i.raw.tag_labels())
