@@ -52,12 +52,12 @@ def like_model_pipeline(vocabulary: list[str], trees: int = TREES, depth: int =
         handleInvalid="keep",
         stringOrderType="alphabetAsc",
     )
-    # dropLast removes the slot of the "unseen" bucket, so unseen is all zeros.
+    # The indexer puts unseen and NULL values in one extra, last category;
+    # dropLast removes exactly that slot, so an unseen value is all zeros.
     encode = OneHotEncoder(
         inputCols=["gender_index", "occupation_index"],
         outputCols=["gender_onehot", "occupation_onehot"],
         dropLast=True,
-        handleInvalid="keep",
     )
     genres = CountVectorizerModel.from_vocabulary(
         vocabulary, inputCol="genres_list", outputCol="genre_flags", binary=True
