@@ -14,6 +14,8 @@ combinations instead of the number of ratings.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import (
@@ -36,6 +38,7 @@ MODEL_SEED = 42
 # Stand-in for a missing age, outside every age bucket so trees can split it off.
 MISSING_AGE = -1.0
 FEATURE_COLUMNS = ["gender", "age", "occupation", "genres_list"]
+ROWS_PER_PARTITION = 50_000
 
 
 def like_model_pipeline(vocabulary: list[str], trees: int = TREES, depth: int = DEPTH,
@@ -90,10 +93,19 @@ def weighted_training_rows(train: DataFrame) -> DataFrame:
 
 def fit_like_model(train: DataFrame, vocabulary: list[str], trees: int = TREES, depth: int = DEPTH,
                    step_size: float = STEP_SIZE, seed: int = MODEL_SEED) -> PipelineModel:
-    """Fit encoders and the boosted trees on labelled training rows."""
+    """Fit encoders and the boosted trees on labelled training rows.
+
+    Boosting runs a few distributed passes per tree, so the weighted rows are
+    held in partitions of about ROWS_PER_PARTITION rows: enough tasks to
+    spread a large input over the cluster, few enough that a small one does
+    not pay per-task overhead hundreds of times.
+    """
     weighted = weighted_training_rows(train).persist()
     try:
-        return like_model_pipeline(vocabulary, trees, depth, step_size, seed).fit(weighted)
+        rows = weighted.count()
+        parallelism = weighted.sparkSession.sparkContext.defaultParallelism
+        partitions = max(1, min(parallelism, math.ceil(rows / ROWS_PER_PARTITION)))
+        return like_model_pipeline(vocabulary, trees, depth, step_size, seed).fit(weighted.coalesce(partitions))
     finally:
         weighted.unpersist()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions import decode_utf8, split_fields, strict_integer, strip_line_end
+from cinelake.functions import decode_utf8, parsed_row, split_fields, strict_integer, strip_line_end
 from cinelake.sources.ingest import LINE_ENCODINGS, decode_lines
 
 # Expected '::' field counts of each text source; newer user files add a country.
@@ -63,9 +63,8 @@ def quarantine_text_lines(movie_lines: DataFrame, member_lines: DataFrame, tag_l
     return checked.where(F.col("reason").isNotNull()).select("source", "file_name", "line_no", "line", "reason")
 
 
-def message_reason(value_text: Column) -> Column:
-    """First reason a stripped message value is invalid, else NULL."""
-    parts = split_fields(value_text)
+def message_reason(value_text: Column, parts: Column) -> Column:
+    """First reason a stripped message value (and its fields) is invalid, else NULL."""
     numbers_ok = (
         strict_integer(F.get(parts, 0), "int")
         & strict_integer(F.get(parts, 1), "int")
@@ -81,6 +80,17 @@ def message_reason(value_text: Column) -> Column:
     )
 
 
+def checked_messages(messages: DataFrame, *keep: str) -> DataFrame:
+    """Messages with the stripped text ``value`` and the invalid ``reason``.
+
+    The decoded value and its fields are each produced once by a one-row
+    generator, so the reason (and any filter on it) never re-decodes them.
+    """
+    decoded = messages.select(*keep, parsed_row(strip_line_end(decode_utf8("value")).alias("value")))
+    split = decoded.select(*keep, "value", parsed_row(split_fields(F.col("value")).alias("parts")))
+    return split.select(*keep, "value", parsed_row(message_reason(F.col("value"), F.col("parts")).alias("reason")))
+
+
 def quarantine_rating_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct invalid broker message with its reason.
 
@@ -88,9 +98,8 @@ def quarantine_rating_messages(messages: DataFrame) -> DataFrame:
     identical, so only the (few) invalid rows are reduced to one per
     ``(topic, partition, offset)``.
     """
-    value = strip_line_end(decode_utf8("value"))
-    checked = messages.select("topic", "partition", "offset", value.alias("value"))
-    invalid = checked.withColumn("reason", message_reason(F.col("value"))).where(F.col("reason").isNotNull())
+    checked = checked_messages(messages, "topic", "partition", "offset")
+    invalid = checked.where(F.col("reason").isNotNull())
     return invalid.dropDuplicates(["topic", "partition", "offset"]).select(
         "topic", "partition", "offset", "value", "reason"
     )
@@ -150,11 +159,10 @@ def line_source_counts(lines: DataFrame, silver: DataFrame, source: str) -> Data
 
 def message_source_counts(messages: DataFrame, parsed: DataFrame) -> DataFrame:
     """The same counts for the rating messages (nothing is skipped)."""
-    value = strip_line_end(decode_utf8("value"))
-    checked = messages.select(
+    checked = checked_messages(messages, "topic", "partition", "offset").select(
         F.struct("topic", "partition", "offset").alias("input_key"),
         F.lit(False).alias("blank"),
-        message_reason(value).alias("reason"),
+        "reason",
     )
     return _count_inputs("ratings", checked, parsed)
 

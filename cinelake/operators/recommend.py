@@ -84,7 +84,12 @@ def profile_genre_scores(model: PipelineModel, profiles: DataFrame, first_lines:
     """
     profile_keys = profiles.select(*PROFILE).distinct()
     genre_keys = first_lines.select(genre_set(F.col("genres_list")).alias("genres_list")).distinct()
-    grid = profile_keys.crossJoin(genre_keys)
+    # The key sets are tiny in bytes but scoring them is compute-heavy, so
+    # the grid is spread over every core by profile with an explicit count
+    # (adaptive execution would otherwise fold it into one task).  The
+    # per-profile ranking later reuses this partitioning without a shuffle.
+    parallelism = profiles.sparkSession.sparkContext.defaultParallelism
+    grid = profile_keys.crossJoin(genre_keys).repartition(parallelism, *PROFILE)
     return like_probability(model, grid, "score").withColumnRenamed("genres_list", "genre_key")
 
 
