@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 # Class labels in index order.
 SENTIMENT_CLASSES = ["negative", "neutral", "positive"]
 VOCAB_SIZE = 1 << 18
-REG_PARAM = 0.01
-MAX_ITER = 100
+# A light L2 penalty on unstandardised TF-IDF weights: a stronger one (or
+# standardising sparse counts) shrinks single-word tags towards the majority class.
+REG_PARAM = 0.001
+MAX_ITER = 200
 
 
 def label_index(sentiment):
@@ -31,7 +33,12 @@ def sentiment_pipeline() -> Pipeline:
     counts = CountVectorizer(inputCol="tokens", outputCol="token_counts", vocabSize=VOCAB_SIZE, minDF=1.0)
     idf = IDF(inputCol="token_counts", outputCol="features")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", family="multinomial", regParam=REG_PARAM, maxIter=MAX_ITER
+        featuresCol="features",
+        labelCol="label",
+        family="multinomial",
+        regParam=REG_PARAM,
+        standardization=False,
+        maxIter=MAX_ITER,
     )
     return Pipeline(stages=[counts, idf, lr])
 
