@@ -2,12 +2,17 @@
 
 A like-model score depends only on a user's profile (gender, age,
 occupation) and a movie's genre set.  The all-users recommender therefore
-scores each distinct (profile, genre set) combination once, ranks the
-catalog per profile, and gives each user the first ``n`` of their profile's
-ranking they have not rated.  A user who rated ``r`` movies finds those
-``n`` within the first ``n + r`` ranks, so each user fetches exactly that
-many ranks with an equi-join: the work is about profiles x catalog +
-users x n + ratings, never users x catalog.
+scores each distinct (profile, genre set) combination once and ranks genre
+sets, not movies, per profile.  A user who rated ``r`` movies finds their top
+``n`` within the first ``n + r`` positions of their profile's ranking, so
+each user opens only the genre sets ranked that high and takes from each
+only as many movies as could reach the list.  The work is the scoring grid
+plus about ``n`` rows per opened genre set per user plus the ratings, never
+users x catalog or profiles x catalog.
+
+When a per-movie bonus breaks the genre-set property (sentiment boosting),
+:func:`profile_rankings` ranks the catalog per profile instead and
+:func:`recommend_top_n` fetches ranks ``1..n + r`` per user.
 """
 
 from __future__ import annotations
@@ -156,6 +161,61 @@ def recommend_top_n(
     )
 
 
+def _profile_key(df: DataFrame) -> Column:
+    # JSON omits NULL fields, so equal profiles (NULLs included) give equal keys.
+    return F.to_json(F.struct(*[df[c] for c in PROFILE]))
+
+
+def recommend_by_genre_sets(
+    grid: DataFrame,
+    first_lines: DataFrame,
+    profiles: DataFrame,
+    exclude_pairs: DataFrame,
+    n: int = DEFAULT_TOP_N,
+) -> DataFrame:
+    """Exact top ``n`` per user when a score depends on profile and genre set only.
+
+    Per profile, genre sets with equal score form a class whose movies take
+    consecutive ranking positions (ordered by movie id inside the class).  A
+    user who excluded ``r`` movies finds their top ``n`` within the first
+    ``n + r`` positions, so only classes starting before that position are
+    opened, and from each genre set of such a class only its first
+    ``n + r_g`` movies by id (``r_g`` = excluded movies of that genre set).
+    Nothing here grows with profiles x catalog: the work is the scoring
+    grid, plus about n rows per needed genre set per user, plus the
+    excluded pairs.
+    """
+    movies = first_lines.select("movie_id", genre_set(F.col("genres_list")).alias("genre_key"))
+    by_id = Window.partitionBy("genre_key").orderBy("movie_id")
+    positioned = movies.withColumn("pos", F.row_number().over(by_id))
+    sizes = movies.groupBy("genre_key").agg(F.count(F.lit(1)).alias("size"))
+
+    scored = grid.withColumn("profile_key", _profile_key(grid)).select("profile_key", "genre_key", "score")
+    sized = scored.join(sizes, "genre_key")
+    classes = sized.groupBy("profile_key", "score").agg(F.sum("size").alias("class_size"))
+    class_order = Window.partitionBy("profile_key").orderBy(F.col("score").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    classes = classes.withColumn("class_start", F.sum("class_size").over(class_order) - F.col("class_size"))
+    members = sized.join(classes.select("profile_key", "score", "class_start"), ["profile_key", "score"])
+
+    excluded = exclude_pairs.select("user_id", "movie_id").distinct()
+    excluded_keyed = excluded.join(movies, "movie_id")
+    per_user = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
+    per_user_set = excluded_keyed.groupBy("user_id", "genre_key").agg(F.count(F.lit(1)).alias("r_g"))
+
+    users = profiles.select("user_id", _profile_key(profiles).alias("profile_key")).join(per_user, "user_id", "left")
+    users = users.withColumn("need", F.lit(n) + F.coalesce(F.col("r"), F.lit(0)))
+    opened = users.join(members, "profile_key").where(F.col("class_start") < F.col("need"))
+    opened = opened.join(per_user_set, ["user_id", "genre_key"], "left")
+    depth = F.least(F.col("size"), F.lit(n) + F.coalesce(F.col("r_g"), F.lit(0))).cast("int")
+    wanted = opened.select("user_id", "genre_key", "score", F.explode(F.sequence(F.lit(1), depth)).alias("pos"))
+    fetched = wanted.join(positioned, ["genre_key", "pos"]).select("user_id", "movie_id", "score")
+    unrated = fetched.join(excluded, ["user_id", "movie_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
+    return unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+
+
 def recommend_all_users(
     model: PipelineModel,
     profiles: DataFrame,
@@ -165,7 +225,7 @@ def recommend_all_users(
 ) -> DataFrame:
     """Top ``n`` unrated movies for every known user by like-model score."""
     grid = profile_genre_scores(model, profiles, first_lines)
-    top = recommend_top_n(profile_rankings(grid, first_lines), profiles, exclude_pairs, n)
+    top = recommend_by_genre_sets(grid, first_lines, profiles, exclude_pairs, n)
     return top.join(first_lines.select("movie_id", "title", "genres"), "movie_id").select(
         "user_id", F.col("rank").cast("int"), "movie_id", "title", "genres", "score"
     )

@@ -107,3 +107,13 @@ def test_ranking_metrics_on_a_hand_made_list(spark):
 
     ndcg1 = (1 / math.log2(3)) / (1 + 1 / math.log2(3))
     assert row.ndcg_at_10 == pytest.approx(ndcg1 / 2)
+
+
+def test_bounded_recommendations_equal_brute_force_on_odd_rows(spark):
+    i = Inputs(spark, scale_folder("odd"))
+    split = features.holdout_split(features.training_rows(i.fact(), i.users(), i.movie_genres()))
+    fitted = model.fit_like_model(split.where(~F.col("is_test")), ml.vocabulary(i), trees=TEST_TREES)
+    first = recommend.first_catalog_lines(i.movies(keep_source=True))
+    bounded = recommend.recommend_all_users(fitted, i.profiles(), first, i.fact().select("user_id", "movie_id"), 10)
+    got = bounded.select("user_id", "rank", "movie_id", "score").collect()
+    assert_same_rows(got, brute_force_top_n(fitted, i, 10).collect())
