@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # optional white space.  Group 1 is the whole-number part.
 _TOLERANT_NUMBER = r"^\s*([+-]?\d+)(?:\.\d+)?\s*$"
 # Strictly an optional '-' followed by digits.
-_STRICT_INTEGER = r"^-?\d+$"
+_STRICT_INTEGER = r"^-?\d+\z"
 
 
 def parse_whole_number(col: Column, type_name: str = "int") -> Column:
