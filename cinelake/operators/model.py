@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.features import genre_set
+from cinelake.session import use_session_checkpoint_dir
 
 TREES = 200
 DEPTH = 3
@@ -100,6 +101,7 @@ def fit_like_model(train: DataFrame, vocabulary: list[str], trees: int = TREES,
     spread a large input over the cluster, few enough that a small one does
     not pay per-task overhead hundreds of times.
     """
+    use_session_checkpoint_dir(train.sparkSession)
     weighted = weighted_training_rows(train).persist()
     try:
         rows = weighted.count()

@@ -138,3 +138,34 @@ def demographic_popular_movies(fact: DataFrame, profiles: DataFrame, n: int = 10
         .where(F.col("rank") <= n)
         .select("gender", "age", F.col("rank").cast("int"), "movie_id", "count", "avg_rating")
     )
+
+
+def weekday_rating_profile(fact: DataFrame, times: DataFrame) -> DataFrame:
+    """Per UTC day of week (1 = Sunday): ratings, mean rating, active users.
+
+    The fact is joined to the time dimension on the event second, the star
+    join a time-of-week report needs.
+    """
+    return (
+        fact.select("user_id", "rating", "timestamp")
+        .join(times.select("timestamp", "day_of_week").where(F.col("day_of_week").isNotNull()), "timestamp")
+        .groupBy("day_of_week")
+        .agg(
+            F.count(F.lit(1)).alias("ratings"),
+            F.avg("rating").alias("mean_rating"),
+            F.count_distinct("user_id").alias("users"),
+        )
+    )
+
+
+def genre_monthly_trend(history: DataFrame) -> DataFrame:
+    """Per genre token and UTC calendar month: ratings and like share."""
+    dated = with_calendar_month(history).where(F.col("year").isNotNull())
+    return (
+        dated.select("year", "month", "liked", F.explode(genre_list(F.col("genres"))).alias("genre"))
+        .groupBy("genre", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("ratings"),
+            (F.sum("liked") / F.count(F.lit(1))).cast("double").alias("liked_share"),
+        )
+    )

@@ -178,3 +178,14 @@ def sentiment_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled tag sentiment per calendar month."""
     i = Inputs(spark, folder)
     return tags.sentiment_trend_monthly(i.tags(), i.raw.tag_labels())
+
+
+def weekday_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, mean rating and active users per UTC day of week."""
+    i = Inputs(spark, folder)
+    return users.weekday_rating_profile(i.fact(), star.dim_time(i.ratings()))
+
+
+def genre_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and like share per genre and calendar month."""
+    return users.genre_monthly_trend(Inputs(spark, folder).history())
