@@ -1,7 +1,10 @@
 """Lazily derived silver and gold frames of one landing folder.
 
-All frames are lazy plans over the raw Parquet inputs, so Catalyst prunes
-columns and pushes filters down to the scans of whichever query uses them.
+All frames are lazy plans, so Catalyst prunes columns and pushes filters
+down to the scans of whichever query uses them.  The rating messages are
+by far the largest input: when the folder's lake holds silver ratings and
+a gold fact built from exactly the current raw files, jobs read those typed
+Parquet tables instead of parsing the messages again.
 """
 
 from __future__ import annotations
@@ -14,7 +17,10 @@ from cinelake.operators import analytics, star, users
 from cinelake.sources.ingest import parse_member_lines, parse_movie_lines, parse_tag_lines
 from cinelake.sources.lake import Lake
 from cinelake.sources.messages import decode_messages, parse_rating_values
-from cinelake.sources.raw import RawInputs
+from cinelake.sources.raw import RawInputs, input_fingerprint
+
+STAR_MANIFEST = "star"
+STAR_INPUTS = ["movie_lines", "member_lines", "rating_messages"]
 
 
 @dataclass
@@ -22,6 +28,7 @@ class Inputs:
     spark: SparkSession
     folder: str
     _lake: Lake | None = field(default=None, repr=False)
+    _star_current: bool | None = field(default=None, repr=False)
 
     @property
     def raw(self) -> RawInputs:
@@ -33,6 +40,15 @@ class Inputs:
             self._lake = Lake.for_source(self.spark, self.folder)
         return self._lake
 
+    def star_fingerprint(self) -> dict[str, str]:
+        return input_fingerprint(self.spark, self.folder, STAR_INPUTS)
+
+    def star_is_current(self) -> bool:
+        """True when the lake's silver ratings and gold fact match the raw files."""
+        if self._star_current is None:
+            self._star_current = self.lake.built_from(STAR_MANIFEST, self.star_fingerprint())
+        return self._star_current
+
     # silver
     def movies(self, keep_source: bool = False) -> DataFrame:
         return parse_movie_lines(self.raw.movie_lines(), keep_source=keep_source)
@@ -46,12 +62,22 @@ class Inputs:
     def messages(self) -> DataFrame:
         return decode_messages(self.raw.rating_messages())
 
-    def ratings(self) -> DataFrame:
+    def parsed_ratings(self) -> DataFrame:
         return parse_rating_values(self.raw.rating_messages())
 
+    def ratings(self) -> DataFrame:
+        if self.star_is_current():
+            return self.lake.read("silver", "ratings")
+        return self.parsed_ratings()
+
     # gold and derived
+    def built_fact(self) -> DataFrame:
+        return star.fact_ratings(self.parsed_ratings(), self.movies(), self.users())
+
     def fact(self) -> DataFrame:
-        return star.fact_ratings(self.ratings(), self.movies(), self.users())
+        if self.star_is_current():
+            return self.lake.read("gold", "fact_ratings")
+        return self.built_fact()
 
     def liked(self) -> DataFrame:
         return analytics.with_liked(self.fact())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import split_fields
 from cinelake.operators import merge, quality, star
-from cinelake.plans.inputs import Inputs
+from cinelake.plans.inputs import STAR_MANIFEST, Inputs
 from cinelake.sources.ingest import MOVIE_COLUMNS, USER_COLUMNS, TAG_COLUMNS, bronze_lines, decode_lines
 from cinelake.sources.lake import Lake
 from cinelake.sources.messages import RATING_COLUMNS, rating_messages_out
@@ -102,17 +102,23 @@ def build_gold_star(spark: SparkSession, folder: str) -> DataFrame:
     """Type raw inputs into silver, then replace the four gold tables.
 
     Gold is built from the silver tables read back, never from the tables
-    being written.  Returns each gold table with its row count.
+    being written.  The raw file listing is fingerprinted before reading and
+    recorded once every table is written (the old record is cleared first),
+    so later jobs can tell whether these tables reflect the current inputs.
+    Returns each gold table with its row count.
     """
     i = Inputs(spark, folder)
     lake = i.lake
+    fingerprint = i.star_fingerprint()
+    lake.forget_inputs(STAR_MANIFEST)
     movies = lake.overwrite(i.movies(), "silver", "movies")
     users = _write_users(i).select(*USER_COLUMNS)
-    ratings = lake.overwrite(i.ratings(), "silver", "ratings")
+    ratings = lake.overwrite(i.parsed_ratings(), "silver", "ratings")
     lake.overwrite(star.dim_movies(movies), "gold", "dim_movies")
     lake.overwrite(star.dim_users(users), "gold", "dim_users")
     lake.overwrite(star.dim_time(ratings), "gold", "dim_time")
     lake.overwrite(star.fact_ratings(ratings, movies, users), "gold", "fact_ratings")
+    lake.record_inputs(STAR_MANIFEST, fingerprint)
     counts = [
         lake.read("gold", name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name in GOLD_TABLES
@@ -124,11 +130,11 @@ def build_gold_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_tables(spark: SparkSession, folder: str) -> Lake:
-    """The folder's lake, building gold first if it is absent."""
-    lake = Inputs(spark, folder).lake
-    if not all(lake.exists("gold", name) for name in GOLD_TABLES):
+    """The folder's lake, (re)building gold first unless it matches the raw files."""
+    i = Inputs(spark, folder)
+    if not i.star_is_current():
         build_gold_star(spark, folder)
-    return lake
+    return i.lake
 
 
 def sql_over_gold(spark: SparkSession, folder: str, query: str = "SELECT * FROM fact_ratings") -> DataFrame:

@@ -85,6 +85,23 @@ class Lake:
             empty.write.format(self.table_format).mode("overwrite").save(self.path(layer, name))
         return self.read(layer, name)
 
+    def record_inputs(self, name: str, fingerprint: dict[str, str]) -> None:
+        """Record which raw inputs a set of tables was built from."""
+        rows = [(source, digest) for source, digest in sorted(fingerprint.items())]
+        df = self.spark.createDataFrame(rows, "source string, digest string")
+        df.write.format(self.table_format).mode("overwrite").save(self.path("manifests", name))
+
+    def forget_inputs(self, name: str) -> None:
+        """Mark a set of tables as not current (before rebuilding them)."""
+        self.record_inputs(name, {})
+
+    def built_from(self, name: str, fingerprint: dict[str, str]) -> bool:
+        """True when the recorded inputs of ``name`` equal ``fingerprint``."""
+        if not fingerprint or not self.exists("manifests", name):
+            return False
+        recorded = {r["source"]: r["digest"] for r in self.read("manifests", name).collect()}
+        return recorded == fingerprint
+
     def register_views(self, layer: str, names: list[str]) -> list[str]:
         """Expose tables of a layer to ``spark.sql`` by their unqualified names."""
         for name in names:

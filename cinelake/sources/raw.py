@@ -12,6 +12,7 @@ A landing folder holds one Parquet table per raw input:
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,3 +83,16 @@ class RawInputs:
 
     def rec_requests(self) -> DataFrame:
         return self.table("rec_requests")
+
+
+def input_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> dict[str, str]:
+    """Digest of each raw table's file listing.
+
+    Landing files are immutable, so new data means new files; the listing is
+    the one Spark builds to plan a scan, so computing it reads no data.
+    """
+    prints = {}
+    for name in names:
+        files = sorted(read_raw(spark, folder, name).inputFiles())
+        prints[name] = hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()
+    return prints
