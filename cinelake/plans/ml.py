@@ -288,3 +288,14 @@ def als_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFr
         return i.lake.overwrite(recs, "serving", "als_recommendations")
     finally:
         train.unpersist()
+
+
+def lookup_recommendations(spark: SparkSession, folder: str, user_id: int, n: int = recommend.DEFAULT_TOP_N) -> DataFrame:
+    """One user's precomputed list, read from the recommendations table.
+
+    The table is clustered by user id, so the equality filter is pushed to
+    the Parquet scan and row groups of other users are skipped; serving a
+    request is a lookup, not a model run.
+    """
+    lists = Inputs(spark, folder).lake.read("serving", f"recommendations_top{n}")
+    return lists.where(F.col("user_id") == F.lit(user_id)).orderBy("rank")

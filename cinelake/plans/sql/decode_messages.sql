@@ -1 +1 @@
-SELECT decode(key) AS key, decode(value) AS value, "timestamp" FROM rating_messages
+SELECT decode(key) AS key, decode(value) AS value, timezone('UTC', "timestamp") AS "timestamp" FROM rating_messages

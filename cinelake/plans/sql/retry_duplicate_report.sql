@@ -1,5 +1,5 @@
 , distinct_messages AS (
-    SELECT topic, "partition", "offset", any_value(value) AS value, any_value("timestamp") AS ts
+    SELECT topic, "partition", "offset", any_value(value) AS value, any_value(timezone('UTC', "timestamp")) AS ts
     FROM rating_messages WHERE value IS NOT NULL AND octet_length(value) > 0
     GROUP BY topic, "partition", "offset"
 )

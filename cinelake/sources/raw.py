@@ -50,8 +50,12 @@ def spread(df: DataFrame) -> DataFrame:
     input written as one row group would otherwise parse on a single core.
     The check plans the scan but runs no job.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect)
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism)
     return df
 
