@@ -11,6 +11,7 @@ counters, merged batch by batch with the mergeable-summaries rule.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +31,9 @@ def read_partials(spark: SparkSession, table_path: str, schema: str) -> DataFram
     """All committed partials (an empty frame before the first batch)."""
     try:
         return spark.read.parquet(table_path).drop(BATCH_COLUMN)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    except AnalysisException:
+        # No batch has committed yet: the folder is missing or empty.
+        return spark.createDataFrame([], schema)
 
 
 # -- hourly rating counts --------------------------------------------------------
@@ -117,10 +117,8 @@ class MisraGries:
         table = f"{self.path}/{name}"
         try:
             df = self.spark.read.parquet(table)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
         if before is not None:
             df = df.where(F.col(BATCH_COLUMN) < before)
         last = df.agg(F.max(BATCH_COLUMN)).first()[0]
