@@ -192,12 +192,13 @@ def recommend_by_genre_sets(
 
     scored = grid.withColumn("profile_key", _profile_key(grid)).select("profile_key", "genre_key", "score")
     sized = scored.join(sizes, "genre_key")
-    classes = sized.groupBy("profile_key", "score").agg(F.sum("size").alias("class_size"))
-    class_order = Window.partitionBy("profile_key").orderBy(F.col("score").desc()).rowsBetween(
+    # Movies ranked above a class: the running total up to and including the
+    # class (a RANGE frame takes all equal scores together) minus the class.
+    through_class = Window.partitionBy("profile_key").orderBy(F.col("score").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    classes = classes.withColumn("class_start", F.sum("class_size").over(class_order) - F.col("class_size"))
-    members = sized.join(classes.select("profile_key", "score", "class_start"), ["profile_key", "score"])
+    in_class = Window.partitionBy("profile_key", "score")
+    members = sized.withColumn("class_start", F.sum("size").over(through_class) - F.sum("size").over(in_class))
 
     excluded = exclude_pairs.select("user_id", "movie_id").distinct()
     excluded_keyed = excluded.join(movies, "movie_id")
