@@ -236,10 +236,19 @@ def _tag_sentiments(i: Inputs) -> DataFrame:
 
 
 def movie_net_sentiment(i: Inputs) -> DataFrame:
-    """Per movie: (positive - negative) / tags, hand labels first, else predicted."""
-    predicted = _tag_sentiments(i).select("file_name", "line_no", F.coalesce("label", "predicted").alias("sentiment"))
-    rows = i.tags().where(F.col("movie_id").isNotNull()).select("file_name", "line_no", "movie_id").join(
-        predicted, ["file_name", "line_no"]
+    """Per movie: (positive - negative) / tags over its tag lines.
+
+    A line's sentiment is its hand label where one exists, else the text
+    model's prediction; lines with neither (no label, no words) are left out.
+    """
+    predicted = _tag_sentiments(i).select("file_name", "line_no", "predicted")
+    labels = i.raw.tag_labels().select("file_name", "line_no", "sentiment")
+    rows = (
+        i.tags().where(F.col("movie_id").isNotNull()).select("file_name", "line_no", "movie_id")
+        .join(labels, ["file_name", "line_no"], "left")
+        .join(predicted, ["file_name", "line_no"], "left")
+        .select("movie_id", F.coalesce("sentiment", "predicted").alias("sentiment"))
+        .where(F.col("sentiment").isNotNull())
     )
     return rows.groupBy("movie_id").agg(
         ((F.count(F.when(F.col("sentiment") == "positive", F.lit(1))) - F.count(F.when(F.col("sentiment") == "negative", F.lit(1))))

@@ -117,3 +117,26 @@ def test_bounded_recommendations_equal_brute_force_on_odd_rows(spark):
     bounded = recommend.recommend_all_users(fitted, i.profiles(), first, i.fact().select("user_id", "movie_id"), 10)
     got = bounded.select("user_id", "rank", "movie_id", "score").collect()
     assert_same_rows(got, brute_force_top_n(fitted, i, 10).collect())
+
+
+def test_boosted_ranking_equals_brute_force(small, spark):
+    i, split, fitted = small
+    first = recommend.first_catalog_lines(i.movies(keep_source=True))
+    # a made-up per-movie bonus in [-0.1, 0.1]
+    bonus = first.select("movie_id", ((F.col("movie_id") % 7 - 3) / F.lit(30.0)).alias("bonus"))
+    grid = recommend.profile_genre_scores(fitted, i.profiles(), first)
+    ranked = recommend.profile_rankings(grid, first, bonus)
+    top = recommend.recommend_top_n(ranked, i.profiles(), i.fact().select("user_id", "movie_id"), 10)
+    got = top.select("user_id", F.col("rank").cast("int"), "movie_id", "rank_score").collect()
+
+    candidates = recommend.unrated_candidates(i.users(), i.movies(), i.fact())
+    feats = recommend.candidate_features(candidates, i.profiles(), first)
+    scored = model.like_probability(fitted, feats, "score").join(bonus, "movie_id")
+    scored = scored.withColumn("rank_score", F.col("score") + F.col("bonus"))
+    order = Window.partitionBy("user_id").orderBy(F.col("rank_score").desc(), F.col("movie_id").asc())
+    expected = (
+        scored.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= 10)
+        .select("user_id", F.col("rank").cast("int"), "movie_id", "rank_score")
+    )
+    assert_same_rows(got, expected.collect())
