@@ -183,7 +183,9 @@ def recommend_by_genre_sets(
     ``n + r_g`` movies by id (``r_g`` = excluded movies of that genre set).
     Nothing here grows with profiles x catalog: the work is the scoring
     grid, plus about n rows per needed genre set per user, plus the
-    excluded pairs.
+    excluded pairs.  Every join is an equi-join, so a hot profile or user is
+    split by adaptive skew handling and per-user ranks are pre-limited
+    map-side.
     """
     movies = first_lines.select("movie_id", genre_set(F.col("genres_list")).alias("genre_key"))
     by_id = Window.partitionBy("genre_key").orderBy("movie_id")
@@ -205,9 +207,19 @@ def recommend_by_genre_sets(
     per_user = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
     per_user_set = excluded_keyed.groupBy("user_id", "genre_key").agg(F.count(F.lit(1)).alias("r_g"))
 
+    # A user opens the classes starting before n + r.  To keep that an
+    # equi-join (no per-profile pairing of users with classes), the need is
+    # rounded up to a power of two and every class is listed under each
+    # power of two it starts below: at most twice the needed classes, and
+    # the final ranking removes the extra candidates.
     users = profiles.select("user_id", _profile_key(profiles).alias("profile_key")).join(per_user, "user_id", "left")
-    users = users.withColumn("need", F.lit(n) + F.coalesce(F.col("r"), F.lit(0)))
-    opened = users.join(members, "profile_key").where(F.col("class_start") < F.col("need"))
+    need = F.lit(n) + F.coalesce(F.col("r"), F.lit(0))
+    users = users.withColumn("level", F.ceil(F.log2(need)).cast("int"))
+    users = users.withColumn("level", F.when(F.pow(F.lit(2), F.col("level")) < need, F.col("level") + 1).otherwise(F.col("level")))
+    top_level = users.agg(F.max("level")).first()[0] or 0
+    levels = F.filter(F.sequence(F.lit(0), F.lit(top_level)), lambda j: F.pow(F.lit(2), j) > F.col("class_start"))
+    members_by_level = members.withColumn("level", F.explode(levels))
+    opened = users.join(members_by_level, ["profile_key", "level"])
     opened = opened.join(per_user_set, ["user_id", "genre_key"], "left")
     depth = F.least(F.col("size"), F.lit(n) + F.coalesce(F.col("r_g"), F.lit(0))).cast("int")
     wanted = opened.select("user_id", "genre_key", "score", F.explode(F.sequence(F.lit(1), depth)).alias("pos"))
