@@ -166,46 +166,44 @@ def _profile_key(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[df[c] for c in PROFILE]))
 
 
-def recommend_by_genre_sets(
-    grid: DataFrame,
-    first_lines: DataFrame,
+def recommend_by_item_classes(
+    item_scores: DataFrame,
+    items: DataFrame,
     profiles: DataFrame,
     exclude_pairs: DataFrame,
     n: int = DEFAULT_TOP_N,
 ) -> DataFrame:
-    """Exact top ``n`` per user when a score depends on profile and genre set only.
-
-    Per profile, genre sets with equal score form a class whose movies take
-    consecutive ranking positions (ordered by movie id inside the class).  A
-    user who excluded ``r`` movies finds their top ``n`` within the first
-    ``n + r`` positions, so only classes starting before that position are
-    opened, and from each genre set of such a class only its first
-    ``n + r_g`` movies by id (``r_g`` = excluded movies of that genre set).
-    Nothing here grows with profiles x catalog: the work is the scoring
-    grid, plus about n rows per needed genre set per user, plus the
-    excluded pairs.  Every join is an equi-join, so a hot profile or user is
-    split by adaptive skew handling and per-user ranks are pre-limited
-    map-side.
+    """Exact top ``n`` per user when a score depends on profile and item key only.
+
+    ``item_scores`` holds ``profile_key, item_key, score, rank_score`` and
+    ``items`` maps each movie to one ``item_key``.  Per profile, item keys
+    with equal ``rank_score`` form a class whose movies take consecutive
+    ranking positions (ordered by movie id inside the class).  A user who
+    excluded ``r`` movies finds their top ``n`` within the first ``n + r``
+    positions, so only classes starting before that position are opened,
+    and from each item key of such a class only its first ``n + r_k`` movies
+    by id (``r_k`` = excluded movies of that key).  Nothing here grows with
+    profiles x catalog: the work is the score table, plus about n rows per
+    opened key per user, plus the excluded pairs.  Every join is an
+    equi-join, so a hot profile or user is split by adaptive skew handling
+    and per-user ranks are pre-limited map-side.
     """
-    movies = first_lines.select("movie_id", genre_set(F.col("genres_list")).alias("genre_key"))
-    by_id = Window.partitionBy("genre_key").orderBy("movie_id")
-    positioned = movies.withColumn("pos", F.row_number().over(by_id))
-    sizes = movies.groupBy("genre_key").agg(F.count(F.lit(1)).alias("size"))
+    by_id = Window.partitionBy("item_key").orderBy("movie_id")
+    positioned = items.withColumn("pos", F.row_number().over(by_id))
+    sizes = items.groupBy("item_key").agg(F.count(F.lit(1)).alias("size"))
 
-    scored = grid.withColumn("profile_key", _profile_key(grid)).select("profile_key", "genre_key", "score")
-    sized = scored.join(sizes, "genre_key")
+    sized = item_scores.join(sizes, "item_key")
     # Movies ranked above a class: the running total up to and including the
     # class (a RANGE frame takes all equal scores together) minus the class.
-    through_class = Window.partitionBy("profile_key").orderBy(F.col("score").desc()).rangeBetween(
+    through_class = Window.partitionBy("profile_key").orderBy(F.col("rank_score").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    in_class = Window.partitionBy("profile_key", "score")
+    in_class = Window.partitionBy("profile_key", "rank_score")
     members = sized.withColumn("class_start", F.sum("size").over(through_class) - F.sum("size").over(in_class))
 
     excluded = exclude_pairs.select("user_id", "movie_id").distinct()
-    excluded_keyed = excluded.join(movies, "movie_id")
     per_user = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
-    per_user_set = excluded_keyed.groupBy("user_id", "genre_key").agg(F.count(F.lit(1)).alias("r_g"))
+    per_user_key = excluded.join(items, "movie_id").groupBy("user_id", "item_key").agg(F.count(F.lit(1)).alias("r_k"))
 
     # A user opens the classes starting before n + r.  To keep that an
     # equi-join (no per-profile pairing of users with classes), the need is
@@ -220,15 +218,57 @@ def recommend_by_genre_sets(
     levels = F.filter(F.sequence(F.lit(0), F.lit(top_level)), lambda j: F.pow(F.lit(2), j) > F.col("class_start"))
     members_by_level = members.withColumn("level", F.explode(levels))
     opened = users.join(members_by_level, ["profile_key", "level"])
-    opened = opened.join(per_user_set, ["user_id", "genre_key"], "left")
-    depth = F.least(F.col("size"), F.lit(n) + F.coalesce(F.col("r_g"), F.lit(0))).cast("int")
-    wanted = opened.select("user_id", "genre_key", "score", F.explode(F.sequence(F.lit(1), depth)).alias("pos"))
-    fetched = wanted.join(positioned, ["genre_key", "pos"]).select("user_id", "movie_id", "score")
+    opened = opened.join(per_user_key, ["user_id", "item_key"], "left")
+    depth = F.least(F.col("size"), F.lit(n) + F.coalesce(F.col("r_k"), F.lit(0))).cast("int")
+    wanted = opened.select(
+        "user_id", "item_key", "score", "rank_score", F.explode(F.sequence(F.lit(1), depth)).alias("pos")
+    )
+    fetched = wanted.join(positioned, ["item_key", "pos"]).select("user_id", "movie_id", "score", "rank_score")
     unrated = fetched.join(excluded, ["user_id", "movie_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
+    order = Window.partitionBy("user_id").orderBy(F.col("rank_score").desc(), F.col("movie_id").asc())
     return unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
+def recommend_by_genre_sets(
+    grid: DataFrame,
+    first_lines: DataFrame,
+    profiles: DataFrame,
+    exclude_pairs: DataFrame,
+    n: int = DEFAULT_TOP_N,
+) -> DataFrame:
+    """Top ``n`` per user by like-model score, the genre set being the item key."""
+    items = first_lines.select("movie_id", genre_set(F.col("genres_list")).alias("item_key"))
+    item_scores = grid.select(
+        _profile_key(grid).alias("profile_key"), F.col("genre_key").alias("item_key"), "score", F.col("score").alias("rank_score")
+    )
+    return recommend_by_item_classes(item_scores, items, profiles, exclude_pairs, n)
+
+
+def recommend_with_movie_bonus(
+    grid: DataFrame,
+    first_lines: DataFrame,
+    bonus: DataFrame,
+    profiles: DataFrame,
+    exclude_pairs: DataFrame,
+    n: int = DEFAULT_TOP_N,
+) -> DataFrame:
+    """Top ``n`` per user by like-model score plus a per-movie ``bonus``.
+
+    Movies are keyed by (genre set, bonus): a key's ranking score depends
+    on the profile only, and the number of keys is bounded by genre sets
+    times distinct bonus values, not by the catalog.
+    """
+    movies = first_lines.select("movie_id", genre_set(F.col("genres_list")).alias("genre_key")).join(
+        bonus.select("movie_id", "bonus"), "movie_id", "left"
+    ).withColumn("bonus", F.coalesce(F.col("bonus"), F.lit(0.0)))
+    movies = movies.withColumn("item_key", F.to_json(F.struct("genre_key", "bonus")))
+    keys = movies.select("genre_key", "bonus", "item_key").distinct()
+    item_scores = grid.select(_profile_key(grid).alias("profile_key"), "genre_key", "score").join(keys, "genre_key").select(
+        "profile_key", "item_key", "score", (F.col("score") + F.col("bonus")).alias("rank_score")
+    )
+    return recommend_by_item_classes(item_scores, movies.select("movie_id", "item_key"), profiles, exclude_pairs, n)
+
+
 def recommend_all_users(
     model: PipelineModel,
     profiles: DataFrame,

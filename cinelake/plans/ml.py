@@ -263,8 +263,7 @@ def sentiment_boosted_recommendations(spark: SparkSession, folder: str, n: int =
     net = movie_net_sentiment(i)
     bonus = net.select("movie_id", (F.col("net_sentiment") * F.lit(SENTIMENT_WEIGHT)).alias("bonus"))
     grid = recommend.profile_genre_scores(like_model(i), i.profiles(), first)
-    ranked = recommend.profile_rankings(grid, first, bonus)
-    top = recommend.recommend_top_n(ranked, i.profiles(), i.fact().select("user_id", "movie_id"), n)
+    top = recommend.recommend_with_movie_bonus(grid, first, bonus, i.profiles(), i.fact().select("user_id", "movie_id"), n)
     return top.join(net, "movie_id", "left").select(
         "user_id",
         F.col("rank").cast("int"),

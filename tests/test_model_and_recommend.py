@@ -125,9 +125,12 @@ def test_boosted_ranking_equals_brute_force(small, spark):
     # a made-up per-movie bonus in [-0.1, 0.1]
     bonus = first.select("movie_id", ((F.col("movie_id") % 7 - 3) / F.lit(30.0)).alias("bonus"))
     grid = recommend.profile_genre_scores(fitted, i.profiles(), first)
+    exclude = i.fact().select("user_id", "movie_id")
+    keyed = recommend.recommend_with_movie_bonus(grid, first, bonus, i.profiles(), exclude, 10)
+    got = keyed.select("user_id", F.col("rank").cast("int"), "movie_id", "rank_score").collect()
     ranked = recommend.profile_rankings(grid, first, bonus)
-    top = recommend.recommend_top_n(ranked, i.profiles(), i.fact().select("user_id", "movie_id"), 10)
-    got = top.select("user_id", F.col("rank").cast("int"), "movie_id", "rank_score").collect()
+    per_profile = recommend.recommend_top_n(ranked, i.profiles(), exclude, 10)
+    assert_same_rows(per_profile.select("user_id", F.col("rank").cast("int"), "movie_id", "rank_score").collect(), got)
 
     candidates = recommend.unrated_candidates(i.users(), i.movies(), i.fact())
     feats = recommend.candidate_features(candidates, i.profiles(), first)
