@@ -10,9 +10,10 @@ only as many movies as could reach the list.  The work is the scoring grid
 plus about ``n`` rows per opened genre set per user plus the ratings, never
 users x catalog or profiles x catalog.
 
-When a per-movie bonus breaks the genre-set property (sentiment boosting),
-:func:`profile_rankings` ranks the catalog per profile instead and
-:func:`recommend_top_n` fetches ranks ``1..n + r`` per user.
+A per-movie bonus (sentiment boosting) keeps the same shape with movies
+keyed by (genre set, bonus).  :func:`profile_rankings` and
+:func:`recommend_top_n` rank the whole catalog per profile instead, for
+scores that vary freely per movie.
 """
 
 from __future__ import annotations
