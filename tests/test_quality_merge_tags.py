@@ -6,7 +6,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cinelake.operators import merge, quality, tags
 from cinelake.sources.ingest import parse_member_lines
