@@ -18,7 +18,6 @@ scores that vary freely per movie.
 
 from __future__ import annotations
 
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
