@@ -92,15 +92,41 @@ def stream_hourly_rating_counts(spark: SparkSession, folder: str, source: Stream
 
 
 def stream_movie_running_stats(spark: SparkSession, folder: str, source: StreamSource | None = None) -> DataFrame:
-    """Running message count, rating count, mean and last event per movie."""
+    """Running message count, rating count, mean and last event per movie.
+
+    A stateful streaming aggregation: per-movie sums live in the query's
+    checkpointed state store (partially aggregated in each micro-batch, so
+    the hot movie is combined before the shuffle), and every micro-batch
+    replaces the board with the complete current result, which a replayed
+    batch simply writes again.
+    """
     lake = Inputs(spark, folder).lake
-    partials = lake.path("gold", "movie_stat_partials")
+    board = lake.path("gold", "movie_running_stats")
+    parsed = parse_rating_values(_topic(spark, folder, source)).where(F.col("movie_id").isNotNull())
+    running = parsed.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("rating").alias("count"),
+        F.sum("rating").cast("long").alias("rating_sum"),
+        F.max("timestamp").alias("last_event"),
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        aggregates.write_partial(aggregates.movie_partials(parse_rating_values(batch)), partials, batch_id)
+    def replace_board(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(board)
 
-    run_available(per_batch_folders(_topic(spark, folder, source), lake.path("checkpoints", "movie_stats"), handle))
-    return aggregates.movie_running_stats(aggregates.read_partials(spark, partials, aggregates.MOVIE_PARTIAL_SCHEMA))
+    writer = (
+        running.writeStream.outputMode("complete")
+        .option("checkpointLocation", lake.path("checkpoints", "movie_running_stats"))
+        .foreachBatch(replace_board)
+    )
+    run_available(writer)
+    table = spark.read.schema(aggregates.MOVIE_PARTIAL_SCHEMA).parquet(board)
+    return table.select(
+        "movie_id",
+        "messages",
+        "count",
+        F.try_divide(F.col("rating_sum").cast("double"), F.col("count").cast("double")).alias("avg_rating"),
+        "last_event",
+    )
 
 
 def approx_top_movies_stream(

@@ -142,3 +142,24 @@ def test_incremental_fact_resolves_orphans_once(spark, tmp_path):
     expected = star.fact_ratings(parse_rating_values(all_messages), movies, users).collect()
     assert_same_rows(merged.collect(), expected)
     assert_same_rows(again.collect(), expected)
+
+
+def test_running_movie_board_survives_restarts(spark, tmp_path):
+    folder, topic = landing(tmp_path, "board")
+    source_rows = spark.read.parquet(os.path.join(scale_folder("sf0.001"), "rating_messages.parquet"))
+    first, second = source_rows.randomSplit([0.5, 0.5], seed=7)
+    first.write.mode("overwrite").parquet(os.path.join(topic, "a"))
+    jobs.stream_movie_running_stats(spark, folder, message_source(topic))
+    second.write.mode("overwrite").parquet(os.path.join(topic, "b"))
+    board = jobs.stream_movie_running_stats(spark, folder, message_source(topic))
+    again = jobs.stream_movie_running_stats(spark, folder, message_source(topic))
+    everything = spark.read.parquet(os.path.join(topic, "*"))
+    parsed = parse_rating_values(everything).where(F.col("movie_id").isNotNull())
+    batch = parsed.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count("rating").alias("count"),
+        F.avg("rating").alias("avg_rating"),
+        F.max("timestamp").alias("last_event"),
+    )
+    assert_same_rows(board.collect(), batch.collect())
+    assert_same_rows(again.collect(), batch.collect())
