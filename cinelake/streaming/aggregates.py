@@ -66,33 +66,6 @@ def hourly_counts(partials: DataFrame) -> DataFrame:
     )
 
 
-# -- running movie statistics ------------------------------------------------------
-
-MOVIE_PARTIAL_SCHEMA = "movie_id int, messages bigint, count bigint, rating_sum bigint, last_event bigint"
-
-
-def movie_partials(ratings: DataFrame) -> DataFrame:
-    return (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count("rating").alias("count"),
-            F.sum("rating").cast("long").alias("rating_sum"),
-            F.max("timestamp").alias("last_event"),
-        )
-    )
-
-
-def movie_running_stats(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("movie_id").agg(
-        F.sum("messages").cast("long").alias("messages"),
-        F.sum("count").cast("long").alias("count"),
-        F.try_divide(F.sum("rating_sum").cast("double"), F.sum("count").cast("double")).alias("avg_rating"),
-        F.max("last_event").alias("last_event"),
-    )
-
-
 # -- heavy hitters ------------------------------------------------------------------
 
 SUMMARY_SCHEMA = "movie_id int, count bigint"

@@ -23,6 +23,7 @@ from cinelake.streaming.sources import StreamSource, raw_table_source, read_line
 RATING_SCHEMA = "user_id int, movie_id int, rating int, timestamp bigint"
 ARCHIVE_SCHEMA = "key string, value string, timestamp timestamp"
 DEDUP_COLUMNS = ["topic", "partition", "offset", "broker_time", "user_id", "movie_id", "rating", "event_time"]
+BOARD_SCHEMA = "movie_id int, messages bigint, count bigint, rating_sum bigint, last_event bigint"
 HEAVY_HITTER_COUNTERS = 2000
 HEAVY_HITTER_SHARE = 0.01
 
@@ -119,7 +120,7 @@ def stream_movie_running_stats(spark: SparkSession, folder: str, source: StreamS
         .foreachBatch(replace_board)
     )
     run_available(writer)
-    table = spark.read.schema(aggregates.MOVIE_PARTIAL_SCHEMA).parquet(board)
+    table = spark.read.schema(BOARD_SCHEMA).parquet(board)
     return table.select(
         "movie_id",
         "messages",
