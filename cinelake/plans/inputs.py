@@ -13,7 +13,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinelake.functions import calendar, genres, numbers, text
 from cinelake.operators import analytics, star, users
+from cinelake.session import code_digest
+from cinelake.sources import ingest, messages
 from cinelake.sources.ingest import parse_member_lines, parse_movie_lines, parse_tag_lines
 from cinelake.sources.lake import Lake
 from cinelake.sources.messages import decode_messages, parse_rating_values
@@ -21,6 +24,8 @@ from cinelake.sources.raw import RawInputs, input_fingerprint
 
 STAR_MANIFEST = "star"
 STAR_INPUTS = ["movie_lines", "member_lines", "rating_messages"]
+# Modules whose code decides the content of the silver ratings and gold fact.
+STAR_CODE = (text, numbers, genres, calendar, ingest, messages, star)
 
 
 @dataclass
@@ -41,7 +46,10 @@ class Inputs:
         return self._lake
 
     def star_fingerprint(self) -> dict[str, str]:
-        return input_fingerprint(self.spark, self.folder, STAR_INPUTS)
+        """Raw file listings plus the code that types them into the star."""
+        prints = input_fingerprint(self.spark, self.folder, STAR_INPUTS)
+        prints["code"] = code_digest(*STAR_CODE)
+        return prints
 
     def star_is_current(self) -> bool:
         """True when the lake's silver ratings and gold fact match the raw files."""

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import als, analytics, features, merge, model, recommend, sentiment, tags
 from cinelake.plans.inputs import Inputs
+from cinelake.session import code_digest
+from cinelake.sources import ingest
+from cinelake.sources.raw import input_fingerprint
 
 LIKE_MODEL = "like_model"
 SENTIMENT_MODEL = "tag_sentiment"
 ALS_MODEL = "als"
 SERVE_LIST_LENGTH = 20
+TAG_INPUTS = ["tag_lines", "tag_labels"]
 # Weight of a movie's net tag sentiment (-1..1) added to its like score.
 SENTIMENT_WEIGHT = 0.1
 
@@ -64,10 +68,19 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- like-model ---------------------------------------------------------------
 
+def model_inputs(i: Inputs) -> dict[str, str]:
+    """What a saved like-model depends on: the star's inputs and the model code."""
+    prints = dict(i.star_fingerprint())
+    prints["model_code"] = code_digest(features, model)
+    return prints
+
+
 def _train_and_save(i: Inputs) -> PipelineModel:
     split = features.holdout_split(features.training_rows(i.fact(), i.users(), i.movie_genres()))
     fitted = model.fit_like_model(split.where(~F.col("is_test")), vocabulary(i))
+    i.lake.forget_inputs(LIKE_MODEL)
     model.save_model(fitted, i.lake.path("models", LIKE_MODEL))
+    i.lake.record_inputs(LIKE_MODEL, model_inputs(i))
     return fitted
 
 
@@ -81,9 +94,10 @@ def saved(spark: SparkSession, path: str) -> bool:
 
 
 def like_model(i: Inputs) -> PipelineModel:
-    """Load the lake's saved like-model, training and saving it when absent."""
+    """Load the lake's saved like-model, training and saving it when absent
+    or built from other inputs or code."""
     path = i.lake.path("models", LIKE_MODEL)
-    if saved(i.spark, path):
+    if saved(i.spark, path) and i.lake.built_from(LIKE_MODEL, model_inputs(i)):
         return model.load_model(path)
     return _train_and_save(i)
 
@@ -104,13 +118,15 @@ def train_like_model(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("probability") > F.lit(0.5)).cast("int").alias("prediction"),
         "probability",
     )
+    i.lake.forget_inputs("like_model_test_predictions")
     written = i.lake.overwrite(preds, "gold", "like_model_test_predictions")
     i.lake.overwrite(model.class_report(written), "gold", "like_model_report")
+    i.lake.record_inputs("like_model_test_predictions", model_inputs(i))
     return written
 
 
 def _test_predictions(i: Inputs) -> DataFrame:
-    if i.lake.exists("gold", "like_model_test_predictions") and saved(i.spark, i.lake.path("models", LIKE_MODEL)):
+    if i.lake.built_from("like_model_test_predictions", model_inputs(i)):
         return i.lake.read("gold", "like_model_test_predictions")
     return train_like_model(i.spark, i.folder)
 
@@ -159,8 +175,12 @@ def _recommendations(i: Inputs, n: int, exclude: DataFrame | None = None) -> Dat
 def recommend_all_users(spark: SparkSession, folder: str, n: int = recommend.DEFAULT_TOP_N) -> DataFrame:
     """Top ``n`` unrated movies per known user, written for lookup by user id."""
     i = Inputs(spark, folder)
+    name = f"recommendations_top{n}"
     recs = _recommendations(i, n).repartition("user_id").sortWithinPartitions("user_id", "rank")
-    return i.lake.overwrite(recs, "serving", f"recommendations_top{n}")
+    i.lake.forget_inputs(name)
+    written = i.lake.overwrite(recs, "serving", name)
+    i.lake.record_inputs(name, model_inputs(i))
+    return written
 
 
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +193,10 @@ def serve_recommendation_requests(spark: SparkSession, folder: str) -> DataFrame
     """Answer the request batch from precomputed top-20 lists."""
     i = Inputs(spark, folder)
     name = f"recommendations_top{SERVE_LIST_LENGTH}"
-    lists = i.lake.read("serving", name) if i.lake.exists("serving", name) else recommend_all_users(spark, folder, SERVE_LIST_LENGTH)
+    if i.lake.built_from(name, model_inputs(i)):
+        lists = i.lake.read("serving", name)
+    else:
+        lists = recommend_all_users(spark, folder, SERVE_LIST_LENGTH)
     status = recommend.request_status(i.raw.rec_requests(), i.users(), i.movies(), i.fact())
     return recommend.serve_requests(status, lists)
 
@@ -203,6 +226,13 @@ def _tag_tokens(i: Inputs) -> DataFrame:
     return tags.normalize_tags(i.tags())
 
 
+def sentiment_inputs(i: Inputs) -> dict[str, str]:
+    """What the tag sentiment predictions depend on: tag files, labels, code."""
+    prints = input_fingerprint(i.spark, i.folder, TAG_INPUTS)
+    prints["code"] = code_digest(ingest, tags, sentiment, features)
+    return prints
+
+
 def tag_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the tag sentiment model on labelled tags and predict every tag.
 
@@ -215,6 +245,7 @@ def tag_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     fitted = sentiment.fit_sentiment(split.where(~F.col("is_test") & F.col("sentiment").isNotNull()))
     fitted.write().overwrite().save(i.lake.path("models", SENTIMENT_MODEL))
     predicted = sentiment.predict_sentiment(fitted, split.select("file_name", "line_no", "tokens", "sentiment", "is_test"))
+    i.lake.forget_inputs("tag_sentiment_predictions")
     out = i.lake.overwrite(
         predicted.select("file_name", "line_no", F.col("sentiment").alias("label"), "predicted", "probability", "is_test"),
         "gold",
@@ -226,11 +257,12 @@ def tag_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
         F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
     )
     i.lake.overwrite(report, "gold", "tag_sentiment_report")
+    i.lake.record_inputs("tag_sentiment_predictions", sentiment_inputs(i))
     return out.select("file_name", "line_no", "label", "predicted", "probability")
 
 
 def _tag_sentiments(i: Inputs) -> DataFrame:
-    if i.lake.exists("gold", "tag_sentiment_predictions"):
+    if i.lake.built_from("tag_sentiment_predictions", sentiment_inputs(i)):
         return i.lake.read("gold", "tag_sentiment_predictions")
     return tag_sentiment_model(i.spark, i.folder)
 

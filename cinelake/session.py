@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+from types import ModuleType
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -22,3 +26,16 @@ def use_session_checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
     return configured
+
+
+def code_digest(*modules: ModuleType) -> str:
+    """Short digest of the source of the modules that decide a table's content.
+
+    Stored tables and models are only reused when it matches, so a change to
+    parsing or feature code rebuilds them instead of mixing old and new
+    semantics.
+    """
+    h = hashlib.sha1()
+    for module in modules:
+        h.update(Path(module.__file__).read_bytes())
+    return h.hexdigest()[:12]
