@@ -54,7 +54,8 @@ def unrated_candidates(users: DataFrame, movies: DataFrame, fact: DataFrame) ->
 
     The result is the user x catalog product minus rated pairs by
     definition, so its size is quadratic; it exists for inspection and
-    small catalogs.  :func:`recommend_top_n` never materialises it.
+    small catalogs.  The recommenders (:func:`recommend_by_item_classes`)
+    never materialise it.
     """
     pairs = known_user_ids(users).crossJoin(catalog_ids(movies))
     rated = fact.select("user_id", "movie_id").distinct()
