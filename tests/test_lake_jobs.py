@@ -59,3 +59,18 @@ def test_reruns_leave_the_same_tables(spark, tmp_path):
     first = {r.table_name: r.rows for r in lakejobs.build_gold_star(spark, folder).collect()}
     second = {r.table_name: r.rows for r in lakejobs.build_gold_star(spark, folder).collect()}
     assert first == second and set(first) == {"dim_movies", "dim_users", "dim_time", "fact_ratings"}
+
+
+def test_lookup_reads_one_user_with_a_pushed_filter(spark, tmp_path):
+    from cinelake.plans import ml
+
+    folder = str(tmp_path / "serving_landing")
+    lake = Inputs(spark, folder).lake
+    # a made-up precomputed list table
+    rows = [(u, r, 100 * u + r, f"t{r}", "Drama", 1.0 - r / 100) for u in (1, 2, 3) for r in (3, 1, 2)]
+    lists = spark.createDataFrame(rows, "user_id int, rank int, movie_id int, title string, genres string, score double")
+    lake.overwrite(lists.repartition("user_id").sortWithinPartitions("user_id", "rank"), "serving", "recommendations_top10")
+    found = ml.lookup_recommendations(spark, folder, 2)
+    assert [(r.user_id, r.rank) for r in found.collect()] == [(2, 1), (2, 2), (2, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(user_id,2)" in plan
