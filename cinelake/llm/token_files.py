@@ -40,22 +40,23 @@ FILE_COLUMNS = "path string, part int, file int, n_tokens long"
 def pack_blocks(ids: np.ndarray) -> tuple[list[bytes], dict[str, np.ndarray]]:
     """Pack ids into blocks; the last block may be short and is padded with its minimum."""
     count = -(-len(ids) // BLOCK)
-    table = np.full(count * BLOCK, ids[(count - 1) * BLOCK :].min() if count else 0, np.int64)
+    table = np.full(count * BLOCK, ids[(count - 1) * BLOCK :].min() if count else 0, np.uint32)
     table[: len(ids)] = ids
     table = table.reshape(count, BLOCK)
     minima = table.min(axis=1)
     rest = table - minima[:, None]
-    bits = np.frexp(rest)[1]
-    widths = np.partition(bits, int(PERCENTILE * BLOCK) - 1, axis=1)[:, int(PERCENTILE * BLOCK) - 1]
-    large = bits > widths[:, None]
+    last = int(PERCENTILE * BLOCK) - 1
+    widths = np.frexp(np.partition(rest, last, axis=1)[:, last].astype(float))[1]
+    large = rest >> widths[:, None].astype(np.uint32) > 0
     payloads: list[bytes] = [b""] * count
     for width in np.unique(widths):
         rows = np.flatnonzero(widths == width)
-        planes = (rest[rows, :, None] >> np.arange(width)) & 1
-        packed = np.packbits(planes.astype(np.uint8).reshape(len(rows), -1), axis=1, bitorder="little")
+        planes = np.unpackbits(rest[rows].astype("<u4").view(np.uint8), axis=1, bitorder="little")
+        planes = planes.reshape(len(rows), BLOCK, 32)[:, :, :width].reshape(len(rows), -1)
+        packed = np.packbits(planes, axis=1, bitorder="little")
         for row, data in zip(rows, packed):
             places = np.flatnonzero(large[row])
-            high = rest[row, places] >> width
+            high = rest[row, places] >> np.uint32(width)
             payloads[row] = data.tobytes() + places.astype("<u2").tobytes() + high.astype("<u4").tobytes()
     return payloads, {"minima": minima, "widths": widths, "exceptions": large.sum(axis=1)}
 
@@ -67,9 +68,14 @@ def unpack_blocks(data: bytes, index: dict[str, np.ndarray]) -> np.ndarray:
     table = np.empty((len(begins), BLOCK), np.int64)
     for width in np.unique(index["widths"]):
         rows, size = np.flatnonzero(index["widths"] == width), int(width) * BLOCK // 8
-        packed = raw[begins[rows, None] + np.arange(size)]
-        planes = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(rows), BLOCK, int(width))
-        table[rows] = planes @ (1 << np.arange(int(width), dtype=np.int64))
+        packed = np.zeros((len(rows), size + 16), np.uint8)
+        for row, begin in zip(packed, begins[rows].tolist()):
+            row[:size] = raw[begin : begin + size]
+        # A value begins in one 64-bit word and may end in the next.
+        words, bit = packed.view("<u8"), np.arange(BLOCK) * int(width)
+        word, shift = bit >> 6, (bit & 63).astype(np.uint64)
+        values = words[:, word] >> shift | words[:, word + 1] << np.uint64(1) << (np.uint64(63) - shift)
+        table[rows] = (values & np.uint64((1 << int(width)) - 1)).astype(np.int64)
         for row in rows[index["exceptions"][rows] > 0]:
             at, n = int(begins[row]) + size, int(index["exceptions"][row])
             places = np.frombuffer(data, "<u2", n, at)
@@ -181,7 +187,7 @@ def write_token_files(
     folder = folder if ":/" in folder else f"file://{folder}"
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange("doc_id", "text")
+        .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
     )

@@ -17,16 +17,19 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 22
 WORDS_PER_CALL = 256
+#: Stands between words of a call; it must have one id, which only it gets.
+MARK = "~"
 
 
 class WordEncoder:
     """Encodes texts word by word; the memory of words is emptied when full."""
 
-    def __init__(self, path: str, most_words: int = 600_000) -> None:
+    def __init__(self, path: str, most_words: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        (self.mark_id,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.most_words = most_words
         self.forget()
 
@@ -38,14 +41,17 @@ class WordEncoder:
         self.used = 0
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words, many in one call, and tell them apart by their offsets."""
-        calls = [words[k : k + WORDS_PER_CALL] for k in range(0, len(words), WORDS_PER_CALL)]
-        found = self.tokenizer.encode_batch([" ".join(call) for call in calls], add_special_tokens=False)
-        for call, encoding in zip(calls, found):
-            ends = np.cumsum(np.fromiter(map(len, call), np.int64, len(call)) + 1)
-            begins = np.fromiter((begin for begin, _ in encoding.offsets), np.int64, len(encoding))
-            sizes = np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(call))
-            self.remember(call, np.array(encoding.ids, np.uint32), sizes)
+        """Encode new words, many in one call with a mark after each."""
+        plain = [w for w in words if MARK not in w]
+        calls = [plain[k : k + WORDS_PER_CALL] for k in range(0, len(plain), WORDS_PER_CALL)]
+        texts = [f" {MARK} ".join([*call, ""]) for call in calls]
+        for call, encoding in zip(calls, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoding.ids, np.uint32)
+            marks = np.flatnonzero(ids == self.mark_id)
+            self.remember(call, np.delete(ids, marks), np.diff(marks, prepend=-1) - 1)
+        for word in [w for w in words if MARK in w]:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            self.remember([word], np.array(ids, np.uint32), np.array([len(ids)]))
 
     def remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
         first = len(self.codes)
