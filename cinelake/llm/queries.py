@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import sequence_packing, token_files
+from cinelake.llm import sequence_packing, simhash, token_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document into training sequences of 2048 tokens."""
     pieces = sequence_packing.document_pieces(table(spark, folder, "documents"), word_tokenizer())
     return sequence_packing.pack_sequences(pieces)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose SimHash over 4-word shingles differs in at most 4 bits."""
+    return simhash.near_duplicates(table(spark, folder, "documents"), words=4, most_bits=4)
