@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import sequence_packing, simhash, token_files
+from cinelake.llm import sequence_packing, simhash, source_mix, token_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose SimHash over 4-word shingles differs in at most 4 bits."""
     return simhash.near_duplicates(table(spark, folder, "documents"), words=4, most_bits=4)
+
+
+def balanced_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents so that sources weigh 3, 1, 2 in turn, with 1.5 times all words."""
+    mix = source_mix.mix_sources(table(spark, folder, "documents"), weights=[3, 1, 2], share=1.5, most_repeats=2)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
