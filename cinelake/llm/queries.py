@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import sequence_packing, simhash, source_mix, token_files
+from cinelake.llm import language_id, line_quality, sequence_packing, simhash, source_mix, token_files
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +23,31 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def held_out() -> Column:
+    """Whether a row's ``doc_id`` puts it in the quarter that no model learns from."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(4)) == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with a model of the documents not held out."""
+    docs = table(spark, folder, "documents")
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> line_quality.LineQualityModel:
+    """The line quality model of the labels that are not held out."""
+    return line_quality.fit(docs, labels.where(~held_out()))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality and predict label 1 from a score of 0.7 on."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = line_quality.add_quality(docs, quality_model(docs, table(spark, folder, "labels")), "score")
+    good = (F.col("score") >= line_quality.GOOD_FROM).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", good.alias("predicted"))
+
+
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's token ids to files and report what the files hold."""
     files = token_files.write_token_files(table(spark, folder, "documents"), word_tokenizer(), end_id=2)
