@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import language_id, line_quality, sequence_packing, simhash, source_mix, token_files
+from cinelake.llm import (
+    cover_tree,
+    hilbert_search,
+    language_id,
+    line_quality,
+    secret_scan,
+    sequence_packing,
+    simhash,
+    source_mix,
+    token_files,
+)
+from cinelake.llm.vectors import usable
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +80,23 @@ def balanced_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents so that sources weigh 3, 1, 2 in turn, with 1.5 times all words."""
     mix = source_mix.mix_sources(table(spark, folder, "documents"), weights=[3, 1, 2], share=1.5, most_repeats=2)
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credential found in the documents."""
+    docs = table(spark, folder, "documents")
+    return secret_scan.find_secrets(docs, secret_scan.default_forest(docs))
+
+
+def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the 10 others with the highest integer inner product."""
+    whole = usable(table(spark, folder, "embeddings")).select(
+        "vec_id", F.transform("vector", lambda x: F.floor(x * 1024).cast("double")).alias("vector")
+    )
+    found = cover_tree.exact_top_k(whole, whole.where("vec_id % 100 = 0"), k=10)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def nearest_by_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the 5 nearest others found along Hilbert curves."""
+    return hilbert_search.nearest_neighbours(usable(table(spark, folder, "embeddings")), lambda ids: ids % 50 == 0, k=5)
