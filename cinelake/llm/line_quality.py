@@ -213,3 +213,14 @@ def add_quality(docs: DataFrame, model: LineQualityModel, name: str = "quality_s
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(score, f"{columns}, `{name}` double")
+
+
+def keep_good(docs: DataFrame, model: LineQualityModel, least: float = GOOD_FROM) -> DataFrame:
+    """The rows with a score of at least ``least``, with their columns as they are."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch):
+                yield rows.filter(pa.array(model.scores(rows["text"]) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrow import whole_groups
@@ -195,3 +195,16 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4) -> Data
     return found.join(by_value, "simhash").select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each(docs: DataFrame, words: int = 4, most_bits: int = 4) -> DataFrame:
+    """One row of each near-duplicate group, that with the smallest ``doc_id``.
+
+    Of rows that share this id, the one with the smallest text stays.  Rows without an id can't be
+    told apart, so they are not compared and all stay.
+    """
+    known = docs.where(F.col("doc_id").isNotNull())
+    firsts = near_duplicates(known, words, most_bits).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    kept = known.join(firsts, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    return kept.withColumn("place", place).where("place = 1").select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))

@@ -137,3 +137,15 @@ def mix_sources(
         .withColumn("copies", (F.floor("rate") + (F.col("rank") <= F.col("left")).cast("int")).cast("int"))
         .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
+
+
+def mixed(docs: DataFrame, weights: list[float] = (3, 1, 2), share: float = 1.5, most_repeats: float = 2) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it, maybe never.
+
+    Rows that share a ``doc_id`` are taken equally often.
+    """
+    copies = mix_sources(docs, weights, share, most_repeats).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = copies.select(F.struct("doc_id", "copies").alias("mix"))
+    joined = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("mix.doc_id")))
+    rows = joined.select(F.struct(*[docs[name] for name in docs.columns]).alias("row"), "mix.copies").where("copies > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
