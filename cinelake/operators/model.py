@@ -14,7 +14,6 @@ combinations instead of the number of ratings.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -39,7 +38,6 @@ MODEL_SEED = 42
 # Stand-in for a missing age, outside every age bucket so trees can split it off.
 MISSING_AGE = -1.0
 FEATURE_COLUMNS = ["gender", "age", "occupation", "genres_list"]
-ROWS_PER_PARTITION = 50_000
 
 
 def like_model_pipeline(vocabulary: list[str], trees: int = TREES, depth: int = DEPTH,
@@ -96,18 +94,13 @@ def fit_like_model(train: DataFrame, vocabulary: list[str], trees: int = TREES,
                    step_size: float = STEP_SIZE, seed: int = MODEL_SEED) -> PipelineModel:
     """Fit encoders and the boosted trees on labelled training rows.
 
-    Boosting runs a few distributed passes per tree, so the weighted rows are
-    held in partitions of about ROWS_PER_PARTITION rows: enough tasks to
-    spread a large input over the cluster, few enough that a small one does
-    not pay per-task overhead hundreds of times.
+    Boosting runs a few distributed passes per tree over the weighted rows, which
+    are kept in the partitions that adaptive execution sized for them.
     """
     use_session_checkpoint_dir(train.sparkSession)
     weighted = weighted_training_rows(train).persist()
     try:
-        rows = weighted.count()
-        parallelism = weighted.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(parallelism, math.ceil(rows / ROWS_PER_PARTITION)))
-        return like_model_pipeline(vocabulary, trees, depth, step_size, seed).fit(weighted.coalesce(partitions))
+        return like_model_pipeline(vocabulary, trees, depth, step_size, seed).fit(weighted)
     finally:
         weighted.unpersist()
 
@@ -180,7 +173,7 @@ def class_report(predictions: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -1,6 +1,6 @@
 """Three-class tag sentiment from tag text alone.
 
-Token counts over a vocabulary learnt from the training tags, IDF weights
+Hashed token counts (a fixed width that drops no word), IDF weights
 and a multinomial logistic regression, saved as one ``PipelineModel``.
 """
 
@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Class labels in index order.
 SENTIMENT_CLASSES = ["negative", "neutral", "positive"]
-VOCAB_SIZE = 1 << 18
+HASH_SIZE = 1 << 18
 # A light L2 penalty on unstandardised TF-IDF weights: a stronger one (or
 # standardising sparse counts) shrinks single-word tags towards the majority class.
 REG_PARAM = 0.001
@@ -30,7 +30,7 @@ def label_index(sentiment):
 
 
 def sentiment_pipeline() -> Pipeline:
-    counts = CountVectorizer(inputCol="tokens", outputCol="token_counts", vocabSize=VOCAB_SIZE, minDF=1.0)
+    counts = HashingTF(inputCol="tokens", outputCol="token_counts", numFeatures=HASH_SIZE)
     idf = IDF(inputCol="token_counts", outputCol="features")
     lr = LogisticRegression(
         featuresCol="features",

@@ -140,7 +140,7 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_rating_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating message parsed into user, movie, rating and event time."""
-    return Inputs(spark, folder).ratings()
+    return Inputs(spark, folder).parsed_ratings()
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Batch jobs that land, type, model and reconcile tables in the lake.
 
 Each job reads the raw tables of a landing folder, writes its tables to the
-folder's lake and returns what it wrote, read back.  Whole-table writes use
-overwrite so reruns are idempotent; a table is never overwritten by a plan
-that reads it (merges go through a staging table).
+folder's lake and returns what it wrote, read back.  A write makes a new
+version of the table, so reruns are idempotent and readers are not disturbed.
 """
 
 from __future__ import annotations
@@ -22,16 +21,6 @@ GOLD_TABLES = ["dim_movies", "dim_users", "dim_time", "fact_ratings"]
 USER_SOURCE_COLUMN = "source_file"
 
 
-def replace_via_staging(lake: Lake, df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Replace a table with a result computed from that same table.
-
-    The result is first written to a staging table, then copied over the
-    target, so the write never deletes files its own plan is still reading.
-    """
-    staged = lake.overwrite(df, "staging", f"{layer}__{name}")
-    return lake.overwrite(staged, layer, name)
-
-
 def land_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land raw movie, user and tag lines unparsed in one bronze table."""
     i = Inputs(spark, folder)
@@ -59,37 +48,27 @@ def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_users_with_country(spark: SparkSession, folder: str) -> DataFrame:
     """Evolve the users table additively with the country of newer files.
 
-    Only the partitions of files whose lines carry a sixth field are
-    rewritten (dynamic partition overwrite); partitions of older files keep
-    their five-column files and read back with a NULL country through
-    Parquet schema merging.
+    Only files whose lines carry a sixth field, and files that are not in the table yet,
+    are written.  The partitions of all other files stay as they are and read
+    back with a NULL country.
     """
     i = Inputs(spark, folder)
     lake = i.lake
     if not lake.exists("silver", "users"):
         _write_users(i)
+    base = lake.versions("silver", "users")[-1]
+    known = spark.read.parquet(base).select(F.col(USER_SOURCE_COLUMN).alias("file_name")).distinct().withColumn("known", F.lit(True))
     decoded = decode_lines(i.raw.member_lines(), "UTF-8")
-    newer_files = (
-        decoded.groupBy("file_name")
-        .agg(F.max(F.size(split_fields(F.col("text")))).alias("fields"))
-        .where(F.col("fields") >= 6)
-        .select("file_name")
-    )
+    widest = decoded.groupBy("file_name").agg(F.max(F.size(split_fields(F.col("text")))).alias("fields"))
+    newer = widest.join(known, "file_name", "left").where((F.col("fields") >= 6) | F.col("known").isNull())
     rows = (
         i.users(keep_source=True, with_country=True)
-        .join(newer_files, "file_name", "left_semi")
+        .join(newer.select("file_name"), "file_name", "left_semi")
         .withColumnRenamed("file_name", USER_SOURCE_COLUMN)
         .drop("line_no")
     )
-    (
-        rows.write.format(lake.table_format)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(USER_SOURCE_COLUMN)
-        .save(lake.path("silver", "users"))
-    )
-    evolved = spark.read.option("mergeSchema", "true").parquet(lake.path("silver", "users"))
-    return evolved.select(*USER_COLUMNS, "country")
+    lake.overwrite(rows, "silver", "users", partition_by=[USER_SOURCE_COLUMN], keep_partitions_of=base)
+    return lake.read("silver", "users", USER_SOURCE_COLUMN).select(*USER_COLUMNS, "country")
 
 
 def ingest_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +138,7 @@ def upsert_users_latest(spark: SparkSession, folder: str) -> DataFrame:
     incoming = merge.latest_user_records(i.users(keep_source=True, with_country=True))
     if lake.exists("silver", "users_latest"):
         merged = merge.merge_user_records(lake.read("silver", "users_latest"), incoming)
-        table = replace_via_staging(lake, merged, "silver", "users_latest")
+        table = lake.overwrite(merged, "silver", "users_latest")
     else:
         table = lake.overwrite(incoming, "silver", "users_latest")
     return table.select("user_id", *merge.USER_VALUES)
@@ -172,7 +151,7 @@ def latest_rating_per_pair(spark: SparkSession, folder: str) -> DataFrame:
     incoming = merge.latest_rating_per_pair(i.fact())
     if lake.exists("gold", "ratings_latest"):
         merged = merge.merge_latest_ratings(lake.read("gold", "ratings_latest"), incoming)
-        return replace_via_staging(lake, merged, "gold", "ratings_latest")
+        return lake.overwrite(merged, "gold", "ratings_latest")
     return lake.overwrite(incoming, "gold", "ratings_latest")
 
 
@@ -197,14 +176,22 @@ def quarantine_rating_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Input, skipped, silver and quarantined rows per source; fails on loss."""
+    """Input, skipped, silver and quarantined rows per source; fails on loss.
+
+    Silver rows are counted in the stored tables; tables that the lake lacks are ingested first.
+    """
     i = Inputs(spark, folder)
-    raw = i.raw
+    raw, lake = i.raw, i.lake
+    for name, ingest in (("movies", ingest_movies), ("users", ingest_users), ("tags", ingest_tags)):
+        if not lake.exists("silver", name):
+            ingest(spark, folder)
+    if not lake.exists("silver", "ratings"):
+        lake.overwrite(i.parsed_ratings(), "silver", "ratings")
     parts = [
-        quality.line_source_counts(raw.movie_lines(), i.movies(), "movies"),
-        quality.line_source_counts(raw.member_lines(), i.users(), "users"),
-        quality.line_source_counts(raw.tag_lines(), i.tags(), "tags"),
-        quality.message_source_counts(raw.rating_messages(), i.ratings()),
+        quality.line_source_counts(raw.movie_lines(), lake.read("silver", "movies"), "movies"),
+        quality.line_source_counts(raw.member_lines(), lake.read("silver", "users", USER_SOURCE_COLUMN), "users"),
+        quality.line_source_counts(raw.tag_lines(), lake.read("silver", "tags"), "tags"),
+        quality.message_source_counts(raw.rating_messages(), lake.read("silver", "ratings")),
     ]
     counts = parts[0]
     for p in parts[1:]:

@@ -7,7 +7,6 @@ load it (training it first when absent).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -78,27 +77,19 @@ def model_inputs(i: Inputs) -> dict[str, str]:
 def _train_and_save(i: Inputs) -> PipelineModel:
     split = features.holdout_split(features.training_rows(i.fact(), i.users(), i.movie_genres()))
     fitted = model.fit_like_model(split.where(~F.col("is_test")), vocabulary(i))
-    i.lake.forget_inputs(LIKE_MODEL)
-    model.save_model(fitted, i.lake.path("models", LIKE_MODEL))
+    path = i.lake.new_version("models", LIKE_MODEL)
+    model.save_model(fitted, path)
+    i.lake.publish("models", LIKE_MODEL, path)
     i.lake.record_inputs(LIKE_MODEL, model_inputs(i))
     return fitted
 
 
-def saved(spark: SparkSession, path: str) -> bool:
-    """True when an MLlib model has been saved at ``path``."""
-    try:
-        spark.read.text(f"{path}/metadata")
-        return True
-    except AnalysisException:
-        return False
-
-
 def like_model(i: Inputs) -> PipelineModel:
     """Load the lake's saved like-model, training and saving it when absent
     or built from other inputs or code."""
-    path = i.lake.path("models", LIKE_MODEL)
-    if saved(i.spark, path) and i.lake.built_from(LIKE_MODEL, model_inputs(i)):
-        return model.load_model(path)
+    versions = i.lake.versions("models", LIKE_MODEL)
+    if versions and i.lake.built_from(LIKE_MODEL, model_inputs(i)):
+        return model.load_model(versions[0])
     return _train_and_save(i)
 
 
@@ -243,7 +234,9 @@ def tag_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     labelled = tokens.join(i.raw.tag_labels().select("file_name", "line_no", "sentiment"), ["file_name", "line_no"], "left")
     split = features.holdout_split(labelled, keys=("file_name", "line_no"))
     fitted = sentiment.fit_sentiment(split.where(~F.col("is_test") & F.col("sentiment").isNotNull()))
-    fitted.write().overwrite().save(i.lake.path("models", SENTIMENT_MODEL))
+    path = i.lake.new_version("models", SENTIMENT_MODEL)
+    fitted.write().save(path)
+    i.lake.publish("models", SENTIMENT_MODEL, path)
     predicted = sentiment.predict_sentiment(fitted, split.select("file_name", "line_no", "tokens", "sentiment", "is_test"))
     i.lake.forget_inputs("tag_sentiment_predictions")
     out = i.lake.overwrite(
@@ -322,7 +315,9 @@ def als_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFr
     test = split.where(F.col("is_test"))
     try:
         fitted = als.fit_als(train)
-        fitted.write().overwrite().save(i.lake.path("models", ALS_MODEL))
+        path = i.lake.new_version("models", ALS_MODEL)
+        fitted.write().save(path)
+        i.lake.publish("models", ALS_MODEL, path)
         i.lake.overwrite(als.test_error(fitted, train, test), "gold", "als_report")
         recs = als.recommend_unrated(fitted, i.fact().select("user_id", "movie_id"), n)
         return i.lake.overwrite(recs, "serving", "als_recommendations")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
+import inspect
 from types import ModuleType
 
 from pyspark.sql import SparkSession
@@ -37,5 +37,5 @@ def code_digest(*modules: ModuleType) -> str:
     """
     h = hashlib.sha1()
     for module in modules:
-        h.update(Path(module.__file__).read_bytes())
+        h.update(inspect.getsource(module).encode("utf-8"))
     return h.hexdigest()[:12]

@@ -1,23 +1,26 @@
 """Lake tables: layer-qualified Parquet tables under one root folder.
 
-A :class:`Lake` names every table ``<root>/<layer>/<name>`` and writes whole
-tables with ``mode("overwrite")`` so batch reruns are idempotent.  The root is
-a shared location (object store or distributed file system on a cluster).
-Parquet has no atomic replace, so a table is never overwritten by a plan
-that still reads it: jobs read their inputs from other tables or from raw
-landing files.
+A :class:`Lake` names every table ``<root>/<layer>/<name>``.  Writing a table
+makes a new folder there, and one row in the table's manifest then names it as
+the current version.  Readers take the newest row, so a job may replace a
+table while others, or its own plan, still read the version before.  Old
+versions stay until a clean-up outside these jobs removes them.  The root is a
+shared location (object store or distributed file system on a cluster).
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAKE_ROOT_CONF = "cinelake.lake.root"
-LAYERS = ("bronze", "silver", "gold", "models", "checkpoints", "quarantine", "serving")
+MANIFEST_SCHEMA = "folder string, published_at long, base string"
 
 
 def default_lake_root(spark: SparkSession, source_folder: str) -> str:
@@ -48,18 +51,45 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
-    def exists(self, layer: str, name: str) -> bool:
+    def new_version(self, layer: str, name: str) -> str:
+        """A folder for the next version of a table or model; nothing is there yet."""
+        return f"{self.path(layer, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def publish(self, layer: str, name: str, folder: str, base: str | None = None) -> None:
+        """Make a complete folder the current version; ``base`` still holds its other partitions."""
+        row = self.spark.createDataFrame([(folder, time.time_ns(), base)], MANIFEST_SCHEMA)
+        # A folder for each row, so that jobs which publish at the same time don't meet.
+        row.coalesce(1).write.parquet(f"{self.path('versions', layer)}/{name}/{folder.rsplit('/', 1)[-1]}")
+
+    def versions(self, layer: str, name: str) -> list[str]:
+        """The current version and, after it, the folders that hold its older partitions."""
         try:
-            self.spark.read.format(self.table_format).load(self.path(layer, name)).schema
-            return True
-        except AnalysisException:
-            return False
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true")
+            manifest = rows.parquet(f"{self.path('versions', layer)}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+        latest = manifest.orderBy(F.desc("published_at"), "folder").first()
+        folders = [latest["folder"]] if latest else []
+        while latest and latest["base"]:
+            latest = manifest.where(F.col("folder") == latest["base"]).first()
+            folders.append(latest["folder"])
+        return folders
 
-    def read(self, layer: str, name: str, schema: str | None = None) -> DataFrame:
-        reader = self.spark.read.format(self.table_format)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(self.path(layer, name))
+    def exists(self, layer: str, name: str) -> bool:
+        return bool(self.versions(layer, name))
+
+    def read(self, layer: str, name: str, partitioned_by: str | None = None) -> DataFrame:
+        """The current version; ``partitioned_by`` is needed for tables written by partition."""
+        folders = self.versions(layer, name)
+        if not folders:
+            raise FileNotFoundError(f"the lake has no table {layer}/{name}")
+        rows, *older = [self.spark.read.format(self.table_format).load(folder) for folder in folders]
+        for before in older:
+            replaced = rows.select(partitioned_by).distinct()
+            rows = rows.unionByName(before.join(replaced, partitioned_by, "left_anti"), allowMissingColumns=True)
+        return rows
 
     def overwrite(
         self,
@@ -67,29 +97,24 @@ class Lake:
         layer: str,
         name: str,
         partition_by: list[str] | None = None,
+        keep_partitions_of: str | None = None,
     ) -> DataFrame:
-        """Create or wholly replace a table, then return it read back."""
-        writer = df.write.format(self.table_format).mode("overwrite")
+        """Write a new version of a table and return what was written, read back.
+
+        With ``keep_partitions_of`` (an earlier folder), partitions missing from ``df`` stay as they are there.
+        """
+        folder = self.new_version(layer, name)
+        writer = df.write.format(self.table_format)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(layer, name))
-        return self.read(layer, name)
-
-    def append(self, df: DataFrame, layer: str, name: str) -> None:
-        df.write.format(self.table_format).mode("append").save(self.path(layer, name))
-
-    def ensure(self, layer: str, name: str, schema: str) -> DataFrame:
-        """Create an empty typed table unless it exists; existing rows stay."""
-        if not self.exists(layer, name):
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.format(self.table_format).mode("overwrite").save(self.path(layer, name))
-        return self.read(layer, name)
+        writer.save(folder)
+        self.publish(layer, name, folder, keep_partitions_of)
+        return self.spark.read.format(self.table_format).load(folder)
 
     def record_inputs(self, name: str, fingerprint: dict[str, str]) -> None:
         """Record which raw inputs a set of tables was built from."""
         rows = [(source, digest) for source, digest in sorted(fingerprint.items())]
-        df = self.spark.createDataFrame(rows, "source string, digest string")
-        df.write.format(self.table_format).mode("overwrite").save(self.path("manifests", name))
+        self.overwrite(self.spark.createDataFrame(rows, "source string, digest string"), "manifests", name)
 
     def forget_inputs(self, name: str) -> None:
         """Mark a set of tables as not current (before rebuilding them)."""
@@ -107,8 +132,3 @@ class Lake:
         for name in names:
             self.read(layer, name).createOrReplaceTempView(name)
         return names
-
-
-def sql_over_tables(spark: SparkSession, query: str) -> DataFrame:
-    """Run ad-hoc SQL over the views registered with :meth:`Lake.register_views`."""
-    return spark.sql(query)

@@ -12,10 +12,10 @@ A landing folder holds one Parquet table per raw input:
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "movie_lines",
@@ -42,24 +42,6 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(raw_table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split batch scan over every core before heavy parsing.
-
-    A scan yields one task per file split (one per Parquet row group).  Large
-    inputs have far more splits than cores, and then this is a no-op; a small
-    input written as one row group would otherwise parse on a single core.
-    The check plans the scan but runs no job.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect)
-        return df
-    if splits < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 @dataclass(frozen=True)
 class RawInputs:
     """The raw tables of one landing folder, read lazily."""
@@ -80,7 +62,7 @@ class RawInputs:
         return self.table("tag_lines")
 
     def rating_messages(self) -> DataFrame:
-        return spread(self.table("rating_messages"))
+        return self.table("rating_messages")
 
     def tag_labels(self) -> DataFrame:
         return self.table("tag_labels")
@@ -90,13 +72,14 @@ class RawInputs:
 
 
 def input_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> dict[str, str]:
-    """Digest of each raw table's file listing.
+    """Digest of path, length and modification time of each raw table's files.
 
-    Landing files are immutable, so new data means new files; the listing is
-    the one Spark builds to plan a scan, so computing it reads no data.
+    Spark folds the listing into one number per table; file contents are not read.
     """
     prints = {}
     for name in names:
-        files = sorted(read_raw(spark, folder, name).inputFiles())
-        prints[name] = hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()
+        files = spark.read.format("binaryFile").load(raw_table_path(folder, name))
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        row = files.where("length > 0").agg(digest.alias("digest"), F.count("*").alias("files")).first()
+        prints[name] = f"{row['files']}:{row['digest']}"
     return prints

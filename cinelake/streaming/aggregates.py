@@ -27,13 +27,15 @@ def write_partial(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table_path, batch_id))
 
 
-def read_partials(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """All committed partials (an empty frame before the first batch)."""
+def read_partials(spark: SparkSession, table_path: str, schema: str, keep_batch: bool = False) -> DataFrame:
+    """All committed partials (an empty frame before the first batch), maybe with their batch ids."""
+    whole = f"{schema}, {BATCH_COLUMN} long"
     try:
-        return spark.read.parquet(table_path).drop(BATCH_COLUMN)
+        rows = spark.read.schema(whole).parquet(table_path)
     except AnalysisException:
         # No batch has committed yet: the folder is missing or empty.
-        return spark.createDataFrame([], schema)
+        rows = spark.createDataFrame([], whole)
+    return rows if keep_batch else rows.drop(BATCH_COLUMN)
 
 
 # -- hourly rating counts --------------------------------------------------------

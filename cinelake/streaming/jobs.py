@@ -17,7 +17,7 @@ from cinelake.sources.ingest import TAG_COLUMNS, parse_tag_lines
 from cinelake.sources.messages import RATING_COLUMNS, decode_messages, parse_rating_values, rating_fields
 from cinelake.functions import parsed_row
 from cinelake.streaming import aggregates
-from cinelake.streaming.sinks import append_to_files, per_batch_folders, run_available
+from cinelake.streaming.sinks import append_to_files, per_batch_folders, read_appended, run_available
 from cinelake.streaming.sources import StreamSource, raw_table_source, read_line_files, read_topic
 
 RATING_SCHEMA = "user_id int, movie_id int, rating int, timestamp bigint"
@@ -38,7 +38,7 @@ def stream_ratings_to_silver(spark: SparkSession, folder: str, source: StreamSou
     table = lake.path("silver", "rating")
     parsed = parse_rating_values(_topic(spark, folder, source))
     run_available(append_to_files(parsed, table, lake.path("checkpoints", "rating_to_silver")))
-    return spark.read.schema(RATING_SCHEMA).parquet(table)
+    return read_appended(spark, table, RATING_SCHEMA)
 
 
 def archive_topic_stream(spark: SparkSession, folder: str, source: StreamSource | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def archive_topic_stream(spark: SparkSession, folder: str, source: StreamSource
     table = lake.path("bronze", "topic_archive")
     decoded = decode_messages(_topic(spark, folder, source))
     run_available(append_to_files(decoded, table, lake.path("checkpoints", "topic_archive")))
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(table)
+    return read_appended(spark, table, ARCHIVE_SCHEMA)
 
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_dedup_messages(spark: SparkSession, folder: str, source: StreamSource
         "topic string, partition int, offset bigint, broker_time timestamp, "
         "user_id int, movie_id int, rating int, event_time bigint"
     )
-    return spark.read.schema(schema).parquet(table)
+    return read_appended(spark, table, schema)
 
 
 def stream_hourly_rating_counts(spark: SparkSession, folder: str, source: StreamSource | None = None) -> DataFrame:
@@ -102,7 +102,6 @@ def stream_movie_running_stats(spark: SparkSession, folder: str, source: StreamS
     batch simply writes again.
     """
     lake = Inputs(spark, folder).lake
-    board = lake.path("gold", "movie_running_stats")
     parsed = parse_rating_values(_topic(spark, folder, source)).where(F.col("movie_id").isNotNull())
     running = parsed.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -112,7 +111,7 @@ def stream_movie_running_stats(spark: SparkSession, folder: str, source: StreamS
     )
 
     def replace_board(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(board)
+        lake.overwrite(batch, "gold", "movie_running_stats")
 
     writer = (
         running.writeStream.outputMode("complete")
@@ -120,7 +119,10 @@ def stream_movie_running_stats(spark: SparkSession, folder: str, source: StreamS
         .foreachBatch(replace_board)
     )
     run_available(writer)
-    table = spark.read.schema(BOARD_SCHEMA).parquet(board)
+    if lake.exists("gold", "movie_running_stats"):
+        table = lake.read("gold", "movie_running_stats")
+    else:  # no message has arrived yet
+        table = spark.createDataFrame([], BOARD_SCHEMA)
     return table.select(
         "movie_id",
         "messages",
@@ -159,58 +161,49 @@ def stream_tags_to_silver(spark: SparkSession, folder: str, source: StreamSource
     lines = read_line_files(spark, source or raw_table_source(folder, "tag_lines"))
     run_available(append_to_files(parse_tag_lines(lines), table, lake.path("checkpoints", "tags_to_silver")))
     schema = "file_name string, line_no bigint, user_id int, movie_id int, tag string, tag_norm string, timestamp bigint"
-    return spark.read.schema(schema).parquet(table).select(*TAG_COLUMNS)
+    return read_appended(spark, table, schema).select(*TAG_COLUMNS)
 
 
 def merge_new_ratings_into_fact(spark: SparkSession, folder: str, source: StreamSource | None = None) -> DataFrame:
-    """Refresh the fact incrementally from new rating messages.
-
-    Each new micro-batch is parsed and joined to the current dimension keys:
-    matching rows are appended to the fact (one folder per batch id, so a
-    replayed batch overwrites itself), rows with known-format ids that match
-    no dimension yet are parked as pending.  After the stream drains, pending
-    rows whose user and movie now exist move to the fact.  Rows with a NULL
-    id or time can never match and are not kept.
+    """Refresh the fact incrementally from new rating messages and changed dimensions.
+
+    Every parsed rating is kept, orphans too, in a folder per micro-batch.  A run joins the ratings
+    of batches that the fact has no row of, and those of users and movies whose number
+    of dimension rows changed since the last run; all other fact rows are taken over.  The new fact
+    is published whole, so a run that broke off is simply done again.
     """
     i = Inputs(spark, folder)
     lake = i.lake
-    fact_path = lake.path("gold", "fact_incremental")
-    pending_path = lake.path("gold", "fact_pending")
-    movie_keys = i.movies().select("movie_id").where(F.col("movie_id").isNotNull())
-    user_keys = i.users().select("user_id").where(F.col("user_id").isNotNull())
-
-    def reached(rows: DataFrame) -> DataFrame:
-        return rows.join(movie_keys, "movie_id").join(user_keys, "user_id").select(*RATING_COLUMNS)
+    ratings_path, batch = lake.path("silver", "ratings_by_batch"), aggregates.BATCH_COLUMN
 
-    def unmatched(rows: DataFrame) -> DataFrame:
-        known_m = movie_keys.distinct().withColumn("_m", F.lit(True))
-        known_u = user_keys.distinct().withColumn("_u", F.lit(True))
-        flagged = rows.join(known_m, "movie_id", "left").join(known_u, "user_id", "left")
-        return flagged.where(F.col("_m").isNull() | F.col("_u").isNull()).select(*RATING_COLUMNS)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_rating_values(batch).where(
-            F.col("timestamp").isNotNull() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-        ).persist()
-        aggregates.write_partial(reached(rows), fact_path, batch_id)
-        aggregates.write_partial(unmatched(rows), pending_path, batch_id)
-        rows.unpersist()
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        aggregates.write_partial(parse_rating_values(rows).where(F.col("timestamp").isNotNull()), ratings_path, batch_id)
 
     run_available(per_batch_folders(_topic(spark, folder, source), lake.path("checkpoints", "fact_merge"), handle))
-
-    pending = aggregates.read_partials(spark, pending_path, RATING_SCHEMA).select(*RATING_COLUMNS)
-    resolved = lake.overwrite(reached(pending), "staging", "fact_resolved")
-    summary = resolved.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*RATING_COLUMNS)).alias("h")).first()
-    if summary["n"] > 0:
-        # Park the still-unmatched rows first, then add the resolved rows in a
-        # folder named by their content, so a rerun after a crash rewrites the
-        # same folder instead of adding the rows twice.
-        still = lake.overwrite(unmatched(pending), "staging", "fact_pending_rest")
-        aggregates.write_partial(resolved, fact_path, f"resolved_{summary['n']}_{summary['h'] & 0xFFFFFFFFFFFF:x}")
-        (
-            still.withColumn(aggregates.BATCH_COLUMN, F.lit("rest"))
-            .write.mode("overwrite")
-            .partitionBy(aggregates.BATCH_COLUMN)
-            .parquet(pending_path)
-        )
-    return aggregates.read_partials(spark, fact_path, RATING_SCHEMA).select(*RATING_COLUMNS)
+    dimensions = {"movie_id": i.movies(), "user_id": i.users()}
+    lines = {key: rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("lines")) for key, rows in dimensions.items()}
+    lines = {key: lake.overwrite(rows, "staging", f"lines_per_{key}") for key, rows in lines.items()}
+    ratings = aggregates.read_partials(spark, ratings_path, RATING_SCHEMA, keep_batch=True)
+
+    def joined(rows: DataFrame) -> DataFrame:
+        for key, dimension in dimensions.items():
+            rows = rows.join(dimension.select(key), key)
+        return rows.select(*RATING_COLUMNS, batch)
+
+    if not lake.exists("gold", "fact_incremental"):
+        fact = joined(ratings)
+    else:
+        fact = lake.read("gold", "fact_incremental")
+        again = ratings.join(fact.select(batch).distinct().withColumn("merged", F.lit(True)), batch, "left")
+        due = F.col("merged").isNull()
+        for key, now in lines.items():
+            before = lake.read("gold", f"fact_lines_per_{key}") if lake.exists("gold", f"fact_lines_per_{key}") else now.limit(0)
+            changed = now.join(before.withColumnRenamed("lines", "before"), key, "full").where(~F.col("lines").eqNullSafe(F.col("before")))
+            fact = fact.join(changed, key, "left_anti")
+            again = again.join(changed.select(key, F.lit(True).alias(f"{key}_changed")), key, "left")
+            due = due | F.col(f"{key}_changed").isNotNull()
+        fact = fact.select(*RATING_COLUMNS, batch).unionByName(joined(again.where(due)))
+    written = lake.overwrite(fact, "gold", "fact_incremental")
+    for key, now in lines.items():
+        lake.overwrite(now, "gold", f"fact_lines_per_{key}")
+    return written.select(*RATING_COLUMNS)

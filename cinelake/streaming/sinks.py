@@ -2,41 +2,40 @@
 
 from __future__ import annotations
 
+import json
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-DEFAULT_TIMEOUT_SECONDS = 3600
+def run_available(writer: DataStreamWriter) -> None:
+    """Process every available input in micro-batches, then stop; raises if the query fails."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def run_available(writer: DataStreamWriter, timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS) -> None:
-    """Process every available input in micro-batches, then stop.
-
-    Raises if the query fails or does not finish within the timeout.
-    """
-    query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream query did not drain its input within {timeout_seconds} s")
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"stream query failed: {error}")
+def read_appended(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """A table that streams append to, with the rows that it had before them."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table_path)
 
 
-def append_to_files(stream: DataFrame, table_path: str, checkpoint: str, fmt: str = "parquet") -> DataStreamWriter:
-    """Exactly-once append of each micro-batch to a file table.
+def append_to_files(stream: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
+    """Append each micro-batch to a file table, which is created if absent.
 
-    The sink's own log records committed files, so readers of the table see
-    every committed batch once.  One stream is the table's only writer.
+    A batch has a folder of its own, named after the stream and the batch, so a
+    replayed batch replaces itself.  Rows that the table had before stay.
     """
-    return (
-        stream.writeStream.format(fmt)
-        .outputMode("append")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-    )
+    spark = stream.sparkSession
+    try:
+        spark.read.option("recursiveFileLookup", "true").parquet(table_path)
+    except AnalysisException:
+        spark.createDataFrame([], stream.schema).write.mode("append").parquet(table_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        batch.write.mode("overwrite").parquet(f"{table_path}/{stream_id}/{batch_id}")
+
+    return per_batch_folders(stream, checkpoint, write)
 
 
 def per_batch_folders(

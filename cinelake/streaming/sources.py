@@ -14,21 +14,17 @@ from cinelake.sources.raw import LINE_SCHEMA, MESSAGE_SCHEMA
 class StreamSource:
     """Where a stream reads from.
 
-    Either a folder of Parquet files (``folder`` and an optional file name
-    ``glob``) or a Kafka topic (``kafka_options`` with ``subscribe`` and
+    Either Parquet files (``folder``, which may be a path pattern) or a Kafka topic (``kafka_options`` with ``subscribe`` and
     ``kafka.bootstrap.servers``; needs the Kafka connector on the classpath).
     """
 
     folder: str | None = None
-    glob: str | None = None
     max_files_per_trigger: int | None = None
     kafka_options: dict = field(default_factory=dict)
 
 
 def _file_stream(spark: SparkSession, source: StreamSource, schema: str) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
     return reader.parquet(source.folder)
@@ -61,4 +57,5 @@ def read_line_files(spark: SparkSession, source: StreamSource) -> DataFrame:
 
 def raw_table_source(folder: str, name: str, max_files_per_trigger: int | None = None) -> StreamSource:
     """A stream over one raw table of a landing folder."""
-    return StreamSource(folder=folder, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
+    # The brackets make the path a pattern, which matches a single file and a folder of part files.
+    return StreamSource(folder=f"{folder.rstrip('/')}/{name}.parque[t]", max_files_per_trigger=max_files_per_trigger)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinelake.plans import lakejobs
 from cinelake.plans.inputs import Inputs
+from cinelake.sources.raw import input_fingerprint
 from tests.conftest import as_multiset, scale_folder
 
 LINES = "file_name string, line_no bigint, line binary"
@@ -32,7 +36,7 @@ def landing_with_users(spark, tmp_path):
 def test_country_is_added_without_rewriting_older_files(spark, tmp_path):
     folder = landing_with_users(spark, tmp_path)
     plain = lakejobs.ingest_users(spark, folder).collect()
-    table = Inputs(spark, folder).lake.path("silver", "users")
+    table = Inputs(spark, folder).lake.versions("silver", "users")[0]
     old_partition = os.path.join(table, "source_file=users_000.dat")
     before = {f: os.path.getmtime(os.path.join(old_partition, f)) for f in os.listdir(old_partition)}
     evolved = lakejobs.ingest_users_with_country(spark, folder)
@@ -41,6 +45,12 @@ def test_country_is_added_without_rewriting_older_files(spark, tmp_path):
     got = {(r.user_id, r.age, r.country) for r in evolved.collect()}
     assert got == {(1, 25, None), (2, 18, None), (1, 35, "DE"), (3, 56, None)}
     assert as_multiset(evolved.drop("country").collect()) == as_multiset(plain)
+    # a five-field file that lands later is added too, and stays in further runs
+    late = [("users_001.dat", 1, bytearray(b"4::M::25::5::00004"))]
+    spark.createDataFrame(late, LINES).write.mode("append").parquet(os.path.join(folder, "member_lines.parquet"))
+    for _ in range(2):
+        got = {(r.user_id, r.age, r.country) for r in lakejobs.ingest_users_with_country(spark, folder).collect()}
+        assert got == {(1, 25, None), (2, 18, None), (1, 35, "DE"), (3, 56, None), (4, 25, None)}
 
 
 def test_partitioned_fact_prunes_by_year_and_month(spark):
@@ -74,3 +84,46 @@ def test_lookup_reads_one_user_with_a_pushed_filter(spark, tmp_path):
     assert [(r.user_id, r.rank) for r in found.collect()] == [(2, 1), (2, 2), (2, 3)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(user_id,2)" in plan
+
+
+def test_results_stay_readable_while_their_tables_are_replaced(spark, tmp_path):
+    folder = landing_with_users(spark, tmp_path)
+    movies, users = lakejobs.ingest_movies(spark, folder), lakejobs.ingest_users(spark, folder)
+    before = as_multiset(movies.collect())
+    lakejobs.ingest_movies(spark, folder)
+    lakejobs.build_gold_star(spark, folder)
+    assert as_multiset(movies.collect()) == before and users.count() == 4
+
+
+def test_gold_can_be_queried_while_it_is_rebuilt(spark, tmp_path):
+    folder = landing_with_users(spark, tmp_path)
+    lakejobs.build_gold_star(spark, folder)
+    rows = lakejobs.sql_over_gold(spark, folder)
+    expected = as_multiset(rows.collect())
+    with ThreadPoolExecutor(2) as pool:
+        rebuilds = [pool.submit(lakejobs.build_gold_star, spark, folder) for _ in range(2)]
+        while not all(r.done() for r in rebuilds):
+            assert as_multiset(rows.collect()) == expected
+        assert all(r.result() for r in rebuilds)
+
+
+def test_reconciliation_notices_a_lost_row(spark, tmp_path):
+    folder = landing_with_users(spark, tmp_path)
+    lakejobs.reconcile_row_counts(spark, folder)
+    lake = Inputs(spark, folder).lake
+    lake.overwrite(lake.read("silver", "movies").orderBy("movie_id").offset(1), "silver", "movies")
+    with pytest.raises(Exception, match="movies"):
+        lakejobs.reconcile_row_counts(spark, folder)
+
+
+def test_replaced_input_of_the_same_name_is_noticed(spark, tmp_path):
+    folder = landing_with_users(spark, tmp_path)
+    messages = os.path.join(folder, "rating_messages.parquet")
+    single = str(tmp_path / "single")
+    spark.read.parquet(messages).coalesce(1).write.parquet(single)
+    part = next(f for f in os.listdir(single) if f.startswith("part-"))
+    before = input_fingerprint(spark, folder, ["rating_messages"])
+    for name in os.listdir(messages):
+        if name.startswith("part-"):
+            shutil.copy(os.path.join(single, part), os.path.join(messages, name))
+    assert input_fingerprint(spark, folder, ["rating_messages"]) != before

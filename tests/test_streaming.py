@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import star
+from cinelake.plans.inputs import Inputs
 from cinelake.sources.ingest import parse_member_lines, parse_movie_lines
 from cinelake.sources.messages import parse_rating_values
 from cinelake.streaming import jobs
@@ -163,3 +166,83 @@ def test_running_movie_board_survives_restarts(spark, tmp_path):
     )
     assert_same_rows(board.collect(), batch.collect())
     assert_same_rows(again.collect(), batch.collect())
+
+
+STREAMS = [
+    jobs.stream_ratings_to_silver,
+    jobs.archive_topic_stream,
+    jobs.stream_dedup_messages,
+    jobs.stream_hourly_rating_counts,
+    jobs.stream_movie_running_stats,
+    jobs.approx_top_movies_stream,
+    jobs.merge_new_ratings_into_fact,
+]
+LINES = "file_name string, line_no bigint, line binary"
+
+
+def raw_folder(spark, folder, messages, part_files):
+    """A landing folder whose message table is a single file or a folder of part files."""
+    lines = {"movie_lines": b"10::A (2000)::Drama", "member_lines": b"1::F::25::1::00001", "tag_lines": b"1::10::fun::100"}
+    for name, line in lines.items():
+        spark.createDataFrame([("users_000.dat", 1, bytearray(line))], LINES).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    table = spark.createDataFrame(messages, MESSAGE_SCHEMA)
+    if part_files:
+        table.repartition(2).write.parquet(os.path.join(folder, "rating_messages.parquet"))
+    else:
+        pq.write_table(table.toArrow(), os.path.join(folder, "rating_messages.parquet"))
+
+
+@pytest.mark.parametrize("part_files", [True, False])
+def test_streams_read_tables_in_one_file_or_many(spark, tmp_path, part_files):
+    folder = str(tmp_path)
+    raw_folder(spark, folder, [message(b"1::10::5::100", k) for k in range(6)], part_files)
+    for job in STREAMS:
+        assert job(spark, folder).count() > 0, job.__name__
+    assert jobs.stream_ratings_to_silver(spark, folder).count() == 6
+    assert jobs.stream_tags_to_silver(spark, folder).count() == 1
+
+
+def test_streams_of_an_empty_topic_return_no_rows(spark, tmp_path):
+    folder = str(tmp_path)
+    raw_folder(spark, folder, [], True)
+    for job in STREAMS:
+        assert job(spark, folder).count() == 0, job.__name__
+
+
+def test_streams_keep_the_rows_a_table_had(spark, tmp_path):
+    folder = str(tmp_path)
+    raw_folder(spark, folder, [message(b"1::10::5::100", 0)], True)
+    lake = Inputs(spark, folder).lake
+    spark.createDataFrame([(7, 7, 3, 7)], jobs.RATING_SCHEMA).write.parquet(lake.path("silver", "rating"))
+    spark.createDataFrame([("k", "v", T0)], jobs.ARCHIVE_SCHEMA).write.parquet(lake.path("bronze", "topic_archive"))
+    for _ in range(2):
+        assert as_multiset(jobs.stream_ratings_to_silver(spark, folder).collect()) == as_multiset([(7, 7, 3, 7), (1, 10, 5, 100)])
+        assert jobs.archive_topic_stream(spark, folder).count() == 2
+
+
+def test_incremental_fact_follows_the_dimensions(spark, tmp_path):
+    folder = str(tmp_path)
+    ratings = [message(f"{k % 3}::{10 + k % 50}::4::{k}".encode(), k) for k in range(1500)]
+    raw_folder(spark, folder, ratings, True)
+
+    def replace_lines(name, lines):
+        rows = [(f"{name}.dat", k, bytearray(line)) for k, line in enumerate(lines)]
+        spark.createDataFrame(rows, LINES).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+
+    def check():
+        i = Inputs(spark, folder)
+        assert_same_rows(jobs.merge_new_ratings_into_fact(spark, folder).collect(), i.built_fact().collect())
+
+    check()
+    movies = [f"{10 + k}::M{k} (2000)::Drama".encode() for k in range(50)]
+    replace_lines("movie_lines", movies)  # over a thousand orphans find their movie
+    replace_lines("member_lines", [b"0::F::25::1::00001", b"1::F::25::1::00001", b"2::M::18::1::00001"])
+    check()
+    replace_lines("member_lines", [b"0::F::25::1::00001", b"1::F::25::1::00001", b"1::F::35::1::00001", b"2::M::18::1::00001"])
+    check()
+    replace_lines("movie_lines", movies[1:])  # a movie leaves the catalog
+    check()
+    # A run that broke off after publishing the fact leaves the old line counts behind.
+    lake = Inputs(spark, folder).lake
+    lake.overwrite(lake.read("gold", "fact_lines_per_movie_id").limit(5), "gold", "fact_lines_per_movie_id")
+    check()
