@@ -31,10 +31,11 @@ ASKS = np.array([0.02, 0.30, 0.06])
 LONG = np.array([0.30, 0.12, 0.45])
 LONG_FROM = 200
 START = np.log([0.2, 0.7, 0.1])
-#: Role to role, for a line with a marker, one after a blank line, and any other line.
+#: Role to role, for a line with a marker, one after a blank line (and a question), and any other line.
 MOVES = {
     "marked": np.log([[0.05, 0.90, 0.05], [0.02, 0.08, 0.90], [0.02, 0.90, 0.08]]),
     "after blank": np.log([[0.60, 0.38, 0.02], [0.001, 0.70, 0.299], [0.001, 0.299, 0.70]]),
+    "after question": np.log([[0.30, 0.68, 0.02], [0.001, 0.20, 0.799], [0.001, 0.799, 0.20]]),
     "other": np.log([[0.98, 0.015, 0.005], [0.001, 0.98, 0.019], [0.001, 0.019, 0.98]]),
 }
 
@@ -70,7 +71,7 @@ def turns(transcript: str | None) -> list[tuple[str, str]]:
     opened = found[0][0] is not None
     others = [n for n in names if n and n not in SPEAKERS and (names[n] > 1 or opened and " " not in n)]
     order = {name: k for k, name in enumerate(others)}
-    kept, signs, kinds, blank = [], [], [], False
+    kept, signs, kinds, blank, asked = [], [], [], False, False
     for line, (name, rest) in zip(lines, found):
         known = SPEAKERS.get(name) or (None if name not in order else SIGNS[4 + min(order[name], 1)])
         if not line.strip():
@@ -79,8 +80,8 @@ def turns(transcript: str | None) -> list[tuple[str, str]]:
             continue
         kept.append((rest if known else line, known is not None, len(signs)))
         signs.append(SIGNS.index(known or "none"))
-        kinds.append("marked" if known else "after blank" if blank else "other")
-        blank = False
+        kinds.append("marked" if known else "other" if not blank else "after question" if asked else "after blank")
+        blank, asked = False, line.rstrip().endswith("?")
     if not signs:
         return []
     texts = [text for text, _, place in kept if place is not None]

@@ -176,8 +176,8 @@ def write_token_files(
     Returns a row per file in order: path, part and file number, number of ids and
     ``start``, the number of ids in the files before it.  ``end_id`` follows each
     document.  Null texts count as empty.  Rows that share a ``doc_id`` follow each
-    other by text, null ids come first, and an empty table gives no file.  A
-    file ends after the document with which it reaches ``most_tokens``.
+    other by text, null ids come first, and an empty table gives no file.  A file
+    takes no further texts once it holds ``most_tokens`` ids.
 
     ``folder`` must be a URI that all machines reach; it defaults to a new one under
     the shared folder.  ``tokenizer`` is a path that every machine has.  A task that
