@@ -161,7 +161,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     def search(chosen: DataFrame) -> DataFrame:
         rows = chosen.join(asked, "query_block").join(data, "block")
-        rows = rows.select("query_block", "query_ids", "query_vectors", "ids", "vectors", "floor").repartition("ids")
+        rows = rows.select("query_block", "query_ids", "query_vectors", "ids", "vectors", "floor").repartition("query_ids", "ids")
         return rows.mapInArrow(task, "query_block long, query_id long, vec_id long, score double")
 
     first = stored(search(pairs.where("place = 1").withColumn("floor", F.lit(float("-inf")))), "first-found")
