@@ -37,6 +37,7 @@ STEP_SIZE = 0.1
 MODEL_SEED = 42
 # Stand-in for a missing age, outside every age bucket so trees can split it off.
 MISSING_AGE = -1.0
+ROWS_PER_PARTITION = 50_000
 FEATURE_COLUMNS = ["gender", "age", "occupation", "genres_list"]
 
 
@@ -95,12 +96,13 @@ def fit_like_model(train: DataFrame, vocabulary: list[str], trees: int = TREES,
     """Fit encoders and the boosted trees on labelled training rows.
 
     Boosting runs a few distributed passes per tree over the weighted rows, which
-    are kept in the partitions that adaptive execution sized for them.
+    are merged into partitions of about ROWS_PER_PARTITION rows at every size.
     """
     use_session_checkpoint_dir(train.sparkSession)
     weighted = weighted_training_rows(train).persist()
     try:
-        return like_model_pipeline(vocabulary, trees, depth, step_size, seed).fit(weighted)
+        partitions = -(-weighted.count() // ROWS_PER_PARTITION) or 1
+        return like_model_pipeline(vocabulary, trees, depth, step_size, seed).fit(weighted.coalesce(partitions))
     finally:
         weighted.unpersist()
 
