@@ -40,21 +40,16 @@ def _ranked(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> D
 def dashboard_kpis(users: DataFrame, movies: DataFrame, fact: DataFrame) -> DataFrame:
     """Distinct users and movies in the dimensions, fact rows, mean rating.
 
-    The three inputs are tagged and unioned so one aggregation (one shuffle of
-    pre-aggregated rows) computes every figure.
+    Each input is folded to one row by itself, so that no fact row takes part in a distinct count.
     """
-    tagged = (
-        users.select(F.lit("u").alias("kind"), F.col("user_id").alias("id"), F.lit(None).cast("int").alias("rating"))
-        .unionByName(movies.select(F.lit("m").alias("kind"), F.col("movie_id").alias("id"), F.lit(None).cast("int").alias("rating")))
-        .unionByName(fact.select(F.lit("f").alias("kind"), F.lit(None).cast("int").alias("id"), "rating"))
-    )
-    is_fact = F.col("kind") == "f"
-    return tagged.agg(
-        F.count_distinct(F.when(F.col("kind") == "u", F.col("id"))).alias("users"),
-        F.count_distinct(F.when(F.col("kind") == "m", F.col("id"))).alias("movies"),
-        F.count(F.when(is_fact, F.lit(1))).alias("ratings"),
-        F.avg(F.when(is_fact, F.col("rating"))).cast("double").alias("mean_rating"),
-    )
+    columns = ["users", "movies", "ratings", "mean_rating"]
+    folded = [
+        users.agg(F.count_distinct("user_id").alias("users")),
+        movies.agg(F.count_distinct("movie_id").alias("movies")),
+        fact.agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")),
+    ]
+    rows = folded[0].unionByName(folded[1], allowMissingColumns=True).unionByName(folded[2], allowMissingColumns=True)
+    return rows.agg(*[F.max(c).alias(c) for c in columns])
 
 
 def movie_stats(fact: DataFrame) -> DataFrame:
@@ -85,6 +80,11 @@ def rating_distribution(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("rating").isNotNull()).groupBy("rating").agg(F.count(F.lit(1)).alias("count"))
 
 
+def catalog_genres(movies: DataFrame) -> DataFrame:
+    """One ``(movie_id, genre)`` per catalog row and genre token, repeats included."""
+    return explode_genres(movies.select("movie_id", "genres")).select("movie_id", "genre")
+
+
 def genre_distribution(movies: DataFrame) -> DataFrame:
     """Token occurrences of each genre over every catalog row."""
     return explode_genres(movies.select("genres")).groupBy("genre").agg(F.count(F.lit(1)).alias("count"))
@@ -129,17 +129,19 @@ def release_year(title: Column) -> Column:
 
 
 def release_year_stats(movies: DataFrame, fact: DataFrame) -> DataFrame:
-    """Catalog size, ratings and mean rating per release year (NULL is a group)."""
+    """Catalog size, ratings and mean rating per release year (NULL is a group).
+
+    Ratings are summed per movie before they meet the catalog.
+    """
     movie_years = movies.select("movie_id", release_year(F.col("title")).alias("release_year"))
-    catalog_part = movie_years.select(
-        "release_year", "movie_id", F.lit(None).cast("int").alias("rating"), F.lit(False).alias("is_rating")
-    )
-    rating_part = fact.select("movie_id", "rating").join(movie_years, "movie_id").select(
-        "release_year", "movie_id", "rating", F.lit(True).alias("is_rating")
+    per_movie = fact.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum")
     )
-    both = catalog_part.unionByName(rating_part)
+    catalog = movie_years.groupBy("release_year").agg(F.count_distinct("movie_id").alias("movies"))
+    rated = per_movie.join(movie_years, "movie_id").drop("movie_id")
+    both = catalog.unionByName(rated, allowMissingColumns=True)
     return both.groupBy("release_year").agg(
-        F.count_distinct(F.when(~F.col("is_rating"), F.col("movie_id"))).alias("movies"),
-        F.count(F.when(F.col("is_rating"), F.lit(1))).alias("ratings"),
-        F.avg(F.when(F.col("is_rating"), F.col("rating"))).alias("mean_rating"),
+        F.coalesce(F.sum("movies"), F.lit(0)).alias("movies"),
+        F.coalesce(F.sum("ratings"), F.lit(0)).alias("ratings"),
+        F.try_divide(F.sum("rating_sum").cast("double"), F.sum("rated").cast("double")).alias("mean_rating"),
     )

@@ -130,24 +130,17 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
 
 
 def _count_inputs(source: str, raw: DataFrame, silver: DataFrame) -> DataFrame:
-    """One aggregation over raw rows and silver rows tagged by origin."""
-    tagged = raw.select(
-        F.lit(True).alias("is_raw"), "blank", "reason", F.col("input_key")
-    ).unionByName(
-        silver.select(
-            F.lit(False).alias("is_raw"),
-            F.lit(False).alias("blank"),
-            F.lit(None).cast("string").alias("reason"),
-            F.lit(None).cast(raw.schema["input_key"].dataType).alias("input_key"),
-        )
+    """Raw rows reduced to one per input key and then counted, beside the count of silver rows."""
+    keys = raw.groupBy("input_key").agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if("blank").alias("skipped_rows"),
+        F.max(F.col("reason").isNotNull().cast("int")).alias("quarantined_rows"),
+        F.lit(1).alias("distinct_inputs"),
     )
-    return tagged.agg(
-        F.lit(source).alias("source"),
-        F.count(F.when(F.col("is_raw"), F.lit(1))).alias("input_rows"),
-        F.count(F.when(F.col("blank"), F.lit(1))).alias("skipped_rows"),
-        F.count(F.when(~F.col("is_raw"), F.lit(1))).alias("silver_rows"),
-        F.count_distinct(F.when(F.col("reason").isNotNull(), F.col("input_key"))).alias("quarantined_rows"),
-        F.count_distinct("input_key").alias("distinct_inputs"),
+    figures = ["input_rows", "skipped_rows", "silver_rows", "quarantined_rows", "distinct_inputs"]
+    both = keys.drop("input_key").unionByName(silver.agg(F.count(F.lit(1)).alias("silver_rows")), allowMissingColumns=True)
+    return both.agg(
+        F.lit(source).alias("source"), *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in figures]
     )
 
 
@@ -180,3 +173,22 @@ def check_reconciliation(counts_rows: list) -> None:
             for r in bad
         )
         raise ReconciliationError(f"row counts do not reconcile: {detail}")
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of two versions of a table, and those without a counterpart in the other.
+
+    Equal rows are matched one to one, NULL with NULL: their counts are compared, not their pairs.
+    """
+    both = before.withColumn("_side", F.lit(0)).unionByName(after.withColumn("_side", F.lit(1)))
+    counts = both.groupBy(*before.columns).agg(
+        F.count_if(F.col("_side") == 0).alias("_before"), F.count_if(F.col("_side") == 1).alias("_after")
+    )
+    gained = F.col("_after") - F.col("_before")
+    figures = {
+        "old_rows": F.col("_before"),
+        "new_rows": F.col("_after"),
+        "added_rows": F.greatest(gained, F.lit(0)),
+        "removed_rows": F.greatest(-gained, F.lit(0)),
+    }
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in figures.items()])

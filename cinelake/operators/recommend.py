@@ -293,7 +293,8 @@ def request_status(requests: DataFrame, users: DataFrame, movies: DataFrame, fac
     """
     catalog = catalog_ids(movies)
     catalog_size = catalog.count()
-    rated = fact.select("user_id", "movie_id").distinct().join(catalog, "movie_id")
+    asked = requests.select("user_id").distinct()
+    rated = fact.select("user_id", "movie_id").join(asked, "user_id", "left_semi").distinct().join(catalog, "movie_id")
     rated_counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated"))
     known = known_user_ids(users).withColumn("known", F.lit(True))
     r = requests.select("request_id", "user_id", "top_n")
@@ -313,18 +314,15 @@ def request_status(requests: DataFrame, users: DataFrame, movies: DataFrame, fac
 
 def serve_requests(status: DataFrame, lists: DataFrame) -> DataFrame:
     """Answer requests from precomputed lists; failures give one status row."""
-    ok = status.where(F.col("status") == "ok").join(lists.select("user_id", "rank", "movie_id", "title", "score"), "user_id")
-    ok = ok.where(F.col("rank") <= F.col("top_n")).select("request_id", "user_id", "status", "rank", "movie_id", "title", "score")
-    failed = status.where(F.col("status") != "ok").select(
-        "request_id",
-        "user_id",
-        "status",
-        F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("int").alias("movie_id"),
-        F.lit(None).cast("string").alias("title"),
-        F.lit(None).cast("double").alias("score"),
+    entries = lists.select(F.col("user_id").alias("listed_user"), "rank", "movie_id", "title", "score")
+    answered = status.join(
+        entries,
+        (F.col("status") == "ok") & (F.col("user_id") == F.col("listed_user")) & (F.col("rank") <= F.col("top_n")),
+        "left",
+    )
+    return answered.where((F.col("status") != "ok") | F.col("rank").isNotNull()).select(
+        "request_id", "user_id", "status", "rank", "movie_id", "title", "score"
     )
-    return ok.unionByName(failed)
 
 
 def recommendation_coverage(lists: DataFrame, movies: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions import calendar_parts, tokenize_words
+from cinelake.functions import calendar_parts, parsed_row, tokenize_words
 
 SENTIMENTS = ("positive", "neutral", "negative")
 
@@ -26,11 +26,20 @@ def tag_token_counts(tokens: DataFrame) -> DataFrame:
 
 
 def token_frequencies(tokens: DataFrame) -> DataFrame:
-    """Occurrences ``tf`` of each distinct token in each tag row."""
-    return (
-        tokens.select("file_name", "line_no", F.explode("tokens").alias("token"))
-        .groupBy("file_name", "line_no", "token")
-        .agg(F.count(F.lit(1)).alias("tf"))
+    """Occurrences ``tf`` of each distinct token in each tag row, counted inside the row.
+
+    In the sorted tokens, a token's count is the distance from its first place to that of the next one.
+    """
+    filled = tokens.where(F.size("tokens") > 0)
+    words = filled.select("file_name", "line_no", parsed_row(F.sort_array("tokens").alias("words")))
+    places = F.sequence(F.lit(0), F.size("words") - 1)
+    firsts = F.filter(places, lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    words = words.select("file_name", "line_no", "words", parsed_row(firsts.alias("firsts")))
+    return words.select("file_name", "line_no", "words", "firsts", F.posexplode("firsts").alias("n", "first")).select(
+        "file_name",
+        "line_no",
+        F.get("words", F.col("first")).alias("token"),
+        (F.coalesce(F.get("firsts", F.col("n") + 1), F.size("words")) - F.col("first")).cast("long").alias("tf"),
     )
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions import genre_list
-from cinelake.operators.analytics import with_liked
+from cinelake.functions import calendar_parts, genre_list
+from cinelake.operators.analytics import catalog_genres, with_liked
 from cinelake.operators.star import with_calendar_month
 
 
@@ -40,26 +40,65 @@ def user_history(fact: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def recent_ratings(history: DataFrame, n: int = 20) -> DataFrame:
-    """Each user's ``n`` most recent ratings, newest first."""
-    order = Window.partitionBy("user_id").orderBy(
-        F.col("timestamp").desc_nulls_last(),
-        F.col("movie_id").asc_nulls_last(),
-        F.col("rating").asc_nulls_last(),
-        F.col("title").asc_nulls_last(),
-        F.col("genres").asc_nulls_last(),
+def newest_ratings(ratings: DataFrame, n: int, *ties: str) -> DataFrame:
+    """Each user's ``n`` newest rows with their ``rank``; ties by movie, rating and ``ties``."""
+    order = [F.col("timestamp").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in ("movie_id", "rating", *ties)]]
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*order))
+    return ratings.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n)
+
+
+def recent_ratings(fact: DataFrame, movies: DataFrame, n: int = 20) -> DataFrame:
+    """Each user's ``n`` most recent ratings with title and genres, newest first.
+
+    Only ``n`` ratings a user meet the catalog.  They are ranked again afterwards, as a movie with several
+    catalog rows takes several places.
+    """
+    titled = newest_ratings(fact, n).drop("rank").join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
+    return newest_ratings(titled, n, "title", "genres").select(
+        "user_id", "rank", "movie_id", "title", "genres", "rating", "timestamp"
     )
-    return (
-        history.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= n)
-        .select("user_id", F.col("rank").cast("int"), "movie_id", "title", "genres", "rating", "timestamp")
+
+
+def user_pages(requested: DataFrame, history: DataFrame, profiles: DataFrame, n: int = 20) -> DataFrame:
+    """One row per requested user: profile, ``n`` newest ratings and genre preferences.
+
+    ``requested`` holds distinct ids.  Lists are empty for users without ratings; a user's lists hold at
+    most ``n`` ratings and one entry per genre.
+    """
+    theirs = history.join(requested, "user_id", "left_semi")
+    entry = F.struct("rank", F.struct("movie_id", "title", "genres", "rating", "timestamp").alias("page"))
+    recent = newest_ratings(theirs, n, "title", "genres").groupBy("user_id").agg(
+        F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["page"]).alias("recent")
+    )
+    counts = (
+        theirs.select("user_id", "liked", F.explode(genre_list(F.col("genres"))).alias("genre"))
+        .groupBy("user_id", "genre")
+        .agg(F.sum("liked").alias("count"))
+    )
+    by_count = F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("least"), "genre")))
+    preferences = counts.groupBy("user_id").agg(
+        F.transform(by_count, lambda e: F.struct(e["genre"].alias("genre"), (-e["least"]).alias("count"))).alias("preferences")
+    )
+    pages = (
+        requested.join(profiles.withColumn("found", F.lit(True)), "user_id", "left")
+        .join(recent, "user_id", "left")
+        .join(preferences, "user_id", "left")
+    )
+    return pages.select(
+        "user_id",
+        F.coalesce("found", F.lit(False)).alias("found"),
+        "gender",
+        "age",
+        "occupation",
+        *[F.coalesce(c, F.array().cast(pages.schema[c].dataType)).alias(c) for c in ("recent", "preferences")],
     )
 
 
-def genre_preferences(history: DataFrame) -> DataFrame:
+def genre_preferences(liked: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and genre token, how many of the user's ratings were liked."""
     return (
-        history.select("user_id", "liked", F.explode(genre_list(F.col("genres"))).alias("genre"))
+        liked.select("user_id", "movie_id", "liked")
+        .join(catalog_genres(movies), "movie_id")
         .groupBy("user_id", "genre")
         .agg(F.sum("liked").cast("long").alias("count"))
     )
@@ -91,34 +130,38 @@ def monthly_rating_trend(fact: DataFrame) -> DataFrame:
     )
 
 
-def genre_rating_stats(history: DataFrame) -> DataFrame:
+def liked_by_genre(liked: DataFrame, movies: DataFrame, *by: str) -> DataFrame:
+    """Sums of the ratings per genre token occurrence and ``by``.
+
+    Ratings are summed per movie first, so the catalog and its genres meet a row per movie and
+    group, not each rating.
+    """
+    per_movie = liked.groupBy("movie_id", *by).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count("rating").alias("rated"),
+        F.sum("rating").alias("rating_sum"),
+        F.sum("liked").alias("liked"),
+    )
+    sums = ["ratings", "rated", "rating_sum", "liked"]
+    return per_movie.join(catalog_genres(movies), "movie_id").groupBy("genre", *by).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def genre_rating_stats(liked: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre token occurrence: ratings, rated, mean rating and like share."""
-    return (
-        history.select("rating", "liked", F.explode(genre_list(F.col("genres"))).alias("genre"))
-        .groupBy("genre")
-        .agg(
-            F.count(F.lit(1)).alias("ratings"),
-            F.count("rating").alias("rated"),
-            F.avg("rating").alias("mean_rating"),
-            (F.sum("liked") / F.count(F.lit(1))).cast("double").alias("liked_share"),
-        )
+    return liked_by_genre(liked, movies).select(
+        "genre",
+        "ratings",
+        "rated",
+        F.try_divide(F.col("rating_sum").cast("double"), F.col("rated").cast("double")).alias("mean_rating"),
+        (F.col("liked") / F.col("ratings")).alias("liked_share"),
     )
 
 
-def genre_demographic_heatmap(history: DataFrame, profiles: DataFrame) -> DataFrame:
+def genre_demographic_heatmap(liked: DataFrame, movies: DataFrame, profiles: DataFrame) -> DataFrame:
     """Like rate per (genre, gender, age) over token occurrences."""
-    segmented = history.select("user_id", "liked", "genres").join(
-        profiles.select("user_id", "gender", "age"), "user_id"
-    )
-    return (
-        segmented.where(F.col("gender").isNotNull() & F.col("age").isNotNull())
-        .select("gender", "age", "liked", F.explode(genre_list(F.col("genres"))).alias("genre"))
-        .groupBy("genre", "gender", "age")
-        .agg(
-            F.count(F.lit(1)).alias("ratings"),
-            (F.sum("liked") / F.count(F.lit(1))).cast("double").alias("like_rate"),
-        )
-    )
+    segments = profiles.select("user_id", "gender", "age").where(F.col("gender").isNotNull() & F.col("age").isNotNull())
+    counts = liked_by_genre(liked.join(segments, "user_id"), movies, "gender", "age")
+    return counts.select("genre", "gender", "age", "ratings", (F.col("liked") / F.col("ratings")).alias("like_rate"))
 
 
 def demographic_popular_movies(fact: DataFrame, profiles: DataFrame, n: int = 10) -> DataFrame:
@@ -140,15 +183,12 @@ def demographic_popular_movies(fact: DataFrame, profiles: DataFrame, n: int = 10
     )
 
 
-def weekday_rating_profile(fact: DataFrame, times: DataFrame) -> DataFrame:
-    """Per UTC day of week (1 = Sunday): ratings, mean rating, active users.
-
-    The fact is joined to the time dimension on the event second, the star
-    join a time-of-week report needs.
-    """
+def weekday_rating_profile(fact: DataFrame) -> DataFrame:
+    """Per UTC day of week (1 = Sunday): ratings, mean rating, active users."""
+    day = calendar_parts(F.col("timestamp"))["day_of_week"]
     return (
-        fact.select("user_id", "rating", "timestamp")
-        .join(times.select("timestamp", "day_of_week").where(F.col("day_of_week").isNotNull()), "timestamp")
+        fact.select("user_id", "rating", day.alias("day_of_week"))
+        .where(F.col("day_of_week").isNotNull())
         .groupBy("day_of_week")
         .agg(
             F.count(F.lit(1)).alias("ratings"),
@@ -158,14 +198,36 @@ def weekday_rating_profile(fact: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
-def genre_monthly_trend(history: DataFrame) -> DataFrame:
+def genre_monthly_trend(liked: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre token and UTC calendar month: ratings and like share."""
-    dated = with_calendar_month(history).where(F.col("year").isNotNull())
-    return (
-        dated.select("year", "month", "liked", F.explode(genre_list(F.col("genres"))).alias("genre"))
-        .groupBy("genre", "year", "month")
-        .agg(
-            F.count(F.lit(1)).alias("ratings"),
-            (F.sum("liked") / F.count(F.lit(1))).cast("double").alias("liked_share"),
-        )
+    dated = with_calendar_month(liked).where(F.col("year").isNotNull())
+    counts = liked_by_genre(dated, movies, "year", "month")
+    return counts.select("genre", "year", "month", "ratings", (F.col("liked") / F.col("ratings")).alias("liked_share"))
+
+
+def user_retention_cohorts(fact: DataFrame) -> DataFrame:
+    """Of the users who began rating in a month, how many rate in each later month.
+
+    A user's months are few and distinct, so everything after the first aggregation works on a row
+    per user and active month.
+    """
+    months = (
+        with_calendar_month(fact)
+        .where(F.col("year").isNotNull())
+        .select("user_id", (F.col("year") * 12 + F.col("month") - 1).alias("active"))
+        .distinct()
+    )
+    cohort = months.withColumn("cohort", F.min("active").over(Window.partitionBy("user_id")))
+    counts = cohort.groupBy("cohort", (F.col("active") - F.col("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    # Every user of a cohort is active in its first month.
+    begun = counts.where("months_since = 0").select("cohort", F.col("users").alias("cohort_users"))
+    return counts.join(begun, "cohort").select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        F.col("months_since").cast("int"),
+        "users",
+        "cohort_users",
+        (F.col("users") / F.col("cohort_users")).alias("retention"),
     )

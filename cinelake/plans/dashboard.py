@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelake.operators import analytics, approx, messages, star, tags, users
+from cinelake.operators import analytics, approx, messages, past_lists, star, tags, users
 from cinelake.plans.inputs import Inputs
+from cinelake.session import code_digest
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,12 +84,14 @@ def user_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_ratings(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Each user's ``n`` most recent ratings."""
-    return users.recent_ratings(Inputs(spark, folder).history(), n)
+    i = Inputs(spark, folder)
+    return users.recent_ratings(i.fact(), i.movies(), n)
 
 
 def genre_preferences(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and genre, how many ratings were liked."""
-    return users.genre_preferences(Inputs(spark, folder).history())
+    i = Inputs(spark, folder)
+    return users.genre_preferences(i.liked(), i.movies())
 
 
 def user_activity_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,13 +106,14 @@ def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre: ratings, rated, mean rating and like share."""
-    return users.genre_rating_stats(Inputs(spark, folder).history())
+    i = Inputs(spark, folder)
+    return users.genre_rating_stats(i.liked(), i.movies())
 
 
 def genre_demographic_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     """Like rate per genre by gender and age group."""
     i = Inputs(spark, folder)
-    return users.genre_demographic_heatmap(i.history(), i.profiles())
+    return users.genre_demographic_heatmap(i.liked(), i.movies(), i.profiles())
 
 
 def demographic_popular_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -129,8 +134,9 @@ def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFr
 
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate 10th, 50th and 90th percentile rating per genre."""
-    return approx.approx_rating_quantiles_by_genre(Inputs(spark, folder).history())
+    """10th, 50th and 90th percentile rating per genre."""
+    i = Inputs(spark, folder)
+    return approx.rating_quantiles_by_genre(i.fact(), i.movies())
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,10 +188,48 @@ def sentiment_trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekday_rating_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings, mean rating and active users per UTC day of week."""
-    i = Inputs(spark, folder)
-    return users.weekday_rating_profile(i.fact(), star.dim_time(i.ratings()))
+    return users.weekday_rating_profile(Inputs(spark, folder).fact())
 
 
 def genre_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings and like share per genre and calendar month."""
-    return users.genre_monthly_trend(Inputs(spark, folder).history())
+    i = Inputs(spark, folder)
+    return users.genre_monthly_trend(i.liked(), i.movies())
+
+
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users who began rating in a month, how many rate in each later month."""
+    return users.user_retention_cohorts(Inputs(spark, folder).fact())
+
+
+def recommendation_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per past list build, how many recommended movies their users then rated and liked."""
+    i = Inputs(spark, folder)
+    return past_lists.recommendation_outcomes(i.raw.table("stored_lists"), i.liked())
+
+
+def _stored_history(i: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Rating history and profiles, stored in the order of user ids; written again once their inputs change."""
+    inputs = i.star_fingerprint() | {"history_code": code_digest(analytics, users)}
+    if i.lake.built_from("user_pages", inputs):
+        return i.lake.read("serving", "user_history"), i.lake.read("serving", "user_profiles")
+    # The time spreads a very active user over several files.
+    history = i.history().repartitionByRange("user_id", "timestamp").sortWithinPartitions("user_id", "timestamp")
+    profiles = i.profiles().repartitionByRange("user_id").sortWithinPartitions("user_id")
+    stored = i.lake.overwrite(history, "serving", "user_history"), i.lake.overwrite(profiles, "serving", "user_profiles")
+    i.lake.record_inputs("user_pages", inputs)
+    return stored
+
+
+def user_pages(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Profile, newest ratings and genre preferences of every user in the recommendation requests."""
+    i = Inputs(spark, folder)
+    requested = i.raw.rec_requests().select("user_id").where("user_id IS NOT NULL").distinct()
+    return users.user_pages(requested, *_stored_history(i), n)
+
+
+def user_page(spark: SparkSession, folder: str, user_id: int, n: int = 20) -> DataFrame:
+    """The page of one user; the scan skips the files and row groups of all others."""
+    one = spark.createDataFrame([(user_id,)], "user_id int")
+    history, profiles = [table.where(F.col("user_id") == user_id) for table in _stored_history(Inputs(spark, folder))]
+    return users.user_pages(one, history, profiles, n)

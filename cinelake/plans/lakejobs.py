@@ -7,18 +7,21 @@ version of the table, so reruns are idempotent and readers are not disturbed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import split_fields
 from cinelake.operators import merge, quality, star
 from cinelake.plans.inputs import STAR_MANIFEST, Inputs
-from cinelake.sources.ingest import MOVIE_COLUMNS, USER_COLUMNS, TAG_COLUMNS, bronze_lines, decode_lines
+from cinelake.sources.ingest import MOVIE_COLUMNS, USER_COLUMNS, TAG_COLUMNS, bronze_lines, decode_lines, parse_member_lines
 from cinelake.sources.lake import Lake
-from cinelake.sources.messages import RATING_COLUMNS, rating_messages_out
+from cinelake.sources.messages import RATING_COLUMNS, parse_rating_values, rating_messages_out
 
 GOLD_TABLES = ["dim_movies", "dim_users", "dim_time", "fact_ratings"]
 USER_SOURCE_COLUMN = "source_file"
+GOLD_CUT = 1751328000  # 2025-07-01 UTC
 
 
 def land_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +80,13 @@ def ingest_tags(spark: SparkSession, folder: str) -> DataFrame:
     return i.lake.overwrite(i.tags(), "silver", "tags").select(*TAG_COLUMNS)
 
 
+def _write_gold(lake: Lake, layer: str, ratings: DataFrame, movies: DataFrame, users: DataFrame) -> None:
+    lake.overwrite(star.dim_movies(movies), layer, "dim_movies")
+    lake.overwrite(star.dim_users(users), layer, "dim_users")
+    lake.overwrite(star.dim_time(ratings), layer, "dim_time")
+    lake.overwrite(star.fact_ratings(ratings, movies, users), layer, "fact_ratings")
+
+
 def build_gold_star(spark: SparkSession, folder: str) -> DataFrame:
     """Type raw inputs into silver, then replace the four gold tables.
 
@@ -93,10 +103,7 @@ def build_gold_star(spark: SparkSession, folder: str) -> DataFrame:
     movies = lake.overwrite(i.movies(), "silver", "movies")
     users = _write_users(i).select(*USER_COLUMNS)
     ratings = lake.overwrite(i.parsed_ratings(), "silver", "ratings")
-    lake.overwrite(star.dim_movies(movies), "gold", "dim_movies")
-    lake.overwrite(star.dim_users(users), "gold", "dim_users")
-    lake.overwrite(star.dim_time(ratings), "gold", "dim_time")
-    lake.overwrite(star.fact_ratings(ratings, movies, users), "gold", "fact_ratings")
+    _write_gold(lake, "gold", ratings, movies, users)
     lake.record_inputs(STAR_MANIFEST, fingerprint)
     counts = [
         lake.read("gold", name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
@@ -123,10 +130,36 @@ def sql_over_gold(spark: SparkSession, folder: str, query: str = "SELECT * FROM
     return spark.sql(query)
 
 
+def gold_as_of(spark: SparkSession, folder: str, until: int = GOLD_CUT) -> str:
+    """Build gold from messages before ``until`` (epoch seconds) and first member files only; return its layer.
+
+    The layer keeps its name and rows in every later session: ``Lake.read`` and
+    ``Lake.register_views`` take it in place of ``gold``.
+    """
+    i = Inputs(spark, folder)
+    layer = f"gold_until_{until}"
+    messages = i.raw.rating_messages().where(F.col("timestamp") < F.timestamp_seconds(F.lit(until)))
+    members = i.raw.member_lines().where(~F.col("file_name").endswith(quality.NEWER_USER_FILE_SUFFIX))
+    ratings = i.lake.overwrite(parse_rating_values(messages), "silver", f"ratings_until_{until}")
+    _write_gold(i.lake, layer, ratings, i.movies(), parse_member_lines(members))
+    return layer
+
+
+def gold_version_changes(spark: SparkSession, folder: str, until: int = GOLD_CUT) -> DataFrame:
+    """Rows that each gold table gained and lost from an earlier build to the current one."""
+    before = gold_as_of(spark, folder, until)
+    lake = gold_tables(spark, folder)
+    changes = [
+        quality.row_changes(lake.read(before, name), lake.read("gold", name)).select(F.lit(name).alias("table_name"), "*")
+        for name in GOLD_TABLES
+    ]
+    return reduce(DataFrame.unionByName, changes)
+
+
 def write_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """The fact partitioned by UTC event year and month (NULL in its own partition)."""
     i = Inputs(spark, folder)
-    rows = star.with_calendar_month(i.fact())
+    rows = star.with_calendar_month(i.fact()).hint("rebalance", "year", "month")  # few files a month
     written = i.lake.overwrite(rows, "gold", "fact_by_month", partition_by=["year", "month"])
     return written.select(*RATING_COLUMNS, "year", "month")
 
@@ -206,8 +239,8 @@ def publish_ratings_to_topic(spark: SparkSession, folder: str, sink: dict | None
 
     ``sink`` selects a broker (``{"format": "kafka", "options": {...}}``,
     needs the Kafka connector on the classpath); by default the messages are
-    written as files to the lake's message folder, readable by the stream
-    jobs.
+    written as files to the lake's message folder.  Offsets are the broker's to give, so
+    these files have none.
     """
     i = Inputs(spark, folder)
     messages = rating_messages_out(i.ratings())

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import als, analytics, features, merge, model, recommend, sentiment, tags
+from cinelake.operators import als, analytics, features, merge, model, past_lists, recommend, sentiment, tags
 from cinelake.plans.inputs import Inputs
 from cinelake.session import code_digest
 from cinelake.sources import ingest
@@ -174,6 +174,15 @@ def recommend_all_users(spark: SparkSession, folder: str, n: int = recommend.DEF
     return written
 
 
+def current_lists(spark: SparkSession, folder: str, n: int) -> DataFrame:
+    """The written top-``n`` lists, built first if their inputs or code have changed."""
+    i = Inputs(spark, folder)
+    name = f"recommendations_top{n}"
+    if i.lake.built_from(name, model_inputs(i)):
+        return i.lake.read("serving", name)
+    return recommend_all_users(spark, folder, n)
+
+
 def request_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each recommendation request can be answered, and why not."""
     i = Inputs(spark, folder)
@@ -182,20 +191,19 @@ def request_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_recommendation_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the request batch from precomputed top-20 lists."""
-    i = Inputs(spark, folder)
-    name = f"recommendations_top{SERVE_LIST_LENGTH}"
-    if i.lake.built_from(name, model_inputs(i)):
-        lists = i.lake.read("serving", name)
-    else:
-        lists = recommend_all_users(spark, folder, SERVE_LIST_LENGTH)
-    status = recommend.request_status(i.raw.rec_requests(), i.users(), i.movies(), i.fact())
-    return recommend.serve_requests(status, lists)
+    return recommend.serve_requests(request_status(spark, folder), current_lists(spark, folder, SERVE_LIST_LENGTH))
 
 
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog coverage and concentration of the top-10 lists."""
-    i = Inputs(spark, folder)
-    return recommend.recommendation_coverage(_recommendations(i, recommend.DEFAULT_TOP_N), i.movies())
+    current = current_lists(spark, folder, recommend.DEFAULT_TOP_N)
+    return recommend.recommendation_coverage(current, Inputs(spark, folder).movies())
+
+
+def recommendation_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, how many of the current top-10 movies the newest stored build already held."""
+    current = current_lists(spark, folder, recommend.DEFAULT_TOP_N)
+    return past_lists.recommendation_freshness(current, Inputs(spark, folder).raw.table("stored_lists"))
 
 
 def ranking_metrics_at_10(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import decode_utf8
+from cinelake.operators import past_lists
 from cinelake.plans.inputs import Inputs
 from cinelake.sources.ingest import TAG_COLUMNS, parse_tag_lines
 from cinelake.sources.messages import RATING_COLUMNS, decode_messages, parse_rating_values, rating_fields
@@ -22,8 +23,15 @@ from cinelake.streaming.sources import StreamSource, raw_table_source, read_line
 
 RATING_SCHEMA = "user_id int, movie_id int, rating int, timestamp bigint"
 ARCHIVE_SCHEMA = "key string, value string, timestamp timestamp"
-DEDUP_COLUMNS = ["topic", "partition", "offset", "broker_time", "user_id", "movie_id", "rating", "event_time"]
+MESSAGE_KEY = ["topic", "partition", "offset"]
+DEDUP_SCHEMA = (
+    "topic string, partition int, offset bigint, broker_time timestamp, "
+    "user_id int, movie_id int, rating int, event_time bigint"
+)
 BOARD_SCHEMA = "movie_id int, messages bigint, count bigint, rating_sum bigint, last_event bigint"
+LOADED_SCHEMA = f"{RATING_SCHEMA}, loaded_by string"
+BACKFILL_CUT = 1751328000  # 2025-07-01 UTC
+PAIR_SCHEMA = "user_id int, movie_id int"
 HEAVY_HITTER_COUNTERS = 2000
 HEAVY_HITTER_SHARE = 0.01
 
@@ -64,20 +72,22 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
 def stream_dedup_messages(spark: SparkSession, folder: str, source: StreamSource | None = None) -> DataFrame:
     """Keep each broker message once, however late a replay arrives.
 
-    Streaming ``dropDuplicates`` on ``(topic, partition, offset)`` remembers
-    every key in the query's state store (RocksDB is advisable at scale);
-    producer retries have new offsets and stay.
+    The written table is the memory: a micro-batch drops its own repeats and the messages that earlier
+    batches wrote, of which it reads the range of its offsets only.  Producer retries have
+    new offsets and stay.
     """
     lake = Inputs(spark, folder).lake
-    table = lake.path("silver", "rating_messages_once")
-    messages = _topic(spark, folder, source).dropDuplicates(["topic", "partition", "offset"])
-    rows = parsed_messages(messages).select(*DEDUP_COLUMNS)
-    run_available(append_to_files(rows, table, lake.path("checkpoints", "dedup_messages")))
-    schema = (
-        "topic string, partition int, offset bigint, broker_time timestamp, "
-        "user_id int, movie_id int, rating int, event_time bigint"
-    )
-    return read_appended(spark, table, schema)
+    table, batch = lake.path("silver", "rating_messages_once"), aggregates.BATCH_COLUMN
+
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        once = messages.dropDuplicates(MESSAGE_KEY)
+        first, last = messages.agg(F.min("offset"), F.max("offset")).first()
+        written = aggregates.read_partials(spark, table, DEDUP_SCHEMA, keep_batch=True)
+        seen = written.where((F.col(batch) < batch_id) & F.col("offset").between(first, last)).select(*MESSAGE_KEY)
+        aggregates.write_partial(parsed_messages(once.join(seen, MESSAGE_KEY, "left_anti")), table, batch_id)
+
+    run_available(per_batch_folders(_topic(spark, folder, source), lake.path("checkpoints", "messages_once"), handle))
+    return aggregates.read_partials(spark, table, DEDUP_SCHEMA)
 
 
 def stream_hourly_rating_counts(spark: SparkSession, folder: str, source: StreamSource | None = None) -> DataFrame:
@@ -207,3 +217,54 @@ def merge_new_ratings_into_fact(spark: SparkSession, folder: str, source: Stream
     for key, now in lines.items():
         lake.overwrite(now, "gold", f"fact_lines_per_{key}")
     return written.select(*RATING_COLUMNS)
+
+
+def backfill_then_stream_ratings(
+    spark: SparkSession, folder: str, source: StreamSource | None = None, cut: int = BACKFILL_CUT
+) -> DataFrame:
+    """Load ratings that the broker got before ``cut`` (epoch seconds) as a batch, then stream the others into the same table.
+
+    The batch part is a new version of the table, which the stream and its checkpoint belong to.  A
+    later run resumes them.  Only if older messages have landed since does it begin a new version.
+    """
+    i = Inputs(spark, folder)
+    lake, name = i.lake, f"ratings_backfilled_{cut}"
+    past = F.col("timestamp") < F.timestamp_seconds(F.lit(cut))
+    messages = i.raw.rating_messages().where(past)
+    table = next(iter(lake.versions("silver", name)), None)
+    if not table or read_appended(spark, table, LOADED_SCHEMA).where("loaded_by = 'batch'").count() != messages.count():
+        table = lake.new_version("silver", name)
+        parse_rating_values(messages).withColumn("loaded_by", F.lit("batch")).write.parquet(table)
+        lake.publish("silver", name, table)
+    newer = parse_rating_values(_topic(spark, folder, source).where(~past)).withColumn("loaded_by", F.lit("stream"))
+    checkpoint = lake.path("checkpoints", f"{name}/{table.rsplit('/', 1)[-1]}")
+    run_available(append_to_files(newer, table, checkpoint))
+    return read_appended(spark, table, LOADED_SCHEMA)
+
+
+def live_recommendation_lists(spark: SparkSession, folder: str, source: StreamSource | None = None) -> DataFrame:
+    """Take a movie off a user's newest stored list as soon as the user rates it.
+
+    Each micro-batch stores the listed pairs that it rates, and replaces the table of lists.  A
+    newer build has a stream of its own, which reads all ratings again.
+    """
+    i = Inputs(spark, folder)
+    lake = i.lake
+    start = lake.overwrite(past_lists.starting_lists(i.raw.table("stored_lists")), "staging", "starting_lists")
+    build = start.agg(F.max(F.unix_micros("built_at"))).first()[0]
+    name = f"live_lists_{build}"
+    pairs = lake.path("staging", f"{name}_rated")
+
+    def publish() -> DataFrame:
+        rated = aggregates.read_partials(spark, pairs, PAIR_SCHEMA)
+        lists = past_lists.without_rated(start, rated)
+        return lake.overwrite(lists.repartitionByRange("user_id").sortWithinPartitions("user_id"), "serving", name)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        listed = start.select("user_id", F.explode("movie_ids").alias("movie_id"))
+        rated = parse_rating_values(batch).select("user_id", "movie_id")
+        aggregates.write_partial(listed.join(rated, ["user_id", "movie_id"], "left_semi"), pairs, batch_id)
+        publish()
+
+    run_available(per_batch_folders(_topic(spark, folder, source), lake.path("checkpoints", name), handle))
+    return publish()
