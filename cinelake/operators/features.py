@@ -12,14 +12,21 @@ SPLIT_SEED = 42
 TEST_PERCENT = 20
 
 
-def training_rows(fact: DataFrame, users: DataFrame, movie_genres: DataFrame, threshold: int = LIKE_THRESHOLD) -> DataFrame:
+def training_rows(
+    fact: DataFrame,
+    users: DataFrame,
+    movie_genres: DataFrame,
+    threshold: int = LIKE_THRESHOLD,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """One labelled row per fact row and matching user and movie rows.
 
     Inner joins, so a repeated dimension id multiplies rows exactly as in the
     fact.  ``label`` is 1 when the rating reaches the like threshold.
+    ``keep`` names further columns of the fact.
     """
     return (
-        fact.select("user_id", "movie_id", "rating")
+        fact.select("user_id", "movie_id", "rating", *keep)
         .join(users.select("user_id", "gender", "age", "occupation"), "user_id")
         .join(movie_genres.select("movie_id", "genres_list"), "movie_id")
         .select(
@@ -30,6 +37,7 @@ def training_rows(fact: DataFrame, users: DataFrame, movie_genres: DataFrame, th
             "occupation",
             "genres_list",
             F.when(F.col("rating") >= F.lit(threshold), 1).otherwise(0).alias("label"),
+            *keep,
         )
     )
 

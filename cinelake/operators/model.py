@@ -25,7 +25,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.features import genre_set
@@ -81,11 +81,11 @@ def like_model_pipeline(vocabulary: list[str], trees: int = TREES, depth: int =
     return Pipeline(stages=[prepare, index, encode, genres, assemble, boost])
 
 
-def weighted_training_rows(train: DataFrame) -> DataFrame:
-    """Distinct (gender, age, occupation, genre set, label) with their counts."""
+def weighted_training_rows(train: DataFrame, *by: str) -> DataFrame:
+    """Distinct (gender, age, occupation, genre set, label) with their counts, also per ``by``."""
     return (
-        train.select("gender", "age", "occupation", genre_set(F.col("genres_list")).alias("genres_list"), "label")
-        .groupBy("gender", "age", "occupation", "genres_list", "label")
+        train.select(*by, "gender", "age", "occupation", genre_set(F.col("genres_list")).alias("genres_list"), "label")
+        .groupBy(*by, "gender", "age", "occupation", "genres_list", "label")
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
         .withColumn("label", F.col("label").cast("double"))
     )
@@ -174,6 +174,26 @@ def class_report(predictions: DataFrame) -> DataFrame:
     return c.select(F.inline(rows))
 
 
+def score_report(scored: DataFrame, *by: str) -> DataFrame:
+    """Per group: rows, share with label 1, accuracy, and the area under the ROC curve.
+
+    ``scored`` has ``label``, ``probability`` and the ``weight`` (number of rows) of each row.  The area is the share
+    of pairs of a row with label 1 and one with label 0 where the first scores higher, ties counting half; it
+    comes from running counts over the distinct scores.
+    """
+    liked, other = [F.sum(F.when(F.col("label") == label, F.col("weight")).otherwise(0.0)) for label in (1, 0)]
+    scores = scored.groupBy(*by, "probability").agg(liked.alias("liked"), other.alias("other"))
+    below = F.sum("other").over(Window.partitionBy(*by).orderBy("probability")) - F.col("other") / 2
+    right = F.when(F.col("probability") > 0.5, F.col("liked")).otherwise(F.col("other"))
+    total = F.sum(F.col("liked") + F.col("other"))
+    return scores.withColumn("below", below).groupBy(*by).agg(
+        total.cast("long").alias("rows"),
+        (F.sum("liked") / total).alias("liked_share"),
+        (F.sum(right) / total).alias("accuracy"),
+        F.try_divide(F.sum(F.col("liked") * F.col("below")), F.sum("liked") * F.sum("other")).alias("auc"),
+    )
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 

@@ -11,14 +11,13 @@ plus about ``n`` rows per opened genre set per user plus the ratings, never
 users x catalog or profiles x catalog.
 
 A per-movie bonus (sentiment boosting) keeps the same shape with movies
-keyed by (genre set, bonus).  :func:`profile_rankings` and
-:func:`recommend_top_n` rank the whole catalog per profile instead, for
-scores that vary freely per movie.
+keyed by (genre set, bonus).
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,6 +78,22 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
+def encodable(model: PipelineModel, profiles: DataFrame, first_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Profiles and movies with only the values that the model tells apart.
+
+    Unknown genders and occupations become NULL and unknown genres go, which changes no score.  However
+    dirty the input is, the distinct combinations to score stay as few as the model's categories.
+    """
+    genders, occupations = next(s for s in model.stages if isinstance(s, StringIndexerModel)).labelsArray
+    genres = next(s for s in model.stages if isinstance(s, CountVectorizerModel)).vocabulary
+    profiles = profiles.withColumns({
+        "gender": F.when(F.col("gender").isin(list(genders)), F.col("gender")),
+        "occupation": F.when(F.col("occupation").cast("string").isin(list(occupations)), F.col("occupation")),
+    })
+    known = F.array(*[F.lit(g) for g in genres]).cast("array<string>")
+    return profiles, first_lines.withColumn("genres_list", F.array_intersect("genres_list", known))
+
+
 def profile_genre_scores(model: PipelineModel, profiles: DataFrame, first_lines: DataFrame) -> DataFrame:
     """Like-probability of every distinct profile for every distinct genre set.
 
@@ -106,61 +121,6 @@ def score_candidates(model: PipelineModel, features: DataFrame, profiles: DataFr
     return joined.select(keyed["user_id"], keyed["movie_id"], grid["score"])
 
 
-def profile_rankings(
-    grid: DataFrame,
-    first_lines: DataFrame,
-    movie_bonus: DataFrame | None = None,
-) -> DataFrame:
-    """Rank the catalog per profile by score (or boosted score), then movie id.
-
-    ``movie_bonus`` optionally adds ``bonus`` per movie id to the ranking
-    score (e.g. tag sentiment); the raw ``score`` is kept beside it.
-    """
-    movies = first_lines.select("movie_id", genre_set(F.col("genres_list")).alias("genre_key"))
-    if movie_bonus is not None:
-        movies = movies.join(movie_bonus.select("movie_id", "bonus"), "movie_id", "left")
-    else:
-        movies = movies.withColumn("bonus", F.lit(None).cast("double"))
-    per_profile = grid.join(movies, "genre_key").withColumn(
-        "rank_score", F.col("score") + F.coalesce(F.col("bonus"), F.lit(0.0))
-    )
-    order = Window.partitionBy(*PROFILE).orderBy(F.col("rank_score").desc(), F.col("movie_id").asc())
-    return per_profile.withColumn("profile_rank", F.row_number().over(order))
-
-
-def recommend_top_n(
-    rankings: DataFrame,
-    profiles: DataFrame,
-    exclude_pairs: DataFrame,
-    n: int = DEFAULT_TOP_N,
-) -> DataFrame:
-    """Each user's first ``n`` profile ranks that are not excluded pairs.
-
-    Per user, ranks 1..n+r are generated (r = excluded movies of the user)
-    and equi-joined to the profile ranking; excluded pairs are removed with
-    an anti-join and the survivors renumbered.
-    """
-    excluded = exclude_pairs.select("user_id", "movie_id").distinct()
-    per_user = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
-    users = profiles.select("user_id", *PROFILE).join(per_user, "user_id", "left")
-    wanted = users.select(
-        "user_id",
-        *PROFILE,
-        F.explode(F.sequence(F.lit(1), F.lit(n) + F.coalesce(F.col("r"), F.lit(0)).cast("int"))).alias("profile_rank"),
-    )
-    fetched = wanted.join(rankings, _null_safe_on(wanted, rankings, PROFILE) & (wanted["profile_rank"] == rankings["profile_rank"]))
-    fetched = fetched.select(
-        wanted["user_id"], rankings["movie_id"], rankings["score"], rankings["rank_score"], rankings["profile_rank"]
-    )
-    unrated = fetched.join(excluded, ["user_id", "movie_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy("profile_rank")
-    return (
-        unrated.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= n)
-        .drop("profile_rank")
-    )
-
-
 def _profile_key(df: DataFrame) -> Column:
     # JSON omits NULL fields, so equal profiles (NULLs included) give equal keys.
     return F.to_json(F.struct(*[df[c] for c in PROFILE]))
@@ -188,8 +148,12 @@ def recommend_by_item_classes(
     equi-join, so a hot profile or user is split by adaptive skew handling
     and per-user ranks are pre-limited map-side.
     """
+    excluded = exclude_pairs.select("user_id", "movie_id").distinct()
+    per_user = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
+    deepest = n + (per_user.agg(F.max("r")).first()[0] or 0)
     by_id = Window.partitionBy("item_key").orderBy("movie_id")
-    positioned = items.withColumn("pos", F.row_number().over(by_id))
+    # No user looks further, so each task keeps only that many movies of a large key before they meet.
+    positioned = items.withColumn("pos", F.row_number().over(by_id)).where(F.col("pos") <= deepest)
     sizes = items.groupBy("item_key").agg(F.count(F.lit(1)).alias("size"))
 
     sized = item_scores.join(sizes, "item_key")
@@ -201,8 +165,6 @@ def recommend_by_item_classes(
     in_class = Window.partitionBy("profile_key", "rank_score")
     members = sized.withColumn("class_start", F.sum("size").over(through_class) - F.sum("size").over(in_class))
 
-    excluded = exclude_pairs.select("user_id", "movie_id").distinct()
-    per_user = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
     per_user_key = excluded.join(items, "movie_id").groupBy("user_id", "item_key").agg(F.count(F.lit(1)).alias("r_k"))
 
     # A user opens the classes starting before n + r.  To keep that an
@@ -214,8 +176,7 @@ def recommend_by_item_classes(
     need = F.lit(n) + F.coalesce(F.col("r"), F.lit(0))
     users = users.withColumn("level", F.ceil(F.log2(need)).cast("int"))
     users = users.withColumn("level", F.when(F.pow(F.lit(2), F.col("level")) < need, F.col("level") + 1).otherwise(F.col("level")))
-    top_level = users.agg(F.max("level")).first()[0] or 0
-    levels = F.filter(F.sequence(F.lit(0), F.lit(top_level)), lambda j: F.pow(F.lit(2), j) > F.col("class_start"))
+    levels = F.filter(F.sequence(F.lit(0), F.lit((deepest - 1).bit_length())), lambda j: F.pow(F.lit(2), j) > F.col("class_start"))
     members_by_level = members.withColumn("level", F.explode(levels))
     opened = users.join(members_by_level, ["profile_key", "level"])
     opened = opened.join(per_user_key, ["user_id", "item_key"], "left")
@@ -277,6 +238,7 @@ def recommend_all_users(
     n: int = DEFAULT_TOP_N,
 ) -> DataFrame:
     """Top ``n`` unrated movies for every known user by like-model score."""
+    profiles, first_lines = encodable(model, profiles, first_lines)
     grid = profile_genre_scores(model, profiles, first_lines)
     top = recommend_by_genre_sets(grid, first_lines, profiles, exclude_pairs, n)
     return top.join(first_lines.select("movie_id", "title", "genres"), "movie_id").select(

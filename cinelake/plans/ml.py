@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import als, analytics, features, merge, model, past_lists, recommend, sentiment, tags
+from cinelake.operators import als, analytics, features, merge, model, past_lists, recommend, sentiment, star, tags
 from cinelake.plans.inputs import Inputs
 from cinelake.session import code_digest
 from cinelake.sources import ingest
@@ -22,6 +22,7 @@ LIKE_MODEL = "like_model"
 SENTIMENT_MODEL = "tag_sentiment"
 ALS_MODEL = "als"
 SERVE_LIST_LENGTH = 20
+BACKTEST_CUT = 1735689600  # 2025-01-01 UTC
 TAG_INPUTS = ["tag_lines", "tag_labels"]
 # Weight of a movie's net tag sentiment (-1..1) added to its like score.
 SENTIMENT_WEIGHT = 0.1
@@ -134,6 +135,31 @@ def predict_liked(spark: SparkSession, folder: str) -> DataFrame:
     return model.predict_liked(like_model(i), rows).select("user_id", "movie_id", "label", "prediction")
 
 
+def like_model_backtest(spark: SparkSession, folder: str, until: int = BACKTEST_CUT) -> DataFrame:
+    """How well a model of ratings before ``until`` (epoch seconds) predicts each later month.
+
+    Genres, encoders and trees come from the past rows alone.  The model is saved, and used again while its
+    inputs and code stay the same.
+    """
+    i = Inputs(spark, folder)
+    rows = features.training_rows(i.fact(), i.users(), i.movie_genres(), keep=("timestamp",))
+    name = f"{LIKE_MODEL}_until_{until}"
+    saved = i.lake.versions("models", name)
+    if saved and i.lake.built_from(name, model_inputs(i)):
+        fitted = model.load_model(saved[0])
+    else:
+        past = rows.where(F.col("timestamp") < until)
+        genres = past.select(F.explode("genres_list").alias("genre")).distinct().orderBy("genre").collect()
+        fitted = model.fit_like_model(past, [r["genre"] for r in genres])
+        path = i.lake.new_version("models", name)
+        model.save_model(fitted, path)
+        i.lake.publish("models", name, path)
+        i.lake.record_inputs(name, model_inputs(i))
+    later = star.with_calendar_month(rows.where(F.col("timestamp") >= until)).where(F.col("year").isNotNull())
+    distinct = model.weighted_training_rows(later, "year", "month")
+    return model.score_report(model.like_probability(fitted, distinct), "year", "month")
+
+
 # -- candidates and recommendations -------------------------------------------
 
 def unrated_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,8 +321,10 @@ def sentiment_boosted_recommendations(spark: SparkSession, folder: str, n: int =
     first = recommend.first_catalog_lines(i.movies(keep_source=True))
     net = movie_net_sentiment(i)
     bonus = net.select("movie_id", (F.col("net_sentiment") * F.lit(SENTIMENT_WEIGHT)).alias("bonus"))
-    grid = recommend.profile_genre_scores(like_model(i), i.profiles(), first)
-    top = recommend.recommend_with_movie_bonus(grid, first, bonus, i.profiles(), i.fact().select("user_id", "movie_id"), n)
+    fitted = like_model(i)
+    profiles, first = recommend.encodable(fitted, i.profiles(), first)
+    grid = recommend.profile_genre_scores(fitted, profiles, first)
+    top = recommend.recommend_with_movie_bonus(grid, first, bonus, profiles, i.fact().select("user_id", "movie_id"), n)
     return top.join(net, "movie_id", "left").select(
         "user_id",
         F.col("rank").cast("int"),

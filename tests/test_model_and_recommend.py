@@ -128,10 +128,6 @@ def test_boosted_ranking_equals_brute_force(small, spark):
     exclude = i.fact().select("user_id", "movie_id")
     keyed = recommend.recommend_with_movie_bonus(grid, first, bonus, i.profiles(), exclude, 10)
     got = keyed.select("user_id", F.col("rank").cast("int"), "movie_id", "rank_score").collect()
-    ranked = recommend.profile_rankings(grid, first, bonus)
-    per_profile = recommend.recommend_top_n(ranked, i.profiles(), exclude, 10)
-    assert_same_rows(per_profile.select("user_id", F.col("rank").cast("int"), "movie_id", "rank_score").collect(), got)
-
     candidates = recommend.unrated_candidates(i.users(), i.movies(), i.fact())
     feats = recommend.candidate_features(candidates, i.profiles(), first)
     scored = model.like_probability(fitted, feats, "score").join(bonus, "movie_id")
@@ -143,3 +139,25 @@ def test_boosted_ranking_equals_brute_force(small, spark):
         .select("user_id", F.col("rank").cast("int"), "movie_id", "rank_score")
     )
     assert_same_rows(got, expected.collect())
+
+
+def test_values_unknown_to_the_model_are_scored_once(small, spark):
+    i, split, fitted = small
+    first = recommend.first_catalog_lines(i.movies(keep_source=True))
+    # made-up dirty profiles: every gender and occupation is another unknown value
+    dirty = spark.range(50).selectExpr("CAST(id AS INT) user_id", "CONCAT('?', id) gender", "25 age", "CAST(1000 + id AS INT) occupation")
+    profiles, movies = recommend.encodable(fitted, dirty, first)
+    assert profiles.select("gender", "age", "occupation").distinct().count() == 1
+    raw = recommend.profile_genre_scores(fitted, dirty, first).select("genre_key", "score").distinct()
+    known = recommend.profile_genre_scores(fitted, profiles, movies).select("genre_key", "score")
+    assert_same_rows(raw.collect(), known.collect())
+
+
+def test_score_report_counts_pairs(spark):
+    scored = [(1, 1.0, 0.9, 2.0), (1, 0.0, 0.9, 1.0), (1, 1.0, 0.2, 1.0), (1, 0.0, 0.1, 3.0), (2, 1.0, 0.5, 1.0)]
+    frame = spark.createDataFrame(scored, "month int, label double, probability double, weight double")
+    first, second = model.score_report(frame, "month").orderBy("month").collect()
+    # pairs: 2 x (half of 1 + 3) + 1 x 3 of 3 x 4
+    assert (first.rows, first.liked_share, first.accuracy) == (7, 3 / 7, 5 / 7)
+    assert first.auc == pytest.approx(10 / 12)
+    assert (second.rows, second.accuracy, second.auc) == (1, 0.0, None)
