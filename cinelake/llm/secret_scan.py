@@ -109,16 +109,15 @@ def starter_findings(dictionary: frozenset[str], each: int = 150, seed: int = 0)
     return [(str(a), str(b), str(c), d) for a, b, c, d in found]
 
 
-def common_words(docs: DataFrame, documents: int = 2000, words: int = 20_000) -> frozenset[str]:
-    """Up to ``words`` words of 4 to 12 ASCII letters found in several of ``documents`` texts.
+def common_words(docs: DataFrame, share: float = 0.0015) -> frozenset[str]:
+    """Words of 4 to 12 ASCII letters that 3 documents and a ``share`` of all documents have.
 
-    The texts are those of the smallest hashes of ``doc_id``; the dictionary is a sample by design.
+    Their number stays below the mean number of distinct words in a document, divided by ``share``, so the
+    dictionary does not grow with the corpus.
     """
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).distinct()
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    found = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0)))).alias("word"))
-    common = found.groupBy("word").count().where("count > 2").orderBy(F.desc("count"), "word").limit(words)
-    return frozenset(r["word"] for r in common.collect())
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0)))
+    found = docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    return frozenset(r["word"] for r in found.where(F.col("count") >= max(3, docs.count() * share)).collect())
 
 
 def read_tree(lines: Iterator[str]) -> Tree:
