@@ -1,7 +1,8 @@
 """Find credentials in text, with a random forest that sorts out look-alikes.
 
-Every long run of key characters that is no plain word or number is a candidate.  The forest
-judges its length, character transitions, how much of it dictionary words cover, whether
+Every long run of key characters that is no plain word or number is a candidate, and so is every
+value that a secret word names, as in ``password = "..."``, whatever its length and characters.  The
+forest judges its length, character transitions, how much of it dictionary words cover, whether
 it is part of a path, and the words beside it.  It learns from labelled findings: a
 user's own, or the starter set made here.
 """
@@ -24,21 +25,56 @@ from pyspark.sql import functions as F
 SHORTEST = 12
 #: Characters before and after a candidate in which neighbouring words count.
 REACH = 32
+#: Characters before a value in which the secret word of its name counts.
+NAME_REACH = 96
 MASK = "[SECRET]"
 KEY_BYTES = np.isin(np.arange(256), np.frombuffer(f"{string.ascii_letters}{string.digits}+/_-".encode(), np.uint8))
-SECRET_WORDS = re.compile(r"(?i)secret|token|passw|pwd|api.?key|access.?key|private|credential|auth|bearer|client.?key")
+SECRET_WORDS = re.compile(r"(?i)secret|token|passw|pass.?phrase|pwd|api.?key|access.?key|private|credential|auth|bearer|client.?key")
 HARMLESS_WORDS = re.compile(r"(?i)sha\d*|md5|commit|hash|checksum|digest|integrity|uuid|guid|revision|order|invoice|example|placeholder|isbn|image|\bid\b")
+#: A secret word, the rest of the name it stands in, and the sign that gives the name a value.
+NAME = rf"""(?i:{SECRET_WORDS.pattern.removeprefix("(?i)")})[^\n=:,;(){{}}"'`]*[\\"'`\])]*\s*[=:]"""
+NAME_END = re.compile(rf"{NAME}\Z".encode())
+NAMED = re.compile(rf"""({NAME})[=:]*>?\s*(?:(?i:bearer|basic)\s+)?[\\"'`]*\Z""")
+#: From the sign on: a value in quotes on one line, or else all up to the next white space.
+VALUE = re.compile(rb"""[=:]+>?\s*(?:(?i:bearer|basic)\s+)?(?:(\\?["'`])(?!\1)(.+?)(?<!\\)\1|[\\"'`]*(\S+))""")
+#: Where a value without quotes ends before white space: at the next named value or a closing tag.
+VALUE_END = re.compile(rb"""[&;,]["']?[\w.-]+["']?[=:]|</""")
+#: Names whose values people choose, so that these may be words or numbers.
+CHOSEN = re.compile(r"(?i)pass|pwd|secret")
+#: Values that stand for none, for a type or for another value.
+STAND_IN = re.compile(r"""(?i)(none|null|nil|undefined|true|false|yes|no|on|off|str|string|bytes|int|any|text|required|optional|empty|missing|invalid|incorrect|wrong|expired|unknown|hidden|redacted|change.?me\d*|n/a|(.)\2*|\[?[a-z_][\w.]*[(\[].*|(self|this|os|env|process|config|settings|args|request)\.[\w.]+|[$%]?[{<(\[].*|\$[a-z_]+|%\w+%?|[\w-]+:)""")
 FINDING_COLUMNS = "doc_id long, start int, length int, score double"
 #: Trees are (feature, threshold, tree if at most that, tree if above) or a vote of 0 or 1.
 Tree = float | tuple
 
 
+def named_values(text: bytes) -> Iterator[tuple[int, int]]:
+    """Spans of all values that a secret word and ``=`` or ``:`` announce."""
+    signs = [m.start() for m in re.finditer(rb"[=:]", text) if NAME_END.search(text, max(0, m.start() - NAME_REACH), m.end())]
+    for sign, following in zip(signs, [*signs[1:], len(text)]):
+        if not (found := VALUE.match(text, sign)):
+            continue
+        if found[2]:
+            yield found.span(2)
+            continue
+        # a named value inside this one is a candidate of its own
+        start, end = found.start(3), min(found.end(3), max(following, found.start(3)))
+        cut = VALUE_END.search(text, start, end)
+        value = text[start : cut.start() if cut else end].rstrip(b"""\\"'`,;.)]}>""")
+        if value:
+            yield start, start + len(value)
+
+
 def candidates(text: bytes) -> list[tuple[int, int]]:
-    """Spans of long runs of key characters with letters and digits, mixed case or 16 capitals."""
+    """Spans of named values, and of long runs of key characters with letters and digits, mixed case or 16 capitals.
+
+    They are sorted by start, and a span comes before those inside it.
+    """
     inside = np.concatenate([[False], KEY_BYTES[np.frombuffer(text, np.uint8)], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
     spans = edges[edges[:, 1] - edges[:, 0] >= SHORTEST].tolist()
-    return [(a, b) for a, b in spans if re.search(rb"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z][A-Z]", text[a:b])]
+    runs = {(a, b) for a, b in spans if re.search(rb"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z][A-Z]|[A-Z]{16}", text[a:b])}
+    return sorted(runs.union(named_values(text)), key=lambda span: (span[0], -span[1]))
 
 
 def features(before: str, found: str, after: str, dictionary: frozenset[str]) -> list[float]:
@@ -47,6 +83,7 @@ def features(before: str, found: str, after: str, dictionary: frozenset[str]) ->
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     counts = np.unique(list(found), return_counts=True)[1] / len(found)
     covered = sum(len(w) for w in re.findall(r"[a-z]{4,}", re.sub(r"([A-Z])", r" \1", found).lower()) if w in dictionary or w.rstrip("s") in dictionary)
+    named, before = NAMED.search(before), before[-REACH:]
     assigned = re.search(r"""[=:]\s*["']?$""", before) is not None
     return [
         float(len(found)),
@@ -61,6 +98,11 @@ def features(before: str, found: str, after: str, dictionary: frozenset[str]) ->
         float(SECRET_WORDS.search(before) is not None),
         float(HARMLESS_WORDS.search(before) is not None or HARMLESS_WORDS.search(found) is not None),
         float(re.match(r"(AKIA|ASIA|gh[pousr]_|sk[-_]|xox[abp]-|AIza|glpat-|eyJ)", found) is not None),
+        float(named is not None),
+        float(named is not None and CHOSEN.search(named[1]) is not None),
+        float(re.search(r"""["'`]$""", before) is not None),
+        float(len(found.split())),
+        float(STAND_IN.fullmatch(found) is not None),
     ]
 
 
@@ -78,9 +120,37 @@ def starter_findings(dictionary: frozenset[str], each: int = 150, seed: int = 0)
     def prose() -> str:
         return " ".join(rng.choice(words, 4))
 
+    def word() -> str:
+        return str(rng.choice(words)) if rng.random() < known else "".join(some("bcdfghklmnprstvw", 1, 1) + some("aeiou", 1, 1) + some("lnrst", 0, 1) for _ in range(rng.integers(2, 5)))
+
+    def password(quoted: bool) -> str:
+        """A value as people choose it; only one in quotes has spaces or is a single word."""
+        several = [word() for _ in range(rng.integers(3, 7))]
+        return rng.choice([
+            word() + some(string.digits, 1, 4) + some(string.ascii_lowercase + "!?$.", 0, 2),
+            word().title() + some("!@#$%&*.-_", 1, 2) + some(string.digits, 1, 4) + some("!?$", 0, 1),
+            some(mixed + "!@#$%^&*.?-_+(", 6, 20),
+            some(string.ascii_lowercase, 8, 14) if not quoted else word(),
+            some(string.digits, 4, 10),
+            "".join(several),
+            rng.choice(["-", "_", ".", " " if quoted else "-"]).join(several),
+            " ".join(several) if quoted else "".join(several),
+        ])
+
+    def remark() -> str:
+        """A value that a secret word names but that keeps nothing secret."""
+        return rng.choice([
+            rng.choice(["None", "null", "true", "false", "str", "string", "required", "optional", "missing", "invalid", "changeme", "********", "..."]),
+            rng.choice(["get_", "read_", "self.", "os.", "config."]) + word() + rng.choice(["()", "(", "(x)"]),
+            rng.choice(["self.", "config.", "args."]) + word(),
+            rng.choice(["${", "{{", "<", "{"]) + rng.choice([str.lower, str.upper])(word()) + rng.choice(["}", ">", ""]),
+            word() + ":",
+        ])
+
     hexes, mixed, upper = "0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
     found = []
     for _ in range(each):
+        known = rng.random()  # share of words that the dictionary has
         name = rng.choice(["token", "secret", "api_key", "password", "passwd", "access_key", "auth_token", "client_secret", "TOKEN", "PASSWORD"])
         sign = rng.choice(["=", " = ", ": ", '="', ' = "', ': "'])
         secrets = [
@@ -103,6 +173,23 @@ def starter_findings(dictionary: frozenset[str], each: int = 150, seed: int = 0)
             (f"{prose()} order ", some(upper, 3, 4) + "-" + some(string.digits, 8, 12)),
             (f"{prose()} ", some(string.digits, 2, 4) + "-" + some(string.digits, 2, 4) + "-" + some(string.digits, 4, 8) + "T" + some(string.digits, 6, 6)),
         ]
+        chosen = rng.choice(["password", "passwd", "passphrase", "pwd", "DB_PASSWORD", "secret", "Password", "Password for " + word()])
+        other = rng.choice(["token", "tokens", "max_tokens", "auth", "private", "token_type", "credentials", "Authentication"])
+        bare, quote = rng.choice(["=", " = ", ": "]), rng.choice(['="', ' = "', ': "', '": "', "='", " = '"])
+        near = rng.choice(["", "", "id ", "order ", "image "])
+        secrets += [(f"{prose()} {name}{sign}", some(letters, 8, 24)) for letters in (hexes, mixed)]
+        secrets += [(f"{prose()} {near}{chosen}{quote}", password(True)) for _ in range(3)]
+        secrets += [(f"{prose()} {near}{chosen}{bare}", password(False)) for _ in range(3)]
+        secrets += [(f"{prose()} {near}{chosen}{quote}", " ".join(word() for _ in range(count))) for count in (1, 1, *rng.integers(3, 7, 2))]
+        harmless += [
+            (f"{prose()} {rng.choice([chosen, other])}{rng.choice([bare, quote])}", remark()),
+            (f"{prose()} {rng.choice([chosen, other])}{bare}", remark()),
+            *((f"{prose()} {chosen}{bare}", case(word())) for case in (str.lower, str.lower, str.title)),
+            (f"{prose()} {other}{rng.choice([bare, quote])}", rng.choice([str.lower, str.title])(word())),
+            (f"{prose()} {other}{bare}", some(string.digits, 1, 7)),
+            (f"{prose()} {rng.choice([chosen, other])}{quote}", " ".join([word().title(), some(string.ascii_lowercase, 2, 3), *(word() for _ in range(rng.integers(1, 6)))]) + rng.choice(["", ".", "?"])),
+            (f"{prose()} {other}{quote}", " ".join(word() for _ in range(rng.integers(2, 6)))),
+        ]
         close = rng.choice(["", '"', " "])
         found += [(before, value, f"{close} {prose()}", 1) for before, value in secrets]
         found += [(before, value, f"{close} {prose()}", 0) for before, value in harmless]
@@ -151,16 +238,21 @@ class SecretForest:
         if not spans:
             return []
         rows = np.array([
-            features(data[max(0, a - REACH) : a].decode(errors="ignore"), data[a:b].decode(), data[b : b + REACH].decode(errors="ignore"), self.dictionary)
+            features(data[max(0, a - NAME_REACH) : a].decode(errors="ignore"), data[a:b].decode(), data[b : b + REACH].decode(errors="ignore"), self.dictionary)
             for a, b in spans
         ])
         scores = np.mean([votes(tree, rows) for tree in self.trees], axis=0)
-        return [(a, b, float(score)) for (a, b), score in zip(spans, scores) if score > self.least_votes]
+        found, end = [], 0
+        for (a, b), score in zip(spans, scores):
+            if score > self.least_votes and b > end:
+                found.append((max(a, end), b, float(score)))
+                end = b
+        return found
 
 
 def fit(spark: SparkSession, findings: list[tuple[str, str, str, int]], dictionary: frozenset[str], trees: int = 40) -> SecretForest:
     """Train on labelled findings ``(before, candidate, after, 1 if secret)`` of both labels."""
-    rows = [(features(before[-REACH:], found, after[:REACH], dictionary), float(label)) for before, found, after, label in findings]
+    rows = [(features(before[-NAME_REACH:], found, after[:REACH], dictionary), float(label)) for before, found, after, label in findings]
     table = spark.createDataFrame(rows, "features array<double>, label double").withColumn("features", array_to_vector("features"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=7, featureSubsetStrategy="sqrt").fit(table.coalesce(1))
     lines = iter([line for line in forest.toDebugString.splitlines()[1:] if line.strip()])
@@ -186,7 +278,8 @@ def find_secrets(docs: DataFrame, forest: SecretForest) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 text = text.as_py()
                 for a, b, score in forest.scan(text):
-                    rows.append((doc_id, len(text.encode()[:a].decode()), b - a, score))
+                    data = text.encode()
+                    rows.append((doc_id, len(data[:a].decode()), len(data[a:b].decode()), score))
             columns = zip(*rows) if rows else [[]] * 4
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", "start", "length", "score"])
