@@ -92,3 +92,14 @@ def test_formatting_keeps_rows_and_columns(spark):
     assert found.columns == ["conv_id", "extra", "roles", "chat"] and found.count() == 3
     assert found.first()["chat"] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyo<|im_end|>\n"
     assert found.limit(0).count() == 0
+
+
+def test_parts_keep_the_roles_of_their_conversation(spark):
+    # The chat is made up for the test; its second part opens with the second speaker.
+    lines = ["System: Be brief.", *(f"{'Ben' if k % 2 else 'Anna'}: line {k}" for k in range(9))]
+    rows = [((conv, part), "\n".join(lines[4 * part : 4 * part + 4])) for conv in (1, None) for part in range(3)]
+    parts = spark.createDataFrame(rows, "place struct<conv: long, part: long>, transcript string")
+    found = chat_roles.format_parts(parts).orderBy("place").collect()
+    roles = ["system", *(("user", "assistant") * 5)[:9]]
+    assert [r for row in found for r in row.roles] == 2 * roles
+    assert "".join(row.chat for row in found[3:]) == chat_roles.render(chat_roles.turns("\n".join(lines)))
