@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.arrow import whole_groups
@@ -200,11 +200,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, most_bits: int = 4) -> Data
 def one_of_each(docs: DataFrame, words: int = 4, most_bits: int = 4) -> DataFrame:
     """One row of each near-duplicate group, that with the smallest ``doc_id``.
 
-    Of rows that share this id, the one with the smallest text stays.  Rows without an id can't be
-    told apart, so they are not compared and all stay.
+    Rows are told apart by a key made here, so ids may repeat or be null; a row without an id
+    stays only if no row of its group has one.
     """
-    known = docs.where(F.col("doc_id").isNotNull())
-    firsts = near_duplicates(known, words, most_bits).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    kept = known.join(firsts, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    return kept.withColumn("place", place).where("place = 1").select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))
+    keyed = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
+    found = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), words, most_bits).withColumnRenamed("doc_id", "key")
+    ids = keyed.select("key", F.col("row.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "fingerprint", "key"))
+    firsts = found.join(ids, "key").groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return keyed.join(firsts, "key", "left_semi").select("row.*")
