@@ -18,6 +18,7 @@ from cinelake.llm import (
     line_quality,
     secret_scan,
     sequence_packing,
+    sharding,
     simhash,
     source_mix,
     token_files,
@@ -100,3 +101,15 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_by_cosine(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth vector, the 5 nearest others found along Hilbert curves."""
     return hilbert_search.nearest_neighbours(usable(table(spark, folder, "embeddings")), lambda ids: ids % 50 == 0, k=5)
+
+
+def evenly_mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents to 16 shards of equal length that mix the sources alike."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = sharding.assign_shards(docs, shards=16)
+    # Another number of shards deals all rows anew, so nothing is said of a grown set.
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown, "source")
