@@ -16,12 +16,13 @@ from cinelake.functions import split_fields
 from cinelake.operators import merge, quality, star
 from cinelake.plans.inputs import STAR_MANIFEST, Inputs
 from cinelake.sources.ingest import MOVIE_COLUMNS, USER_COLUMNS, TAG_COLUMNS, bronze_lines, decode_lines, parse_member_lines
-from cinelake.sources.lake import Lake
+from cinelake.sources.lake import Lake, row_digests
 from cinelake.sources.messages import RATING_COLUMNS, parse_rating_values, rating_messages_out
 
 GOLD_TABLES = ["dim_movies", "dim_users", "dim_time", "fact_ratings"]
 USER_SOURCE_COLUMN = "source_file"
 GOLD_CUT = 1751328000  # 2025-07-01 UTC
+HISTORY_CUTS = (1735689600, 1751328000)  # 2025-01-01 and 2025-07-01 UTC
 
 
 def land_bronze_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +38,23 @@ def ingest_movies(spark: SparkSession, folder: str) -> DataFrame:
     return i.lake.overwrite(i.movies(), "silver", "movies").select(*MOVIE_COLUMNS)
 
 
+def _user_files(i: Inputs) -> tuple[dict[str, str], set[str]]:
+    """A digest of the lines of each user file, and the files that have a line with a country field."""
+    lines = i.raw.member_lines().select("file_name", "line_no", "line")
+    digests = {part.removeprefix("file_name="): digest for part, digest in row_digests(lines, ["file_name"]).items()}
+    wide = decode_lines(lines, "UTF-8").where(F.size(split_fields(F.col("text"))) >= 6).select("file_name").distinct()
+    return digests, {row["file_name"] for row in wide.collect()}
+
+
+def _user_rows(i: Inputs, with_country: bool = False) -> DataFrame:
+    rows = i.users(keep_source=True, with_country=with_country)
+    return rows.withColumnRenamed("file_name", USER_SOURCE_COLUMN).drop("line_no")
+
+
 def _write_users(i: Inputs) -> DataFrame:
-    rows = i.users(keep_source=True).withColumnRenamed("file_name", USER_SOURCE_COLUMN).drop("line_no")
-    return i.lake.overwrite(rows, "silver", "users", partition_by=[USER_SOURCE_COLUMN])
+    written = i.lake.overwrite(_user_rows(i), "silver", "users", partition_by=[USER_SOURCE_COLUMN])
+    i.lake.record_inputs("users", _user_files(i)[0])
+    return written
 
 
 def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,27 +66,23 @@ def ingest_users(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_users_with_country(spark: SparkSession, folder: str) -> DataFrame:
     """Evolve the users table additively with the country of newer files.
 
-    Only files whose lines carry a sixth field, and files that are not in the table yet,
-    are written.  The partitions of all other files stay as they are and read
-    back with a NULL country.
+    Only the partitions of files with a country field, of changed files and of new files are
+    written, and only once.  All others stay as they are and read back with a NULL country.
     """
     i = Inputs(spark, folder)
     lake = i.lake
     if not lake.exists("silver", "users"):
         _write_users(i)
-    base = lake.versions("silver", "users")[-1]
-    known = spark.read.parquet(base).select(F.col(USER_SOURCE_COLUMN).alias("file_name")).distinct().withColumn("known", F.lit(True))
-    decoded = decode_lines(i.raw.member_lines(), "UTF-8")
-    widest = decoded.groupBy("file_name").agg(F.max(F.size(split_fields(F.col("text")))).alias("fields"))
-    newer = widest.join(known, "file_name", "left").where((F.col("fields") >= 6) | F.col("known").isNull())
-    rows = (
-        i.users(keep_source=True, with_country=True)
-        .join(newer.select("file_name"), "file_name", "left_semi")
-        .withColumnRenamed("file_name", USER_SOURCE_COLUMN)
-        .drop("line_no")
-    )
-    lake.overwrite(rows, "silver", "users", partition_by=[USER_SOURCE_COLUMN], keep_partitions_of=base)
-    return lake.read("silver", "users", USER_SOURCE_COLUMN).select(*USER_COLUMNS, "country")
+    digests, wide = _user_files(i)
+    wanted = {name: f"{digest} with country" if name in wide else digest for name, digest in digests.items()}
+    written = lake.recorded_inputs("users")
+    due = [name for name in wanted | written if wanted.get(name) != written.get(name)]
+    if due or "country" not in lake.read("silver", "users").columns:
+        rows = _user_rows(i, with_country=True).where(F.col(USER_SOURCE_COLUMN).isin(due))
+        gone = [f"{USER_SOURCE_COLUMN}={name}" for name in due]
+        lake.replace_partitions(rows, "silver", "users", [USER_SOURCE_COLUMN], gone)
+        lake.record_inputs("users", wanted)
+    return lake.read("silver", "users").select(*USER_COLUMNS, "country")
 
 
 def ingest_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +167,42 @@ def gold_version_changes(spark: SparkSession, folder: str, until: int = GOLD_CUT
     return reduce(DataFrame.unionByName, changes)
 
 
+def expire_gold_versions(
+    spark: SparkSession, folder: str, cuts: tuple[int, ...] = HISTORY_CUTS, keep: int = 2
+) -> DataFrame:
+    """Build gold from the messages before each of ``cuts`` (epoch seconds) and from all, then keep the newest versions.
+
+    Every build is a version of its own and stores only what differs from the one before: whole dimensions, and
+    months of the fact.  Removal frees what no kept version uses.  Returns each table's rows when built and, where
+    it can still be read, now.
+    """
+    i = Inputs(spark, folder)
+    lake, layer = i.lake, "gold_history"
+    movies, users = i.movies(), i.users()
+    built = []
+    for number, until in enumerate([*cuts, None], 1):
+        messages = i.raw.rating_messages()
+        if until is not None:
+            messages = messages.where(F.col("timestamp") < F.timestamp_seconds(F.lit(until)))
+        ratings = lake.overwrite_changes(star.with_calendar_month(parse_rating_values(messages)), layer, "ratings", ["year", "month"])
+        tables = {
+            "dim_movies": (star.dim_movies(movies), []),
+            "dim_users": (star.dim_users(users), []),
+            "dim_time": (star.dim_time(ratings), []),
+            "fact_ratings": (star.with_calendar_month(star.fact_ratings(ratings, movies, users)), ["year", "month"]),
+        }
+        for name, (rows, partition_by) in tables.items():
+            count = lake.overwrite_changes(rows, layer, name, partition_by).count()
+            built.append((name, number, count, lake.versions(layer, name)[-1]))
+    for name in [*GOLD_TABLES, "ratings"]:
+        lake.expire(layer, name, keep)
+    report = []
+    for name, number, count, version in built:
+        readable = version in lake.versions(layer, name)
+        report.append((name, number, count, readable, lake.read(layer, name, version).count() if readable else None))
+    return spark.createDataFrame(report, "table_name string, version int, built_rows long, readable boolean, rows long")
+
+
 def write_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     """The fact partitioned by UTC event year and month (NULL in its own partition)."""
     i = Inputs(spark, folder)
@@ -222,7 +269,7 @@ def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         lake.overwrite(i.parsed_ratings(), "silver", "ratings")
     parts = [
         quality.line_source_counts(raw.movie_lines(), lake.read("silver", "movies"), "movies"),
-        quality.line_source_counts(raw.member_lines(), lake.read("silver", "users", USER_SOURCE_COLUMN), "users"),
+        quality.line_source_counts(raw.member_lines(), lake.read("silver", "users"), "users"),
         quality.line_source_counts(raw.tag_lines(), lake.read("silver", "tags"), "tags"),
         quality.message_source_counts(raw.rating_messages(), lake.read("silver", "ratings")),
     ]

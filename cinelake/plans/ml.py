@@ -78,9 +78,9 @@ def model_inputs(i: Inputs) -> dict[str, str]:
 def _train_and_save(i: Inputs) -> PipelineModel:
     split = features.holdout_split(features.training_rows(i.fact(), i.users(), i.movie_genres()))
     fitted = model.fit_like_model(split.where(~F.col("is_test")), vocabulary(i))
-    path = i.lake.new_version("models", LIKE_MODEL)
+    path = i.lake.new_folder("models", LIKE_MODEL)
     model.save_model(fitted, path)
-    i.lake.publish("models", LIKE_MODEL, path)
+    i.lake.publish_folder("models", LIKE_MODEL, path)
     i.lake.record_inputs(LIKE_MODEL, model_inputs(i))
     return fitted
 
@@ -88,9 +88,9 @@ def _train_and_save(i: Inputs) -> PipelineModel:
 def like_model(i: Inputs) -> PipelineModel:
     """Load the lake's saved like-model, training and saving it when absent
     or built from other inputs or code."""
-    versions = i.lake.versions("models", LIKE_MODEL)
-    if versions and i.lake.built_from(LIKE_MODEL, model_inputs(i)):
-        return model.load_model(versions[0])
+    saved = i.lake.current_folder("models", LIKE_MODEL)
+    if saved and i.lake.built_from(LIKE_MODEL, model_inputs(i)):
+        return model.load_model(saved)
     return _train_and_save(i)
 
 
@@ -144,16 +144,16 @@ def like_model_backtest(spark: SparkSession, folder: str, until: int = BACKTEST_
     i = Inputs(spark, folder)
     rows = features.training_rows(i.fact(), i.users(), i.movie_genres(), keep=("timestamp",))
     name = f"{LIKE_MODEL}_until_{until}"
-    saved = i.lake.versions("models", name)
+    saved = i.lake.current_folder("models", name)
     if saved and i.lake.built_from(name, model_inputs(i)):
-        fitted = model.load_model(saved[0])
+        fitted = model.load_model(saved)
     else:
         past = rows.where(F.col("timestamp") < until)
         genres = past.select(F.explode("genres_list").alias("genre")).distinct().orderBy("genre").collect()
         fitted = model.fit_like_model(past, [r["genre"] for r in genres])
-        path = i.lake.new_version("models", name)
+        path = i.lake.new_folder("models", name)
         model.save_model(fitted, path)
-        i.lake.publish("models", name, path)
+        i.lake.publish_folder("models", name, path)
         i.lake.record_inputs(name, model_inputs(i))
     later = star.with_calendar_month(rows.where(F.col("timestamp") >= until)).where(F.col("year").isNotNull())
     distinct = model.weighted_training_rows(later, "year", "month")
@@ -268,9 +268,9 @@ def tag_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
     labelled = tokens.join(i.raw.tag_labels().select("file_name", "line_no", "sentiment"), ["file_name", "line_no"], "left")
     split = features.holdout_split(labelled, keys=("file_name", "line_no"))
     fitted = sentiment.fit_sentiment(split.where(~F.col("is_test") & F.col("sentiment").isNotNull()))
-    path = i.lake.new_version("models", SENTIMENT_MODEL)
+    path = i.lake.new_folder("models", SENTIMENT_MODEL)
     fitted.write().save(path)
-    i.lake.publish("models", SENTIMENT_MODEL, path)
+    i.lake.publish_folder("models", SENTIMENT_MODEL, path)
     predicted = sentiment.predict_sentiment(fitted, split.select("file_name", "line_no", "tokens", "sentiment", "is_test"))
     i.lake.forget_inputs("tag_sentiment_predictions")
     out = i.lake.overwrite(
@@ -351,9 +351,9 @@ def als_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFr
     test = split.where(F.col("is_test"))
     try:
         fitted = als.fit_als(train)
-        path = i.lake.new_version("models", ALS_MODEL)
+        path = i.lake.new_folder("models", ALS_MODEL)
         fitted.write().save(path)
-        i.lake.publish("models", ALS_MODEL, path)
+        i.lake.publish_folder("models", ALS_MODEL, path)
         i.lake.overwrite(als.test_error(fitted, train, test), "gold", "als_report")
         recs = als.recommend_unrated(fitted, i.fact().select("user_id", "movie_id"), n)
         return i.lake.overwrite(recs, "serving", "als_recommendations")

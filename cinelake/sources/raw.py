@@ -7,7 +7,8 @@ A landing folder holds one Parquet table per raw input:
 * ``rating_messages``: the ratings topic as delivered by the broker
   (``key, value, topic, partition, offset, timestamp, timestamp_type``);
 * ``tag_labels``: hand-labelled sentiment for some tag lines;
-* ``rec_requests``: recommendation requests to answer in batch.
+* ``rec_requests``: recommendation requests to answer in batch;
+* ``account_export``: the text export of a relational table, lines as above.
 """
 
 from __future__ import annotations
@@ -74,12 +75,10 @@ class RawInputs:
 def input_fingerprint(spark: SparkSession, folder: str, names: list[str]) -> dict[str, str]:
     """Digest of path, length and modification time of each raw table's files.
 
-    Spark folds the listing into one number per table; file contents are not read.
+    One Spark job folds the listings of all tables into a number each; file contents are not read.
     """
-    prints = {}
-    for name in names:
-        files = spark.read.format("binaryFile").load(raw_table_path(folder, name))
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        row = files.where("length > 0").agg(digest.alias("digest"), F.count("*").alias("files")).first()
-        prints[name] = f"{row['files']}:{row['digest']}"
-    return prints
+    files = spark.read.format("binaryFile").load([raw_table_path(folder, name) for name in names])
+    of = F.coalesce(*[F.when(F.col("path").contains(f"/{name}.parquet"), name) for name in names])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    found = files.where("length > 0").groupBy(of.alias("name")).agg(F.concat_ws(":", F.count("*"), digest).alias("digest"))
+    return dict.fromkeys(names, "0") | {row["name"]: row["digest"] for row in found.collect()}

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import decode_utf8
-from cinelake.operators import past_lists
+from cinelake.operators import past_lists, star
 from cinelake.plans.inputs import Inputs
 from cinelake.sources.ingest import TAG_COLUMNS, parse_tag_lines
+from cinelake.sources.lake import partition_name
 from cinelake.sources.messages import RATING_COLUMNS, decode_messages, parse_rating_values, rating_fields
 from cinelake.functions import parsed_row
 from cinelake.streaming import aggregates
@@ -177,46 +178,44 @@ def stream_tags_to_silver(spark: SparkSession, folder: str, source: StreamSource
 def merge_new_ratings_into_fact(spark: SparkSession, folder: str, source: StreamSource | None = None) -> DataFrame:
     """Refresh the fact incrementally from new rating messages and changed dimensions.
 
-    Every parsed rating is kept, orphans too, in a folder per micro-batch.  A run joins the ratings
-    of batches that the fact has no row of, and those of users and movies whose number
-    of dimension rows changed since the last run; all other fact rows are taken over.  The new fact
-    is published whole, so a run that broke off is simply done again.
+    Every parsed rating is kept, orphans too, in a folder per micro-batch.  A run finds the months of new
+    ratings, and of ratings whose user or movie has another number of dimension rows than before.  It joins
+    those months again and replaces their partitions; without any, it writes nothing.  A run that broke off
+    is simply done again.
     """
     i = Inputs(spark, folder)
-    lake = i.lake
-    ratings_path, batch = lake.path("silver", "ratings_by_batch"), aggregates.BATCH_COLUMN
+    lake, name = i.lake, "fact_incremental"
+    ratings_path, batch, month = lake.path("silver", "ratings_by_batch"), aggregates.BATCH_COLUMN, ["year", "month"]
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        aggregates.write_partial(parse_rating_values(rows).where(F.col("timestamp").isNotNull()), ratings_path, batch_id)
+        known = star.with_calendar_month(parse_rating_values(rows).where(F.col("timestamp").isNotNull()))
+        aggregates.write_partial(known.sortWithinPartitions(*month), ratings_path, batch_id)
 
     run_available(per_batch_folders(_topic(spark, folder, source), lake.path("checkpoints", "fact_merge"), handle))
-    dimensions = {"movie_id": i.movies(), "user_id": i.users()}
-    lines = {key: rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("lines")) for key, rows in dimensions.items()}
-    lines = {key: lake.overwrite(rows, "staging", f"lines_per_{key}") for key, rows in lines.items()}
-    ratings = aggregates.read_partials(spark, ratings_path, RATING_SCHEMA, keep_batch=True)
-
-    def joined(rows: DataFrame) -> DataFrame:
-        for key, dimension in dimensions.items():
-            rows = rows.join(dimension.select(key), key)
-        return rows.select(*RATING_COLUMNS, batch)
-
-    if not lake.exists("gold", "fact_incremental"):
-        fact = joined(ratings)
-    else:
-        fact = lake.read("gold", "fact_incremental")
-        again = ratings.join(fact.select(batch).distinct().withColumn("merged", F.lit(True)), batch, "left")
-        due = F.col("merged").isNull()
-        for key, now in lines.items():
-            before = lake.read("gold", f"fact_lines_per_{key}") if lake.exists("gold", f"fact_lines_per_{key}") else now.limit(0)
-            changed = now.join(before.withColumnRenamed("lines", "before"), key, "full").where(~F.col("lines").eqNullSafe(F.col("before")))
-            fact = fact.join(changed, key, "left_anti")
-            again = again.join(changed.select(key, F.lit(True).alias(f"{key}_changed")), key, "left")
-            due = due | F.col(f"{key}_changed").isNotNull()
-        fact = fact.select(*RATING_COLUMNS, batch).unionByName(joined(again.where(due)))
-    written = lake.overwrite(fact, "gold", "fact_incremental")
-    for key, now in lines.items():
-        lake.overwrite(now, "gold", f"fact_lines_per_{key}")
-    return written.select(*RATING_COLUMNS)
+    ratings = aggregates.read_partials(spark, ratings_path, f"{RATING_SCHEMA}, year int, month int", keep_batch=True)
+    merged = int(lake.recorded_inputs(name).get("batches", 0))
+    batches = (ratings.agg(F.max(batch)).first()[0] or 0) + 1 if not ratings.isEmpty() else 0
+    due = ratings.where(F.col(batch) >= merged).select(*month)
+    changed_dimensions = {}
+    for key, dimension in {"movie_id": i.movies(), "user_id": i.users()}.items():
+        table = f"fact_lines_per_{key}"
+        now = dimension.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("lines"))
+        before = lake.read("gold", table) if lake.exists("gold", table) else now.limit(0)
+        both = now.join(before.withColumnRenamed("lines", "before"), key, "full")
+        changed = both.where(~F.col("lines").eqNullSafe(F.col("before"))).select(key)
+        if not changed.isEmpty():
+            changed_dimensions[table] = now
+            due = due.unionByName(ratings.join(changed, key, "left_semi").select(*month))
+    parts = [row[0] for row in due.select(partition_name(month)).distinct().collect()]  # one per month at most
+    if parts or not lake.exists("gold", name):
+        again = ratings.where(partition_name(month).isin(parts))
+        fact = star.with_calendar_month(star.fact_ratings(again, i.movies(), i.users()))
+        lake.replace_partitions(fact, "gold", name, month, gone=parts)
+    for table, now in changed_dimensions.items():
+        lake.overwrite(now, "gold", table)
+    if batches != merged:
+        lake.record_inputs(name, {"batches": str(batches)})
+    return lake.read("gold", name).select(*RATING_COLUMNS)
 
 
 def backfill_then_stream_ratings(
@@ -231,11 +230,11 @@ def backfill_then_stream_ratings(
     lake, name = i.lake, f"ratings_backfilled_{cut}"
     past = F.col("timestamp") < F.timestamp_seconds(F.lit(cut))
     messages = i.raw.rating_messages().where(past)
-    table = next(iter(lake.versions("silver", name)), None)
+    table = lake.current_folder("silver", name)
     if not table or read_appended(spark, table, LOADED_SCHEMA).where("loaded_by = 'batch'").count() != messages.count():
-        table = lake.new_version("silver", name)
+        table = lake.new_folder("silver", name)
         parse_rating_values(messages).withColumn("loaded_by", F.lit("batch")).write.parquet(table)
-        lake.publish("silver", name, table)
+        lake.publish_folder("silver", name, table)
     newer = parse_rating_values(_topic(spark, folder, source).where(~past)).withColumn("loaded_by", F.lit("stream"))
     checkpoint = lake.path("checkpoints", f"{name}/{table.rsplit('/', 1)[-1]}")
     run_available(append_to_files(newer, table, checkpoint))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinelake.plans import lakejobs
 from cinelake.plans.inputs import Inputs
+from cinelake.sources.lake import Lake
 from cinelake.sources.raw import input_fingerprint
 from tests.conftest import as_multiset, scale_folder
 
@@ -33,24 +35,98 @@ def landing_with_users(spark, tmp_path):
     return folder
 
 
+def files_of(table, file_name):
+    return {f for f in table.inputFiles() if f"source_file={file_name}/" in f}
+
+
+def add_line(spark, folder, file_name, line_no, line):
+    row = [(file_name, line_no, bytearray(line))]
+    spark.createDataFrame(row, LINES).write.mode("append").parquet(os.path.join(folder, "member_lines.parquet"))
+
+
 def test_country_is_added_without_rewriting_older_files(spark, tmp_path):
     folder = landing_with_users(spark, tmp_path)
     plain = lakejobs.ingest_users(spark, folder).collect()
-    table = Inputs(spark, folder).lake.versions("silver", "users")[0]
-    old_partition = os.path.join(table, "source_file=users_000.dat")
-    before = {f: os.path.getmtime(os.path.join(old_partition, f)) for f in os.listdir(old_partition)}
+    lake = Inputs(spark, folder).lake
+    before = files_of(lake.read("silver", "users"), "users_000.dat")
     evolved = lakejobs.ingest_users_with_country(spark, folder)
-    after = {f: os.path.getmtime(os.path.join(old_partition, f)) for f in os.listdir(old_partition)}
-    assert before == after
+    assert files_of(lake.read("silver", "users"), "users_000.dat") == before != set()
     got = {(r.user_id, r.age, r.country) for r in evolved.collect()}
     assert got == {(1, 25, None), (2, 18, None), (1, 35, "DE"), (3, 56, None)}
     assert as_multiset(evolved.drop("country").collect()) == as_multiset(plain)
-    # a five-field file that lands later is added too, and stays in further runs
-    late = [("users_001.dat", 1, bytearray(b"4::M::25::5::00004"))]
-    spark.createDataFrame(late, LINES).write.mode("append").parquet(os.path.join(folder, "member_lines.parquet"))
+    # a five-field file that lands later is added too, and stays in further runs, which write nothing
+    add_line(spark, folder, "users_001.dat", 1, b"4::M::25::5::00004")
+    found = []
     for _ in range(2):
         got = {(r.user_id, r.age, r.country) for r in lakejobs.ingest_users_with_country(spark, folder).collect()}
         assert got == {(1, 25, None), (2, 18, None), (1, 35, "DE"), (3, 56, None), (4, 25, None)}
+        found.append(lake.versions("silver", "users"))
+    assert found[0] == found[1]
+    # a line is added to a file that the table has
+    add_line(spark, folder, "users_001.dat", 2, b"5::F::25::5::00005")
+    assert {r.user_id for r in lakejobs.ingest_users_with_country(spark, folder).collect()} == {1, 2, 3, 4, 5}
+
+
+@pytest.mark.parametrize("kept", ["users_000.dat", ""])
+def test_users_without_newer_files_or_lines(spark, tmp_path, kept):
+    folder = landing_with_users(spark, tmp_path)
+    members = os.path.join(folder, "member_lines.parquet")
+    rows = spark.read.parquet(members).where(F.col("file_name") == kept).collect()
+    spark.createDataFrame(rows, LINES).write.mode("overwrite").parquet(members)
+    for _ in range(2):
+        assert lakejobs.ingest_users_with_country(spark, folder).count() == len(rows)
+        assert lakejobs.ingest_users(spark, folder).count() == len(rows)
+    assert lakejobs.build_gold_star(spark, folder).where("table_name = 'dim_users'").first()["rows"] == len(rows)
+    written = lakejobs.write_fact_partitioned(spark, folder)
+    assert written.columns[-2:] == ["year", "month"] and (kept or written.count() == 0)
+
+
+def test_failed_write_leaves_the_version_before(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.overwrite(spark.range(3), "gold", "numbers")
+    with pytest.raises(Exception, match="broken"):
+        lake.overwrite(spark.range(9).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), "gold", "numbers")
+    assert lake.read("gold", "numbers").count() == 3
+
+
+def test_only_changed_partitions_are_stored_and_clean_up_spares_kept_versions(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+
+    def rows(*months):
+        return spark.createDataFrame([(m, k) for m, n in months for k in range(n)], "month int, k int")
+
+    def folders():
+        return {f.rsplit("/", 1)[0] for f in lake.read("gold", "t").inputFiles()}
+
+    found, builds = [], [rows((1, 3), (2, 4), (None, 2)), rows((2, 4), (1, 3), (3, 1), (None, 2)), rows((1, 3), (2, 5))]
+    for build in builds:
+        lake.overwrite_changes(build, "gold", "t", ["month"])
+        found.append(folders())
+    assert len(found[1] & found[0]) == 3 and len(found[1]) == 4 and len(found[2] & found[0]) == 1
+    versions = lake.versions("gold", "t")
+    lake.overwrite_changes(builds[2].orderBy(F.desc("k")), "gold", "t", ["month"])
+    assert folders() == found[2]  # the same rows in another order are not stored again
+    assert lake.expire("gold", "t", keep=3) == [] == lake.expire("gold", "t", keep=3)
+    for version, build in zip(versions[1:], builds[1:]):
+        assert as_multiset(lake.read("gold", "t", version).collect()) == as_multiset(build.collect())
+    with pytest.raises(FileNotFoundError):
+        lake.read("gold", "t", versions[0])
+    lake.expire("gold", "t", keep=1)
+    left = {os.path.dirname(f) for f in glob.glob(f"{tmp_path}/lake/gold/t/data/*/*/*.parquet")}
+    assert left == {f.removeprefix("file://") for f in found[2]}
+
+
+def test_old_gold_versions_expire(spark):
+    folder = scale_folder("sf0.001")
+    report = lakejobs.expire_gold_versions(spark, folder).collect()
+    assert len(report) == 12 and all(r.readable == (r.version > 1) for r in report)
+    assert all(r["rows"] == (r.built_rows if r.readable else None) for r in report)
+    facts = {r.version: r.built_rows for r in report if r.table_name == "fact_ratings"}
+    assert 0 < facts[1] < facts[2] < facts[3] == Inputs(spark, folder).built_fact().count()
+    lake = Inputs(spark, folder).lake
+    stored = set(lake.read("gold_history", "fact_ratings").inputFiles())
+    lakejobs.expire_gold_versions(spark, folder, cuts=())
+    assert set(lake.read("gold_history", "fact_ratings").inputFiles()) == stored
 
 
 def test_partitioned_fact_prunes_by_year_and_month(spark):

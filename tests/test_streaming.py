@@ -242,7 +242,16 @@ def test_incremental_fact_follows_the_dimensions(spark, tmp_path):
     check()
     replace_lines("movie_lines", movies[1:])  # a movie leaves the catalog
     check()
-    # A run that broke off after publishing the fact leaves the old line counts behind.
+    # Without news nothing is written; a new rating rewrites its month only.
     lake = Inputs(spark, folder).lake
+    before, files = lake.versions("gold", "fact_incremental"), set(lake.read("gold", "fact_incremental").inputFiles())
+    check()
+    assert lake.versions("gold", "fact_incremental") == before
+    new = spark.createDataFrame([message(b"1::20::4::1735732800", 9000)], MESSAGE_SCHEMA)
+    new.write.mode("append").parquet(os.path.join(folder, "rating_messages.parquet"))
+    check()
+    added = set(lake.read("gold", "fact_incremental").inputFiles()) - files
+    assert added and all("year=2025/month=1/" in f for f in added)
+    # A run that broke off after publishing the fact leaves the old line counts behind.
     lake.overwrite(lake.read("gold", "fact_lines_per_movie_id").limit(5), "gold", "fact_lines_per_movie_id")
     check()
