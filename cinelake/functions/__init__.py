@@ -16,7 +16,7 @@ from cinelake.functions.text import (
 )
 from cinelake.functions.numbers import parse_whole_number, strict_integer
 from cinelake.functions.genres import genre_list
-from cinelake.functions.calendar import calendar_parts, epoch_day, utc_date_of_timestamp
+from cinelake.functions.calendar import calendar_parts, epoch_day, utc_date, utc_date_of_timestamp
 from cinelake.functions.tags import normalize_tag, tokenize_words
 from cinelake.functions.hashing import md5_bucket
 
@@ -36,5 +36,6 @@ __all__ = [
     "strip_line_end",
     "strip_one_cr",
     "tokenize_words",
+    "utc_date",
     "utc_date_of_timestamp",
 ]

@@ -19,7 +19,8 @@ def epoch_day(epoch_seconds: Column) -> Column:
     return F.floor(epoch_seconds.cast("decimal(20,0)") / F.lit(SECONDS_PER_DAY)).cast("long")
 
 
-def _utc_date(epoch_seconds: Column) -> Column:
+def utc_date(epoch_seconds: Column) -> Column:
+    """UTC date of epoch seconds; NULL outside years 1 to 9999."""
     day = epoch_day(epoch_seconds)
     in_range = day.between(FIRST_SUPPORTED_DAY, LAST_SUPPORTED_DAY)
     return F.when(in_range, F.date_from_unix_date(day.cast("int")))
@@ -31,7 +32,7 @@ def calendar_parts(epoch_seconds: Column) -> dict[str, Column]:
     The date is 1970-01-01 plus floor(seconds / 86400) days.  Dates outside
     years 1 to 9999 give NULL parts.
     """
-    date = _utc_date(epoch_seconds)
+    date = utc_date(epoch_seconds)
     return {
         "year": F.year(date),
         "month": F.month(date),

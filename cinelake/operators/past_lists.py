@@ -6,7 +6,7 @@ repeat a movie or hold NULL ids; a user may have several lists of one build.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OUTCOME_SECONDS = 30 * 86400
@@ -89,3 +89,21 @@ def without_rated(lists: DataFrame, rated: DataFrame) -> DataFrame:
     return lists.join(gone, "user_id", "left").select(
         "user_id", kept.alias("movie_ids"), (F.size("movie_ids") - F.size(kept)).alias("removed")
     )
+
+
+def rating_attribution(fact: DataFrame, stored_lists: DataFrame) -> DataFrame:
+    """Each rating with the build time of the list its user had at the time, and the movie's rank in it.
+
+    A user's lists become intervals, each up to the next build, and a rating falls into at most one.  The
+    join is on the user, so adaptive skew handling spreads a very active one.
+    """
+    seconds = F.col("timestamp").cast("decimal(20,0)") * 1_000_000
+    in_force = stored_lists.groupBy("user_id", "built_at").agg(F.max_by(F.struct("movie_ids"), "list_id").alias("newest"))
+    until = F.lead(F.unix_micros("built_at")).over(Window.partitionBy("user_id").orderBy("built_at"))
+    lists = in_force.select(
+        F.col("user_id").alias("of_user"), "built_at", F.unix_micros("built_at").alias("since"), until.alias("until"), "newest.movie_ids"
+    )
+    falls = (F.col("since") < seconds) & (F.col("until").isNull() | (seconds <= F.col("until")))
+    joined = fact.join(lists, (F.col("user_id") == F.col("of_user")) & falls, "left")
+    rank = F.nullif(F.array_position("movie_ids", F.col("movie_id")), F.lit(0)).cast("int")
+    return joined.select("user_id", "movie_id", "rating", "timestamp", "built_at", rank.alias("rank"))

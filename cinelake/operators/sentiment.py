@@ -1,14 +1,14 @@
 """Three-class tag sentiment from tag text alone.
 
-Hashed token counts (a fixed width that drops no word), IDF weights
-and a multinomial logistic regression, saved as one ``PipelineModel``.
+Counts of hashed words (a bounded number of columns that drops no word, and only
+those that occur), IDF weights and a multinomial logistic regression, saved as one ``PipelineModel``.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,9 @@ def label_index(sentiment):
 
 
 def sentiment_pipeline() -> Pipeline:
-    counts = HashingTF(inputCol="tokens", outputCol="token_counts", numFeatures=HASH_SIZE)
+    hashed = f"transform(tokens, word -> CAST(pmod(xxhash64(word), {HASH_SIZE}) AS STRING))"
+    words = SQLTransformer(statement=f"SELECT *, {hashed} AS words FROM __THIS__")
+    counts = CountVectorizer(inputCol="words", outputCol="token_counts", vocabSize=HASH_SIZE)
     idf = IDF(inputCol="token_counts", outputCol="features")
     lr = LogisticRegression(
         featuresCol="features",
@@ -40,7 +42,7 @@ def sentiment_pipeline() -> Pipeline:
         standardization=False,
         maxIter=MAX_ITER,
     )
-    return Pipeline(stages=[counts, idf, lr])
+    return Pipeline(stages=[words, counts, idf, lr])
 
 
 def fit_sentiment(labelled: DataFrame) -> PipelineModel:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import analytics, approx, messages, past_lists, star, tags, users
+from cinelake.operators import activity, analytics, approx, messages, past_lists, similar, star, tags, users
 from cinelake.plans.inputs import Inputs
 from cinelake.session import code_digest
 
@@ -233,3 +233,49 @@ def user_page(spark: SparkSession, folder: str, user_id: int, n: int = 20) -> Da
     one = spark.createDataFrame([(user_id,)], "user_id int")
     history, profiles = [table.where(F.col("user_id") == user_id) for table in _stored_history(Inputs(spark, folder))]
     return users.user_pages(one, history, profiles, n)
+
+
+def similar_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For every movie, the ``n`` movies most liked by the same users."""
+    return similar.similar_movies(Inputs(spark, folder).liked(), n)
+
+
+def rating_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact rating with the recommendation list in force for its user, and the movie's rank in it."""
+    i = Inputs(spark, folder)
+    return past_lists.rating_attribution(i.fact(), i.raw.table("stored_lists"))
+
+
+def rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a movie suddenly drew far more raters than usual."""
+    return activity.rating_bursts(Inputs(spark, folder).fact())
+
+
+def active_users_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct active users of each date, and of the 7 and 30 days that end with it."""
+    return activity.active_users(_daily_sketches(Inputs(spark, folder)), {"day_users": 1, "week_users": 7, "month_users": 30})
+
+
+def active_users_between(spark: SparkSession, folder: str, first: str, last: str) -> int:
+    """Distinct users active from one date to another, read from the stored sketches alone."""
+    sketches = Inputs(spark, folder).lake.read("gold", "daily_user_sketches")
+    return activity.active_users_between(sketches, first, last)
+
+
+def _daily_sketches(i: Inputs) -> DataFrame:
+    """A stored sketch of each date's users, built again once the inputs change."""
+    inputs = i.star_fingerprint() | {"sketch_code": code_digest(activity)}
+    if not i.lake.built_from("daily_user_sketches", inputs):
+        i.lake.overwrite(activity.daily_user_sketches(i.fact()), "gold", "daily_user_sketches", ["month"])
+        i.lake.record_inputs("daily_user_sketches", inputs)
+    return i.lake.read("gold", "daily_user_sketches")
+
+
+def add_active_users(spark: SparkSession, folder: str, ratings: DataFrame) -> None:
+    """Take new or late ratings into the stored sketches; months without any are neither read nor written."""
+    lake = Inputs(spark, folder).lake
+    new = activity.daily_user_sketches(ratings).persist()
+    months = [row["month"] for row in new.select("month").distinct().collect()]
+    stored = lake.read("gold", "daily_user_sketches").where(F.col("month").isin(months))
+    lake.replace_partitions(activity.merged_sketches(stored.unionByName(new)), "gold", "daily_user_sketches", ["month"])
+    new.unpersist()

@@ -32,6 +32,7 @@ MESSAGE_SCHEMA = (
     "timestamp timestamp, timestamp_type int"
 )
 LINE_SCHEMA = "file_name string, line_no bigint, line binary"
+REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, user_id int, top_n int"
 
 
 def raw_table_path(folder: str, name: str) -> str:

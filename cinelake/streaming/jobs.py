@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import decode_utf8
-from cinelake.operators import past_lists, star
+from cinelake.operators import conversions, past_lists, sessions, star
 from cinelake.plans.inputs import Inputs
 from cinelake.sources.ingest import TAG_COLUMNS, parse_tag_lines
 from cinelake.sources.lake import partition_name
@@ -20,7 +20,7 @@ from cinelake.sources.messages import RATING_COLUMNS, decode_messages, parse_rat
 from cinelake.functions import parsed_row
 from cinelake.streaming import aggregates
 from cinelake.streaming.sinks import append_to_files, per_batch_folders, read_appended, run_available
-from cinelake.streaming.sources import StreamSource, raw_table_source, read_line_files, read_topic
+from cinelake.streaming.sources import StreamSource, raw_table_source, read_line_files, read_requests, read_topic
 
 RATING_SCHEMA = "user_id int, movie_id int, rating int, timestamp bigint"
 ARCHIVE_SCHEMA = "key string, value string, timestamp timestamp"
@@ -267,3 +267,58 @@ def live_recommendation_lists(spark: SparkSession, folder: str, source: StreamSo
 
     run_available(per_batch_folders(_topic(spark, folder, source), lake.path("checkpoints", name), handle))
     return publish()
+
+
+def rating_sessions(
+    spark: SparkSession, folder: str, source: StreamSource | None = None, gap: int = sessions.GAP_SECONDS
+) -> DataFrame:
+    """Group the rating stream into sittings: runs of a user's ratings with pauses of at most ``gap`` seconds.
+
+    Each micro-batch stores its ratings summed per user and slot of time.  The sessions are read from all
+    slots, so a late rating counts in its own session, and may join two.
+    """
+    lake = Inputs(spark, folder).lake
+    slots = lake.path("gold", f"session_slots_{gap}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        aggregates.write_partial(sessions.session_slots(parse_rating_values(batch), gap), slots, batch_id)
+
+    run_available(per_batch_folders(_topic(spark, folder, source), lake.path("checkpoints", f"sessions_{gap}"), handle))
+    return sessions.sessions_of_slots(aggregates.read_partials(spark, slots, sessions.SLOT_SCHEMA), gap)
+
+
+def request_conversions(
+    spark: SparkSession, folder: str, source: StreamSource | None = None, requests: StreamSource | None = None
+) -> DataFrame:
+    """Follow requests and ratings as streams; show which requests led their user to rate something within a day.
+
+    One query reads both streams.  A micro-batch stores its requests and ratings, and the matches of its requests with
+    all ratings so far and of its ratings with all earlier requests.  So a pair is found with the later of
+    its two rows, however late that is.
+    """
+    lake = Inputs(spark, folder).lake
+    kept = {name: lake.path("gold", f"conversion_{name}") for name in ("requests", "ratings", "followed")}
+    batch = aggregates.BATCH_COLUMN
+    asked = read_requests(spark, requests or raw_table_source(folder, "rec_requests"))
+    rated = _topic(spark, folder, source).select(F.col("value"))
+    both = asked.select("request_id", "user_id", "requested_at").unionByName(rated, allowMissingColumns=True)
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        new_requests = rows.where("request_id IS NOT NULL").select("request_id", "user_id", "requested_at")
+        new_ratings = conversions.rated_times(parse_rating_values(rows.where("request_id IS NULL")))
+        aggregates.write_partial(new_requests, kept["requests"], batch_id)
+        aggregates.write_partial(new_ratings.sortWithinPartitions("day"), kept["ratings"], batch_id)
+        requests_now = aggregates.read_partials(spark, kept["requests"], conversions.REQUEST_SCHEMA, keep_batch=True)
+        ratings_now = aggregates.read_partials(spark, kept["ratings"], conversions.RATED_SCHEMA, keep_batch=True)
+        ratings_now = ratings_now.where(F.col(batch) <= batch_id)
+        added = conversions.following_ratings(requests_now.where(F.col(batch) == batch_id), ratings_now)
+        late = conversions.following_ratings(
+            requests_now.where(F.col(batch) < batch_id), ratings_now.where(F.col(batch) == batch_id)
+        )
+        aggregates.write_partial(added.unionByName(late), kept["followed"], batch_id)
+
+    run_available(per_batch_folders(both, lake.path("checkpoints", "request_conversions"), handle))
+    return conversions.request_conversions(
+        aggregates.read_partials(spark, kept["requests"], conversions.REQUEST_SCHEMA),
+        aggregates.read_partials(spark, kept["followed"], conversions.FOLLOWED_SCHEMA),
+    )

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.sources.raw import LINE_SCHEMA, MESSAGE_SCHEMA
+from cinelake.sources.raw import LINE_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -55,6 +55,11 @@ def read_line_files(spark: SparkSession, source: StreamSource) -> DataFrame:
     return _file_stream(spark, source, LINE_SCHEMA)
 
 
+def read_requests(spark: SparkSession, source: StreamSource) -> DataFrame:
+    """Recommendation requests as they are added."""
+    return _file_stream(spark, source, REQUEST_SCHEMA)
+
+
 def raw_table_source(folder: str, name: str, max_files_per_trigger: int | None = None) -> StreamSource:
     """A stream over one raw table of a landing folder."""
     # The brackets make the path a pattern, which matches a single file and a folder of part files.

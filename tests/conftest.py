@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-RAW_TABLES = ["movie_lines", "member_lines", "tag_lines", "rating_messages", "tag_labels", "rec_requests", "stored_lists"]
+RAW_TABLES = ["movie_lines", "member_lines", "tag_lines", "rating_messages", "tag_labels", "rec_requests", "stored_lists", "account_export"]
 
 
 def data_root() -> str:

@@ -6,9 +6,10 @@ import pytest
 
 from cinelake.plans import dashboard, lakejobs, ml
 from cinelake.plans.sql import available, reference_sql
+from cinelake.streaming import jobs as streams
 from tests.conftest import assert_same_rows, duck_for, scale_folder
 
-JOB_MODULES = (dashboard, lakejobs, ml)
+JOB_MODULES = (dashboard, lakejobs, ml, streams)
 
 
 def job(name):
