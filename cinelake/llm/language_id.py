@@ -89,14 +89,14 @@ def k_means(vectors: np.ndarray, clusters: int, steps: int = 15) -> tuple[np.nda
 def fit(docs: DataFrame, training_documents: int = 2000, clusters: int = 4, rejected_share: float = 0.01) -> LanguageModel:
     """Learn from about ``training_documents`` rows with text and ``lang``, as many of each language.
 
-    Rows are chosen by a hash of ``doc_id``.  Without any such row the model knows no language.
+    Rows are chosen by a hash of ``doc_id``, or of the text where it is null.  Without any such row the model knows no language.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel(np.ones(DIMENSIONS), np.zeros((1, DIMENSIONS)), [UNDETERMINED], np.zeros(1))
     each = -(-training_documents // len(sizes))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    part = F.pmod(F.coalesce(F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")), F.xxhash64("text")), F.lit(1 << 30)) / (1 << 30)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, each / n))]), F.col("lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -188,7 +188,8 @@ def fit(docs: DataFrame, labels: DataFrame, training_documents: int = 4000) -> L
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text").mapInArrow(measure, columns).collect()
     if not rows:
-        return LineQualityModel(np.zeros(8), np.ones(8), np.zeros(25), np.zeros((2, 2)), np.array([0.0, 1.0]))
+        width = line_features(pa.array([""]))[0].shape[1]
+        return LineQualityModel(np.zeros(width), np.ones(width), np.zeros(3 * width + 1), np.zeros((2, 2)), np.array([0.0, 1.0]))
     rows.sort(key=lambda r: (r["doc_id"], bytes(r["features"])))
     lengths = [np.frombuffer(r["lengths"], "<i8") for r in rows]
     features = np.concatenate([np.frombuffer(r["features"], "<f8").reshape(len(n), -1) for r, n in zip(rows, lengths)])
@@ -204,7 +205,8 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def add_quality(docs: DataFrame, model: LineQualityModel, name: str = "quality_score") -> DataFrame:
-    """Add each row's score from 0 to 1; a null or empty text is scored as one empty line."""
+    """Add each row's score from 0 to 1, in place of a column of that name; a null or empty text is scored as one empty line."""
+    docs = docs.drop(name)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

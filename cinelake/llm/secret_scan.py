@@ -1,7 +1,8 @@
 """Find credentials in text, with a random forest that sorts out look-alikes.
 
 Every long run of key characters that is no plain word or number is a candidate, and so is every
-value that a secret word names, as in ``password = "..."``, whatever its length and characters.  The
+value that a secret word names, as in ``password = "..."``, or that stands where passwords do in addresses,
+commands, tags and sentences, whatever its length and characters.  The
 forest judges its length, character transitions, how much of it dictionary words cover, whether
 it is part of a path, and the words beside it.  It learns from labelled findings: a
 user's own, or the starter set made here.
@@ -29,7 +30,7 @@ REACH = 32
 NAME_REACH = 96
 MASK = "[SECRET]"
 KEY_BYTES = np.isin(np.arange(256), np.frombuffer(f"{string.ascii_letters}{string.digits}+/_-".encode(), np.uint8))
-SECRET_WORDS = re.compile(r"(?i)secret|token|passw|pass.?phrase|pwd|api.?key|access.?key|private|credential|auth|bearer|client.?key")
+SECRET_WORDS = re.compile(r"(?i)secret|token|passw|pass.?phrase|pwd|api.?key|access.?key|private|credential|auth(?!or)|bearer|client.?key")
 HARMLESS_WORDS = re.compile(r"(?i)sha\d*|md5|commit|hash|checksum|digest|integrity|uuid|guid|revision|order|invoice|example|placeholder|isbn|image|\bid\b")
 #: A secret word, the rest of the name it stands in, and the sign that gives the name a value.
 NAME = rf"""(?i:{SECRET_WORDS.pattern.removeprefix("(?i)")})[^\n=:,;(){{}}"'`]*[\\"'`\])]*\s*[=:]"""
@@ -39,6 +40,16 @@ NAMED = re.compile(rf"""({NAME})[=:]*>?\s*(?:(?i:bearer|basic)\s+)?[\\"'`]*\Z"""
 VALUE = re.compile(rb"""[=:]+>?\s*(?:(?i:bearer|basic)\s+)?(?:(\\?["'`])(?!\1)(.+?)(?<!\\)\1|[\\"'`]*(\S+))""")
 #: Where a value without quotes ends before white space: at the next named value or a closing tag.
 VALUE_END = re.compile(rb"""[&;,]["']?[\w.-]+["']?[=:]|</""")
+#: The password in an address, before ``@host``.
+IN_ADDRESS = r"""://[^\s/:@"'<>]{0,64}:"""
+ADDRESS_VALUE = re.compile(rb"""%b([^\s/@"'<>]+)@""" % IN_ADDRESS.encode())
+#: What announces a password in commands, tags and sentences.
+ANNOUNCED = (
+    r"""\s(?:-u|--user)[ =]?[^\s:@/"']{1,64}:|\b(?:mysql\w{0,8}|sshpass)\b[^\n]{0,60}?\s-p ?"""
+    r"""|<[\w:.-]{0,32}(?i:passw|pwd|secret|token|api.?key)[\w:.-]{0,16}>|(?i:passw(?:or)?d|passphrase|passcode|pwd)\s+(?i:is|was)\s+["'`]?"""
+)
+ANNOUNCED_VALUE = re.compile(rb"""(?:%b)([^\s"'`<>]+)""" % ANNOUNCED.encode())
+PLACED = re.compile(rf"(?:{ANNOUNCED})\Z"), re.compile(rf"{IN_ADDRESS}\Z")
 #: Names whose values people choose, so that these may be words or numbers.
 CHOSEN = re.compile(r"(?i)pass|pwd|secret")
 #: Values that stand for none, for a type or for another value.
@@ -65,8 +76,17 @@ def named_values(text: bytes) -> Iterator[tuple[int, int]]:
             yield start, start + len(value)
 
 
+def placed_values(text: bytes) -> Iterator[tuple[int, int]]:
+    """Spans of all values that stand where addresses, commands, tags and sentences have a password."""
+    for found in ADDRESS_VALUE.finditer(text):
+        yield found.span(1)
+    for found in ANNOUNCED_VALUE.finditer(text):
+        if value := found[1].rstrip(b".,;:)"):
+            yield found.start(1), found.start(1) + len(value)
+
+
 def candidates(text: bytes) -> list[tuple[int, int]]:
-    """Spans of named values, and of long runs of key characters with letters and digits, mixed case or 16 capitals.
+    """Spans of named and placed values, and of long runs of key characters with letters and digits, mixed case or 16 capitals.
 
     They are sorted by start, and a span comes before those inside it.
     """
@@ -74,7 +94,7 @@ def candidates(text: bytes) -> list[tuple[int, int]]:
     edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
     spans = edges[edges[:, 1] - edges[:, 0] >= SHORTEST].tolist()
     runs = {(a, b) for a, b in spans if re.search(rb"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z][A-Z]|[A-Z]{16}", text[a:b])}
-    return sorted(runs.union(named_values(text)), key=lambda span: (span[0], -span[1]))
+    return sorted(runs.union(named_values(text), placed_values(text)), key=lambda span: (span[0], -span[1]))
 
 
 def features(before: str, found: str, after: str, dictionary: frozenset[str]) -> list[float]:
@@ -83,6 +103,7 @@ def features(before: str, found: str, after: str, dictionary: frozenset[str]) ->
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
     counts = np.unique(list(found), return_counts=True)[1] / len(found)
     covered = sum(len(w) for w in re.findall(r"[a-z]{4,}", re.sub(r"([A-Z])", r" \1", found).lower()) if w in dictionary or w.rstrip("s") in dictionary)
+    announced, in_address = (place.search(before) is not None for place in PLACED)
     named, before = NAMED.search(before), before[-REACH:]
     assigned = re.search(r"""[=:]\s*["']?$""", before) is not None
     return [
@@ -103,6 +124,8 @@ def features(before: str, found: str, after: str, dictionary: frozenset[str]) ->
         float(re.search(r"""["'`]$""", before) is not None),
         float(len(found.split())),
         float(STAND_IN.fullmatch(found) is not None),
+        float(announced or (in_address and after.startswith("@"))),
+        float("base64," in before),
     ]
 
 
@@ -190,6 +213,25 @@ def starter_findings(dictionary: frozenset[str], each: int = 150, seed: int = 0)
             (f"{prose()} {rng.choice([chosen, other])}{quote}", " ".join([word().title(), some(string.ascii_lowercase, 2, 3), *(word() for _ in range(rng.integers(1, 6)))]) + rng.choice(["", ".", "?"])),
             (f"{prose()} {other}{quote}", " ".join(word() for _ in range(rng.integers(2, 6)))),
         ]
+        site = f"@{word()}.{rng.choice(['local', 'org', 'com', 'net'])}"
+        plain = re.sub("[@/<> ]", "", password(False))
+        places = [  # what stands before and after a password
+            (f"{prose()} {rng.choice(['postgres', 'https', 'mysql', 'redis', 'ftp'])}://{word()}:", site),
+            (f"{prose()} {rng.choice(['curl -u', 'curl --user', 'wget --user'])} {word()}:", " "),
+            (f"{prose()} {rng.choice(['mysql', 'mysqldump', 'mysql -u root', 'mysql -h db'])} -p", f" {word()}"),
+            (f"{prose()} <{chosen.replace(' ', '')}>", "</"),
+            (f"{prose()} the {rng.choice(['password', 'passphrase', 'Password'])} is ", rng.choice([" ", ". ", ", "])),
+        ]
+        found += [(before, plain if rng.random() < 0.5 else word() + some(string.digits, 1, 4) + some("abcxyz!?", 0, 2), after, 1) for before, after in places]
+        idle = ["wrong", "required", "not", "too", "stored", "a", "the", "hashed", "sent", "reset", "case-sensitive", "valid", "correct", word(), word()]
+        found += [(places[-1][0], str(rng.choice(idle)), " " + prose(), 0) for _ in range(3)]
+        found += [(before, remark(), after, 0) for before, after in places[:4]]
+        found += [(places[0][0], str(rng.choice(["password", "pass", "PASSWORD", "xxxx", "****", "secret"])), site, 0)]
+        titled = "-".join([*rng.choice(["secret", "token", "private", "auth", word()], 1), *(word() for _ in range(3))])
+        harmless += [
+            (f"{prose()} data:{rng.choice(['image/png', 'image/gif', 'font/woff', 'image/jpeg'])};base64,", some(mixed + "+/", 40, 400)),
+            (f"{prose()} {rng.choice(['Author', 'By', 'Title', 'Tag', 'Page', 'from'])}: ", f"{titled}-{some(string.digits, 1, 4)}"),
+        ]
         close = rng.choice(["", '"', " "])
         found += [(before, value, f"{close} {prose()}", 1) for before, value in secrets]
         found += [(before, value, f"{close} {prose()}", 0) for before, value in harmless]

@@ -85,22 +85,23 @@ def share_out(classes: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: list[float] = (3, 1, 2), share: float = 1.5, most_repeats: float = 2
+    docs: DataFrame, weights: list[float] = (3, 1, 2), share: float = 1.5, most_repeats: float = 2, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """How often a mix takes each document, and the words that makes.
 
     Sizes count the words between ASCII white space.  Sources in code point order, null
     last, have the ``weights`` in turn; :func:`capped_targets` says what they are to supply.
     Returns ``doc_id, source, size, source_size, target, copies, taken``, a row per input row.
-    Rows without text have size 0.  The choice rests on hashes of ``doc_id``, so reruns agree.
+    Rows without text have size 0.  The choice rests on hashes of ``doc_id`` and text, so reruns agree, and
+    rows without an id or with the same one are chosen each by itself.  ``keep`` names further columns to return.
     """
     sizes = docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+        "doc_id", *keep, "source", F.xxhash64("doc_id", "text").alias("order"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     )
-    hashed = F.xxhash64("doc_id")
     size_class = F.when(F.col("size") > 0, F.floor(F.log("size") * CLASSES)).otherwise(-1)
     held = stored(
-        sizes.withColumns({"size_class": size_class, "order": hashed, "slot": F.pmod(hashed, F.lit(SLOTS))}), "sizes"
+        sizes.withColumns({"size_class": size_class, "slot": F.pmod("order", F.lit(SLOTS))}), "sizes"
     )
     slots = stored(
         held.groupBy("source", "size_class", "slot").agg(F.count("*").alias("documents"), F.sum("size").alias("words")),
@@ -135,17 +136,16 @@ def mix_sources(
         .drop("of_source")
         .join(rates, same_source)
         .withColumn("copies", (F.floor("rate") + (F.col("rank") <= F.col("left")).cast("int")).cast("int"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", *keep, "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
 def mixed(docs: DataFrame, weights: list[float] = (3, 1, 2), share: float = 1.5, most_repeats: float = 2) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`mix_sources` takes it, maybe never.
 
-    Rows that share a ``doc_id`` are taken equally often.
+    Rows are told apart by a key made here, so ids may repeat or be null.
     """
-    copies = mix_sources(docs, weights, share, most_repeats).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = copies.select(F.struct("doc_id", "copies").alias("mix"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("mix.doc_id")))
-    rows = joined.select(F.struct(*[docs[name] for name in docs.columns]).alias("row"), "mix.copies").where("copies > 0")
+    keyed = stored(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
+    copies = mix_sources(keyed.select("row.doc_id", "row.source", "row.text", "key"), weights, share, most_repeats, keep=("key",))
+    rows = keyed.join(copies.where("copies > 0").select("key", "copies"), "key")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id, vector`` of the rows whose ``embedding`` has only finite components.
 
-    Of rows that share a ``vec_id``, the one with the smallest vector stays.
+    Results name rows by ``vec_id``.  So a row without one is left out, and of rows that share one, that
+    with the smallest vector stays.
     """
     value = F.col("embedding").cast("array<double>")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(finite).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(value).alias("vector"))
+    return vectors.where(F.col("vec_id").isNotNull() & finite).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(value).alias("vector"))
 
 
 def matrix(column: pa.ListArray) -> np.ndarray:

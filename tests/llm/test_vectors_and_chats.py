@@ -11,17 +11,17 @@ from cinelake.llm.vectors import usable
 
 @pytest.fixture(scope="module")
 def embeddings(spark):
-    """Clustered vectors with copies, a short one, a zero one, nulls and non-finite values."""
+    """Clustered vectors with copies, a short one, a zero one, one without id, nulls and non-finite values."""
     random = np.random.default_rng(1)
     table = random.standard_normal((12, 16))[random.integers(0, 12, 700)] + 0.3 * random.standard_normal((700, 16))
     table[100:130] = table[100]
     rows = [(k, row.tolist()) for k, row in enumerate(table)]
-    rows += [(700, None), (800, [1.0, None]), (900, [float("nan")] * 16), (1000, [float("inf")] * 16), (1100, [0.0] * 16), (1200, [1.0, 2.0]), rows[5]]
+    rows += [(None, [1.0] * 16), (700, None), (800, [1.0, None]), (900, [float("nan")] * 16), (1000, [float("inf")] * 16), (1100, [0.0] * 16), (1200, [1.0, 2.0]), rows[5]]
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>")
 
 
 def usable_matrix(embeddings):
-    rows = {r.vec_id: r.embedding for r in embeddings.collect() if r.embedding and None not in r.embedding and np.isfinite(r.embedding).all()}
+    rows = {r.vec_id: r.embedding for r in embeddings.collect() if r.vec_id is not None and r.embedding and None not in r.embedding and np.isfinite(r.embedding).all()}
     ids = np.array(sorted(rows))
     return ids, np.stack([np.pad(rows[k], (0, 16 - len(rows[k]))) for k in ids])
 
