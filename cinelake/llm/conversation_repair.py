@@ -77,6 +77,8 @@ def cheapest_edits(codes: bytes, entry: int, leave: int) -> tuple[int, str] | No
 
         def search(row: int, state: int, left: int) -> bool:
             nonlocal beyond
+            if leave < min(state, USER):  # no turn leads back to START or SYSTEM
+                return False
             if least[row] > left:
                 beyond = min(beyond, bound - left + least[row])
                 return False
