@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions import split_fields
-from cinelake.operators import merge, quality, star
+from cinelake.operators import adjusted, merge, quality, star
 from cinelake.plans.inputs import STAR_MANIFEST, Inputs
 from cinelake.sources.ingest import MOVIE_COLUMNS, USER_COLUMNS, TAG_COLUMNS, bronze_lines, decode_lines, parse_member_lines
 from cinelake.sources.lake import Lake, row_digests
@@ -295,3 +295,8 @@ def publish_ratings_to_topic(spark: SparkSession, folder: str, sink: dict | None
         messages.write.format("kafka").options(**sink.get("options", {})).save()
         return messages
     return i.lake.overwrite(messages, "bronze", "ratings_topic")
+
+
+def adjusted_movie_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie's rating corrected for generous and harsh users, from the stored latest ratings."""
+    return adjusted.adjusted_movie_ratings(latest_rating_per_pair(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import als, analytics, features, merge, model, past_lists, recommend, sentiment, star, tags
+from cinelake.operators import als, analytics, diverse, features, history_features, merge, model, past_lists, recommend, sentiment, star, tags
 from cinelake.plans.inputs import Inputs
 from cinelake.session import code_digest
 from cinelake.sources import ingest
@@ -47,6 +47,13 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     return features.holdout_split(training_rows(spark, folder))
 
 
+def rating_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For every rating, what was known about its user and movie just before it; written to ``gold``."""
+    i = Inputs(spark, folder)
+    rows = history_features.rating_history_features(i.liked(), i.movie_genres())
+    return i.lake.overwrite(rows, "gold", "rating_history_features")
+
+
 def genre_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Multi-hot genre indicators per catalog row over the vocabulary."""
     i = Inputs(spark, folder)
@@ -200,6 +207,13 @@ def recommend_all_users(spark: SparkSession, folder: str, n: int = recommend.DEF
     return written
 
 
+def diverse_recommendations(spark: SparkSession, folder: str, n: int = recommend.DEFAULT_TOP_N) -> DataFrame:
+    """Top ``n`` unrated movies per known user that don't repeat one mix of genres."""
+    i = Inputs(spark, folder)
+    first = recommend.first_catalog_lines(i.movies(keep_source=True))
+    return diverse.diverse_recommendations(like_model(i), i.profiles(), first, i.fact().select("user_id", "movie_id"), n)
+
+
 def current_lists(spark: SparkSession, folder: str, n: int) -> DataFrame:
     """The written top-``n`` lists, built first if their inputs or code have changed."""
     i = Inputs(spark, folder)

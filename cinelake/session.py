@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+import tempfile
 from types import ModuleType
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,15 @@ def use_session_checkpoint_dir(spark: SparkSession) -> str | None:
     return configured
 
 
+def require_checkpoint_dir(spark: SparkSession) -> None:
+    """Like :func:`use_session_checkpoint_dir`, for jobs that can't do without: a local session gets a temporary folder."""
+    if use_session_checkpoint_dir(spark):
+        return
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all machines share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinelake-"))
+
+
 def code_digest(*modules: ModuleType) -> str:
     """Short digest of the source of the modules that decide a table's content.
 
