@@ -47,25 +47,21 @@ def genre_set(genres_list: Column) -> Column:
     return F.array_sort(F.array_distinct(genres_list))
 
 
-def genre_indicators(movie_genres: DataFrame, vocabulary: list[str]) -> DataFrame:
+def genre_indicators(movie_genres: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One 0/1 indicator per (movie row, vocabulary genre).
 
-    The vocabulary is a short list of distinct genre names, so it is inlined
-    as a literal array and each movie row expands to one row per entry with
-    a narrow ``inline``, without joining or pairing tables.
+    The vocabulary (``genre``, ``position``) is joined as a single row, which each movie row then expands.
     """
-    entries = F.array(
-        *[F.struct(F.lit(g).alias("genre"), F.lit(i).alias("position")) for i, g in enumerate(vocabulary)]
-    )
+    entries = vocabulary.agg(F.collect_list(F.struct("genre", "position")).alias("entries"))
     flagged = F.transform(
-        entries,
+        "entries",
         lambda e: F.struct(
             e["genre"].alias("genre"),
             e["position"].alias("position"),
             F.array_contains(F.col("genres_list"), e["genre"]).cast("int").alias("indicator"),
         ),
     )
-    return movie_genres.select("movie_id", F.inline(flagged))
+    return movie_genres.crossJoin(entries).select("movie_id", F.inline(flagged))
 
 
 def holdout_split(

@@ -14,6 +14,8 @@ combinations instead of the number of ratings.
 
 from __future__ import annotations
 
+import math
+import re
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -22,6 +24,7 @@ from pyspark.ml.feature import (
     OneHotEncoder,
     SQLTransformer,
     StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -107,6 +110,14 @@ def fit_like_model(train: DataFrame, vocabulary: list[str], trees: int = TREES,
         weighted.unpersist()
 
 
+def age_splits(model: PipelineModel) -> list[int]:
+    """Whole ages at which the trees split: one branch takes this age and all below, the other those above."""
+    genders, occupations = next(s for s in model.stages if isinstance(s, StringIndexerModel)).labelsArray
+    place = len(genders) + len(occupations)
+    splits = re.findall(rf"If \(feature {place} <= ([^)]+)\)", model.stages[-1].toDebugString)
+    return sorted({math.floor(float(s)) for s in splits})
+
+
 def like_probability(model: PipelineModel, rows: DataFrame, name: str = "probability") -> DataFrame:
     """Add the model's probability of class 1 as a double column.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.features import genre_set
-from cinelake.operators.model import like_probability
+from cinelake.operators.model import age_splits, like_probability
 from cinelake.functions import genre_list
 
 PROFILE = ["gender", "age", "occupation"]
@@ -78,17 +78,25 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
+def _age_class(age: Column, splits: list[int]) -> Column:
+    """The greatest age that the trees treat like ``age``; one above all split points stands for the oldest."""
+    above = F.filter(F.array(*[F.lit(s) for s in splits]).cast("array<int>"), lambda s: s >= age)
+    return F.coalesce(F.array_min(above), F.lit(max(splits, default=0) + 1))
+
+
 def encodable(model: PipelineModel, profiles: DataFrame, first_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Profiles and movies with only the values that the model tells apart.
 
-    Unknown genders and occupations become NULL and unknown genres go, which changes no score.  However
-    dirty the input is, the distinct combinations to score stay as few as the model's categories.
+    Unknown genders and occupations become NULL, unknown genres go, and ages between the same two split points of the
+    trees become one, which changes no score.  However dirty the input is, the distinct combinations to score
+    stay as few as the model's categories.
     """
     genders, occupations = next(s for s in model.stages if isinstance(s, StringIndexerModel)).labelsArray
     genres = next(s for s in model.stages if isinstance(s, CountVectorizerModel)).vocabulary
     profiles = profiles.withColumns({
         "gender": F.when(F.col("gender").isin(list(genders)), F.col("gender")),
         "occupation": F.when(F.col("occupation").cast("string").isin(list(occupations)), F.col("occupation")),
+        "age": F.when(F.col("age").isNotNull(), _age_class(F.col("age"), age_splits(model))),
     })
     known = F.array(*[F.lit(g) for g in genres]).cast("array<string>")
     return profiles, first_lines.withColumn("genres_list", F.array_intersect("genres_list", known))

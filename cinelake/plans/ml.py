@@ -57,7 +57,7 @@ def rating_history_features(spark: SparkSession, folder: str) -> DataFrame:
 def genre_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Multi-hot genre indicators per catalog row over the vocabulary."""
     i = Inputs(spark, folder)
-    return features.genre_indicators(i.movie_genres(), vocabulary(i))
+    return features.genre_indicators(i.movie_genres(), analytics.genre_vocabulary(i.movies()))
 
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,6 +153,20 @@ def test_values_unknown_to_the_model_are_scored_once(small, spark):
     assert_same_rows(raw.collect(), known.collect())
 
 
+def test_ages_between_two_splits_become_one_and_keep_their_score(small, spark):
+    i, split, fitted = small
+    first = recommend.first_catalog_lines(i.movies(keep_source=True))
+    # made-up ages, most of them impossible
+    ages = spark.range(-60, 300).selectExpr("CAST(id AS INT) user_id", "'F' gender", "CAST(id AS INT) age", "4 occupation")
+    ages = ages.unionByName(spark.sql("SELECT 999 user_id, 'F' gender, CAST(NULL AS INT) age, 4 occupation"))
+    folded, _ = recommend.encodable(fitted, ages, first)
+    splits = model.age_splits(fitted)
+    assert splits and folded.select("age").distinct().count() == len(splits) + 2  # the class above all splits, and NULL
+    genres = first.select("genres_list").limit(20)
+    both = [model.like_probability(fitted, p.crossJoin(genres), "score").select("user_id", "genres_list", "score") for p in (ages, folded)]
+    assert_same_rows(both[0].collect(), both[1].collect())
+
+
 def test_score_report_counts_pairs(spark):
     scored = [(1, 1.0, 0.9, 2.0), (1, 0.0, 0.9, 1.0), (1, 1.0, 0.2, 1.0), (1, 0.0, 0.1, 3.0), (2, 1.0, 0.5, 1.0)]
     frame = spark.createDataFrame(scored, "month int, label double, probability double, weight double")
