@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import als, analytics, diverse, features, history_features, merge, model, past_lists, recommend, sentiment, star, tags
+from cinelake.plans import lakejobs
 from cinelake.plans.inputs import Inputs
 from cinelake.session import code_digest
 from cinelake.sources import ingest
@@ -48,7 +49,12 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_history_features(spark: SparkSession, folder: str) -> DataFrame:
-    """For every rating, what was known about its user and movie just before it; written to ``gold``."""
+    """For every rating, what was known about its user and movie just before it; written to ``gold``.
+
+    The running totals read the fact several times, so it is stored first if it isn't up to date.
+    """
+    if not Inputs(spark, folder).star_is_current():
+        lakejobs.build_gold_star(spark, folder)
     i = Inputs(spark, folder)
     rows = history_features.rating_history_features(i.liked(), i.movie_genres())
     return i.lake.overwrite(rows, "gold", "rating_history_features")
