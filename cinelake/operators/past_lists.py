@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OUTCOME_SECONDS = 30 * 86400
+#: Column for the part of the current lists that holds a user, and the lists in a part.
+PART = "user_part"
+LISTS_PER_PART = 250_000
 
 
 def recommendation_outcomes(stored_lists: DataFrame, liked: DataFrame, seconds: int = OUTCOME_SECONDS) -> DataFrame:
@@ -79,16 +82,23 @@ def starting_lists(stored_lists: DataFrame) -> DataFrame:
     )
 
 
+def in_parts(lists: DataFrame) -> DataFrame:
+    """The starting lists as a table to keep current: nothing ``removed`` yet, and the :data:`PART` of each user."""
+    parts = max(1, -(-lists.count() // LISTS_PER_PART))
+    part = F.pmod(F.xxhash64("user_id"), F.lit(parts)).cast("int")
+    return lists.select("user_id", "movie_ids", F.lit(0).alias("removed"), part.alias(PART))
+
+
 def without_rated(lists: DataFrame, rated: DataFrame) -> DataFrame:
-    """The lists without the movies that ``rated`` pairs their user with, and how many left.
+    """The lists of :func:`in_parts` without the movies that ``rated`` pairs their user with; ``removed`` counts them.
 
-    ``rated`` holds pairs that stand in the lists, so a user has no more of them than listed movies.
+    ``rated`` holds pairs that stand in the lists, so a user has no more of them than listed movies.  Pairs that
+    left before change nothing.
     """
     gone = rated.groupBy("user_id").agg(F.collect_set("movie_id").alias("gone"))
     kept = F.array_except("movie_ids", F.coalesce("gone", F.array().cast("array<int>")))
-    return lists.join(gone, "user_id", "left").select(
-        "user_id", kept.alias("movie_ids"), (F.size("movie_ids") - F.size(kept)).alias("removed")
-    )
+    removed = F.col("removed") + F.size("movie_ids") - F.size(kept)
+    return lists.join(gone, "user_id", "left").select("user_id", kept.alias("movie_ids"), removed.alias("removed"), PART)
 
 
 def rating_attribution(fact: DataFrame, stored_lists: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import activity, analytics, approx, messages, past_lists, similar, star, tags, users
+from cinelake.operators import activity, analytics, approx, messages, past_lists, similar, star, tags, taste, users
 from cinelake.plans.inputs import Inputs
 from cinelake.session import code_digest
 
@@ -240,6 +240,11 @@ def similar_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return similar.similar_movies(Inputs(spark, folder).liked(), n)
 
 
+def taste_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every liked movie ranked by how often shared tastes lead to it."""
+    return taste.taste_rank(Inputs(spark, folder).liked())
+
+
 def rating_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact rating with the recommendation list in force for its user, and the movie's rank in it."""
     i = Inputs(spark, folder)

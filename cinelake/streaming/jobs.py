@@ -15,7 +15,7 @@ from cinelake.functions import decode_utf8
 from cinelake.operators import conversions, past_lists, sessions, star
 from cinelake.plans.inputs import Inputs
 from cinelake.sources.ingest import TAG_COLUMNS, parse_tag_lines
-from cinelake.sources.lake import partition_name
+from cinelake.sources.lake import partition_name, row_digests
 from cinelake.sources.messages import RATING_COLUMNS, decode_messages, parse_rating_values, rating_fields
 from cinelake.functions import parsed_row
 from cinelake.streaming import aggregates
@@ -244,29 +244,32 @@ def backfill_then_stream_ratings(
 def live_recommendation_lists(spark: SparkSession, folder: str, source: StreamSource | None = None) -> DataFrame:
     """Take a movie off a user's newest stored list as soon as the user rates it.
 
-    Each micro-batch stores the listed pairs that it rates, and replaces the table of lists.  A
-    newer build has a stream of its own, which reads all ratings again.
+    The current lists are a table in parts by user, and a micro-batch writes only the parts with users who rated a
+    listed movie.  Another set of starting lists has a table and a stream of its own, which reads all ratings again.
     """
     i = Inputs(spark, folder)
     lake = i.lake
-    start = lake.overwrite(past_lists.starting_lists(i.raw.table("stored_lists")), "staging", "starting_lists")
-    build = start.agg(F.max(F.unix_micros("built_at"))).first()[0]
-    name = f"live_lists_{build}"
-    pairs = lake.path("staging", f"{name}_rated")
-
-    def publish() -> DataFrame:
-        rated = aggregates.read_partials(spark, pairs, PAIR_SCHEMA)
-        lists = past_lists.without_rated(start, rated)
-        return lake.overwrite(lists.repartitionByRange("user_id").sortWithinPartitions("user_id"), "serving", name)
+    start = lake.overwrite_changes(past_lists.starting_lists(i.raw.table("stored_lists")), "staging", "starting_lists")
+    digest = row_digests(start, [])[""].replace(":", "_")
+    name, part = f"live_lists_{digest}", past_lists.PART
+    found = lake.path("staging", f"{name}_rated")
+    if not lake.exists("serving", name):
+        lists = past_lists.in_parts(start).repartition(part).sortWithinPartitions(part, "user_id")
+        lake.overwrite(lists, "serving", name, [part])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        listed = start.select("user_id", F.explode("movie_ids").alias("movie_id"))
+        lists = lake.read("serving", name)
+        listed = lists.select(part, "user_id", F.explode("movie_ids").alias("movie_id"))
         rated = parse_rating_values(batch).select("user_id", "movie_id")
-        aggregates.write_partial(listed.join(rated, ["user_id", "movie_id"], "left_semi"), pairs, batch_id)
-        publish()
+        aggregates.write_partial(listed.join(rated, ["user_id", "movie_id"], "left_semi"), found, batch_id)
+        gone = spark.read.schema(f"{PAIR_SCHEMA}, {part} int").parquet(aggregates.batch_folder(found, batch_id))
+        parts = [row[0] for row in gone.select(part).distinct().collect()]
+        if parts:
+            changed = past_lists.without_rated(lists.where(F.col(part).isin(parts)), gone)
+            lake.replace_partitions(changed.repartition(part).sortWithinPartitions(part, "user_id"), "serving", name, [part])
 
     run_available(per_batch_folders(_topic(spark, folder, source), lake.path("checkpoints", name), handle))
-    return publish()
+    return lake.read("serving", name).drop(part)
 
 
 def rating_sessions(

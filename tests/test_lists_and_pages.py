@@ -121,6 +121,31 @@ def test_rated_movies_leave_live_lists(spark, tmp_path):
         assert_same_rows(jobs.live_recommendation_lists(spark, folder).collect(), [(1, [1], 2), (2, [], 0), (3, [], 1)])
 
 
+def test_live_lists_write_only_parts_with_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(past_lists, "LISTS_PER_PART", 5)
+    folder = str(tmp_path / "landing")
+    lists = [(k, NEW, k, [1, 2, 3]) for k in range(40)]
+    land(spark, folder, "stored_lists", lists, LISTS)
+    land(spark, folder, "rating_messages", [message(0, "99::1::5::1"), message(1, "7::99::5::1")], MESSAGES)
+    jobs.live_recommendation_lists(spark, folder)
+    lake = Inputs(spark, folder).lake
+    (name,) = lake.files.names(lake.path("serving", "").rstrip("/"))
+
+    def places():
+        return lake._manifest("serving", name, lake.versions("serving", name)[-1])["parts"]
+
+    before = places()
+    assert len(before) > 3 and len(lake.versions("serving", name)) == 1
+    land(spark, folder, "rating_messages", [message(2, "7::2::5::1"), message(3, "7::2::1::1")], MESSAGES)
+    found = {r.user_id: (r.movie_ids, r.removed) for r in jobs.live_recommendation_lists(spark, folder).collect()}
+    assert found == {k: ([1, 2, 3], 0) for k in range(40)} | {7: ([1, 3], 1)}
+    assert sum(places()[part] != before[part] for part in before) == 1
+    # Lists that land later count from the first rating on.
+    land(spark, folder, "stored_lists", [(99, NEW, 99, [1, 5])], LISTS)
+    late = {r.user_id: (r.movie_ids, r.removed) for r in jobs.live_recommendation_lists(spark, folder).collect()}
+    assert late == found | {99: ([5], 1)}
+
+
 def test_quantiles_and_distinct_counts_stay_within_their_bounds(spark):
     folder = scale_folder("sf0.01")
     i = Inputs(spark, folder)
