@@ -12,18 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cinelake.llm.storage import stored
-from cinelake.llm.vectors import Best, blocks_of, matrix, packed, ranked, unpacked, widened
+from cinelake.llm.hard_negatives import HIGHEST, LOWEST, inner_products
+from cinelake.llm.storage import new_folder, stored
+from cinelake.llm.vectors import blocks_of, matrix, packed, ranked, unpacked, widened
 
 BLOCK_ROWS = 4096
 LEAF_ROWS = 512
 REGIONS = 64
-#: Whole numbers up to this are exact in double precision.
-EXACT = 2.0**53
-BLOCK_COLUMNS = "ids binary, vectors binary, rows int, centre array<double>, radius double"
+#: Vector components of the queries that all tasks get at once (8 bytes each).
+WAVE_VALUES = 2**22
+BLOCK_COLUMNS = "ids binary, vectors binary, width int"
+FOUND_COLUMNS = "query_id long, vec_id long, score long"
 
 
 class CoverTree:
@@ -54,35 +56,43 @@ def most_between(a: CoverTree, b: CoverTree) -> float:
     return limit + 1e-9 * abs(limit) + 1e-6
 
 
-def products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Inner products of whole numbers, exact as long as a double can hold them."""
-    largest = np.linalg.norm(queries, axis=1).max(initial=0) * np.linalg.norm(points, axis=1).max(initial=0)
-    if largest < EXACT:
-        return queries @ points.T
-    return (queries.astype(np.longdouble) @ points.T.astype(np.longdouble)).astype(float)
-
-
-def dual_search(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int, floor: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, ids and scores of the best ``k`` per query, as far as they reach ``floor``."""
-    queries, points = widened([queries, points])
-    best = Best(len(queries), k)
-    waiting = [(CoverTree(queries, np.arange(len(queries))), CoverTree(points, np.arange(len(points))))]
-    while waiting:
-        a, b = waiting.pop()
-        if most_between(a, b) < max(floor, best.scores[a.rows, -1].min()):
-            continue
-        if b.children and (len(b.rows) >= len(a.rows) or not a.children):
-            waiting += sorted(((a, child) for child in b.children), key=lambda pair: most_between(*pair))
-        elif a.children:
-            waiting += [(child, b) for child in a.children]
-        else:
-            scores = products(queries[a.rows], points[b.rows])
-            scores[query_ids[a.rows, None] == ids[b.rows]] = -np.inf
-            best.offer(a.rows, scores, ids[b.rows])
-    rows, found, scores = best.found()
-    return query_ids[rows], found, scores
+class QueryGroup:
+    """A block of queries with its tree, and the best ``k`` rows found for each so far."""
+
+    def __init__(self, ids: np.ndarray, points: np.ndarray, k: int) -> None:
+        self.ids, self.points = ids, points
+        self.tree = CoverTree(points, np.arange(len(points)))
+        self.scores, self.found = np.full((len(ids), k), LOWEST), np.full((len(ids), k), HIGHEST)
+
+    def offer(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Consider scores of the given query rows with the rows ``ids``; ties go to smaller ids."""
+        hit = scores.max(axis=1) >= self.scores[rows, -1]
+        rows, scores = rows[hit], np.concatenate([self.scores[rows[hit]], scores[hit]], axis=1)
+        ids = np.concatenate([self.found[rows], np.broadcast_to(ids, (len(rows), len(ids)))], axis=1)
+        order = np.lexsort((~ids, scores), axis=1)[:, ::-1][:, : self.scores.shape[1]]
+        self.scores[rows], self.found[rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
+
+    def search(self, tree: CoverTree, ids: np.ndarray, points: np.ndarray) -> None:
+        """Search a block of data, the most promising pairs of nodes first."""
+        waiting = [(self.tree, tree)]
+        while waiting:
+            a, b = waiting.pop()
+            if most_between(a, b) < self.scores[a.rows, -1].min():
+                continue
+            if b.children and (len(b.rows) >= len(a.rows) or not a.children):
+                waiting += sorted(((a, child) for child in b.children), key=lambda pair: most_between(*pair))
+            elif a.children:
+                waiting += [(child, b) for child in a.children]
+            else:
+                scores = np.maximum(inner_products(self.points[a.rows], points[b.rows]), LOWEST + 1)
+                scores[self.ids[a.rows, None] == ids[b.rows]] = LOWEST
+                self.offer(a.rows, scores, ids[b.rows])
+
+    def result(self) -> pa.RecordBatch:
+        rows, places = np.nonzero(self.scores > LOWEST)
+        return pa.RecordBatch.from_pydict(
+            {"query_id": self.ids[rows], "vec_id": self.found[rows, places], "score": self.scores[rows, places]}
+        )
 
 
 def by_region(vectors: DataFrame) -> DataFrame:
@@ -90,7 +100,9 @@ def by_region(vectors: DataFrame) -> DataFrame:
 
     The range partitions also cut regions that hold many rows.
     """
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(REGIONS).select("vector").toArrow()
+    # Tasks send ids only, not vectors, to the one that chooses among all.
+    chosen_ids = [row[0] for row in vectors.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(REGIONS).collect()]
+    chosen = vectors.where(F.col("vec_id").isin(chosen_ids)).select("vector").toArrow()
     pivots = matrix(chosen["vector"].combine_chunks()) if len(chosen) else np.zeros((1, 1))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,24 +115,29 @@ def by_region(vectors: DataFrame) -> DataFrame:
     return placed.repartitionByRange("region", "vec_id").sortWithinPartitions("region", "vec_id").drop("region")
 
 
-def tree_blocks(vectors: DataFrame) -> DataFrame:
-    """Blocks of up to ``BLOCK_ROWS`` rows with a centre and the radius around it."""
+def packed_blocks(vectors: DataFrame) -> DataFrame:
+    """Blocks of up to ``BLOCK_ROWS`` rows that lie close together."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, rows in blocks_of(batches, BLOCK_ROWS):
-            centre = rows.mean(axis=0)
-            radius = np.linalg.norm(rows - centre, axis=1).max()
-            values = [*packed(ids, rows), len(ids), centre.tolist(), float(radius)]
-            kinds = [pa.binary(), pa.binary(), pa.int32(), pa.list_(pa.float64()), pa.float64()]
-            yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, kinds)], names=["ids", "vectors", "rows", "centre", "radius"])
+            columns = [pa.array([value], pa.binary()) for value in packed(ids, rows)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([rows.shape[1]], pa.int32())], names=["ids", "vectors", "width"])
 
-    return by_region(vectors).mapInArrow(pack, BLOCK_COLUMNS).withColumn("block", F.monotonically_increasing_id())
+    return by_region(vectors).mapInArrow(pack, BLOCK_COLUMNS)
 
 
-def inner(a: Column, b: Column) -> Column:
-    """The inner product of two arrays, the shorter filled up with zeros."""
-    terms = F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0)))
-    return F.aggregate(terms, F.lit(0.0), lambda total, x: total + x)
+def waves(blocks: Iterator[Row], most_values: int) -> Iterator[list[tuple[bytes, bytes]]]:
+    """Blocks of queries in lists of up to ``most_values`` components, or of one block."""
+    held, values = [], 0
+    for row in blocks:
+        size = len(row["vectors"]) // 8
+        if held and values + size > most_values:
+            yield held
+            held, values = [], 0
+        held.append((bytes(row["ids"]), bytes(row["vectors"])))
+        values += size
+    if held:
+        yield held
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -128,47 +145,35 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     Both have ``vec_id`` and ``vector`` (whole numbers, as doubles); a shorter vector counts as
     filled up with zeros.  A query does not find rows with its own id, and ties go to the smaller
-    id.  Returns ``query_id, rank, vec_id, score``; a table without other rows gives none.
+    id.  Returns ``query_id, rank, vec_id, score``; a table without other rows gives none.  Scores are
+    exact; those beyond 64 bits become the nearest 64-bit number.
 
-    Every block of queries first searches the block of data with the highest limit.  The lowest
-    k-th score found there is the floor that the limit of any further block must reach.
+    The queries go to all tasks in waves of bounded size, so blocks of data are never shuffled.  A task keeps the
+    best rows of each query over all its blocks, and sends on only these.
     """
-    data = stored(tree_blocks(vectors), "vector-blocks")
-    asked = stored(tree_blocks(queries), "query-blocks")
-    asked = asked.select(*(F.col(name).alias(f"query_{name}") for name in asked.columns))
-    query_blocks = [row[0] for row in asked.select("query_block").collect()]
-    limit = (
-        inner(F.col("centre"), F.col("query_centre"))
-        + F.sqrt(inner(F.col("centre"), F.col("centre"))) * F.col("query_radius")
-        + F.sqrt(inner(F.col("query_centre"), F.col("query_centre"))) * F.col("radius")
-        + F.col("radius") * F.col("query_radius")
-    )
-    met = data.select("block", "centre", "radius").withColumn("query_block", F.explode(F.lit(query_blocks).cast("array<long>")))
-    limits = met.join(asked.select("query_block", "query_centre", "query_radius"), "query_block")
-    order = Window.partitionBy("query_block").orderBy(F.desc("limit"), "block")
-    pairs = stored(
-        limits.select("query_block", "block", (limit + F.abs(limit) * 1e-9 + 1e-6).alias("limit")).withColumn("place", F.row_number().over(order)),
-        "block-pairs",
-    )
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                sides = *unpacked(row["query_ids"], row["query_vectors"]), *unpacked(row["ids"], row["vectors"])
-                query_ids, ids, scores = dual_search(*sides, k, row["floor"])
-                found = [np.full(len(ids), row["query_block"]), query_ids, ids, scores]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_block", "query_id", "vec_id", "score"])
-
-    def search(chosen: DataFrame) -> DataFrame:
-        rows = chosen.join(asked, "query_block").join(data, "block")
-        rows = rows.select("query_block", "query_ids", "query_vectors", "ids", "vectors", "floor").repartition("query_ids", "ids")
-        return rows.mapInArrow(task, "query_block long, query_id long, vec_id long, score double")
-
-    first = stored(search(pairs.where("place = 1").withColumn("floor", F.lit(float("-inf")))), "first-found")
-    worst = first.groupBy("query_block", "query_id").agg(F.count("*").alias("found"), F.min("score").alias("score"))
-    full = worst.where(F.col("found") >= k).groupBy("query_block").agg(F.count("*").alias("full"), F.min("score").alias("least"))
-    floors = asked.select("query_block", "query_rows").join(full, "query_block", "left").select(
-        "query_block", F.when(F.col("full") == F.col("query_rows"), F.col("least")).otherwise(float("-inf")).alias("floor")
-    )
-    rest = pairs.where("place > 1").join(floors, "query_block").where(F.col("limit") >= F.col("floor"))
-    return ranked(first.unionByName(search(rest)).drop("query_block"), k)
+    spark = vectors.sparkSession
+    data, asked = stored(packed_blocks(vectors), "vector-blocks"), stored(packed_blocks(queries), "query-blocks")
+    width = data.unionByName(asked).agg(F.max("width")).first()[0] or 0
+    folder = new_folder(spark, "highest-products")
+    spark.createDataFrame([], FOUND_COLUMNS).write.parquet(folder)  # there may be no query
+
+    def block(ids: bytes, values: bytes) -> tuple[np.ndarray, np.ndarray]:
+        found, points = unpacked(ids, values)
+        return found, np.pad(points, ((0, 0), (0, width - points.shape[1])))
+
+    for wave in waves(asked.toLocalIterator(), WAVE_VALUES):
+        shared = spark.sparkContext.broadcast(wave)
+
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            groups = [QueryGroup(*block(*sides), k) for sides in shared.value]
+            for batch in batches:
+                for sides in zip(batch["ids"], batch["vectors"]):
+                    ids, points = block(*(side.as_buffer() for side in sides))
+                    tree = CoverTree(points, np.arange(len(points)))
+                    for group in groups:
+                        group.search(tree, ids, points)
+            yield from (group.result() for group in groups)
+
+        data.select("ids", "vectors").mapInArrow(search, FOUND_COLUMNS).write.mode("append").parquet(folder)
+        shared.unpersist()
+    return ranked(spark.read.schema(FOUND_COLUMNS).parquet(folder), k)

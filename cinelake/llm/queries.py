@@ -94,8 +94,7 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     whole = usable(table(spark, folder, "embeddings")).select(
         "vec_id", F.transform("vector", lambda x: F.floor(x * 1024).cast("double")).alias("vector")
     )
-    found = cover_tree.exact_top_k(whole, whole.where("vec_id % 100 = 0"), k=10)
-    return found.withColumn("score", F.col("score").cast("long"))
+    return cover_tree.exact_top_k(whole, whole.where("vec_id % 100 = 0"), k=10)
 
 
 def nearest_by_cosine(spark: SparkSession, folder: str) -> DataFrame:

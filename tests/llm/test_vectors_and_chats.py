@@ -29,6 +29,7 @@ def usable_matrix(embeddings):
 def test_exact_top_k_equals_brute_force(embeddings, monkeypatch):
     monkeypatch.setattr(cover_tree, "BLOCK_ROWS", 100)
     monkeypatch.setattr(cover_tree, "LEAF_ROWS", 16)
+    monkeypatch.setattr(cover_tree, "WAVE_VALUES", 100)
     whole = usable(embeddings).selectExpr("vec_id", "transform(vector, x -> cast(floor(1024 * x) as double)) AS vector")
     found = cover_tree.exact_top_k(whole, whole.where("vec_id % 50 = 0"), 10).collect()
     ids, table = usable_matrix(embeddings)
@@ -41,6 +42,18 @@ def test_exact_top_k_equals_brute_force(embeddings, monkeypatch):
     assert {tuple(r) for r in found} == wanted
 
 
+def test_top_k_scores_are_exact_beyond_double_precision(spark):
+    rows = [(k, [float(2**31 - k), float(2**30 + 3 * k), -1.0]) for k in range(60)]
+    whole = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = cover_tree.exact_top_k(whole, whole.where("vec_id % 20 = 0"), 5).collect()
+    wanted = set()
+    for query in (0, 20, 40):
+        scores = {n: sum(int(a) * int(b) for a, b in zip(rows[query][1], row)) for n, row in rows if n != query}
+        best = sorted(scores, key=lambda n: (-scores[n], n))[:5]
+        wanted |= {(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)}
+    assert {tuple(r) for r in found} == wanted
+
+
 def test_hilbert_windows_find_the_neighbours(embeddings, monkeypatch):
     monkeypatch.setattr(hilbert_search, "BLOCK_ROWS", 50)
     found = hilbert_search.nearest_neighbours(usable(embeddings), lambda ids: ids % 20 == 0, 5).collect()
