@@ -108,3 +108,12 @@ def test_history_features_ignore_later_ratings_and_the_size_of_blocks(spark):
     whole = history_features.rating_history_features(liked, genres).where(F.col("timestamp") <= cut).collect()
     past = liked.where(F.col("timestamp") <= cut)
     assert_same_rows(history_features.rating_history_features(past, genres, block_seconds=10**7).collect(), whole)
+
+
+def test_history_features_shuffle_a_rating_twice_and_split_large_keys(spark):
+    liked, genres = Inputs(spark, scale_folder("sf0.001")).liked(), Inputs(spark, scale_folder("sf0.001")).movie_genres()
+    whole = history_features.rating_history_features(liked, genres)
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2
+    split = history_features.rating_history_features(liked, genres, block_seconds=10**6, most_rows=20)
+    assert_same_rows(split.collect(), whole.collect())
