@@ -94,17 +94,22 @@ def weighted_training_rows(train: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def boosting_partitions(rows: int, parallelism: int) -> int:
+    return max(1, min(-(-rows // ROWS_PER_PARTITION), parallelism))
+
+
 def fit_like_model(train: DataFrame, vocabulary: list[str], trees: int = TREES, depth: int = DEPTH,
                    step_size: float = STEP_SIZE, seed: int = MODEL_SEED) -> PipelineModel:
     """Fit encoders and the boosted trees on labelled training rows.
 
-    Boosting runs a few distributed passes per tree over the weighted rows, which
-    are merged into partitions of about ROWS_PER_PARTITION rows at every size.
+    Boosting runs a few distributed passes per tree over the weighted rows.  These
+    are merged into partitions of about ROWS_PER_PARTITION rows, but no more than run at
+    once, as every task of every pass reports to Spark's driver.
     """
     use_session_checkpoint_dir(train.sparkSession)
     weighted = weighted_training_rows(train).persist()
     try:
-        partitions = -(-weighted.count() // ROWS_PER_PARTITION) or 1
+        partitions = boosting_partitions(weighted.count(), train.sparkSession.sparkContext.defaultParallelism)
         return like_model_pipeline(vocabulary, trees, depth, step_size, seed).fit(weighted.coalesce(partitions))
     finally:
         weighted.unpersist()

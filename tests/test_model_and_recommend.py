@@ -175,3 +175,7 @@ def test_score_report_counts_pairs(spark):
     assert (first.rows, first.liked_share, first.accuracy) == (7, 3 / 7, 5 / 7)
     assert first.auc == pytest.approx(10 / 12)
     assert (second.rows, second.accuracy, second.auc) == (1, 0.0, None)
+
+
+def test_boosting_tasks_follow_the_cores_once_all_are_busy():
+    assert [model.boosting_partitions(rows, 12) for rows in (0, 50_001, 10**6, 10**8)] == [1, 2, 12, 12]
