@@ -3,8 +3,8 @@
 A like-model score depends only on a user's profile (gender, age,
 occupation) and a movie's genre set.  The all-users recommender therefore
 scores each distinct (profile, genre set) combination once and ranks genre
-sets, not movies, per profile.  A user who rated ``r`` movies finds their top
-``n`` within the first ``n + r`` positions of their profile's ranking, so
+sets, not movies, per profile.  A user who rated ``r`` of the first movies finds their
+top ``n`` within the first ``n + r`` positions of their profile's ranking, so
 each user opens only the genre sets ranked that high and takes from each
 only as many movies as could reach the list.  The work is the scoring grid
 plus about ``n`` rows per opened genre set per user plus the ratings, never
@@ -134,6 +134,20 @@ def _profile_key(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[df[c] for c in PROFILE]))
 
 
+def places_needed(users: DataFrame, rated: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """Per user with excluded movies, how many places of their profile's ranking hold their top ``n`` (``need``).
+
+    ``rated`` has the number ``r_k`` of a user's excluded movies per item key.  Only those in classes with fewer than ``n``
+    other movies above them push the list down, so the many that a user excluded further below don't count.
+    """
+    places = users.join(rated, "user_id").join(members.select("profile_key", "item_key", "class_start"), ["profile_key", "item_key"])
+    classes = places.groupBy("user_id", "class_start").agg(F.sum("r_k").alias("r_k"))
+    above = Window.partitionBy("user_id").orderBy("class_start").rowsBetween(Window.unboundedPreceding, -1)
+    left_above = F.col("class_start") - F.coalesce(F.sum("r_k").over(above), F.lit(0))
+    reached = classes.withColumn("left_above", left_above).where(F.col("left_above") < n)
+    return reached.groupBy("user_id").agg((F.sum("r_k") + n).alias("need"))
+
+
 def recommend_by_item_classes(
     item_scores: DataFrame,
     items: DataFrame,
@@ -147,7 +161,7 @@ def recommend_by_item_classes(
     ``items`` maps each movie to one ``item_key``.  Per profile, item keys
     with equal ``rank_score`` form a class whose movies take consecutive
     ranking positions (ordered by movie id inside the class).  A user who
-    excluded ``r`` movies finds their top ``n`` within the first ``n + r``
+    excluded ``r`` of the first movies finds their top ``n`` within the first ``n + r``
     positions, so only classes starting before that position are opened,
     and from each item key of such a class only its first ``n + r_k`` movies
     by id (``r_k`` = excluded movies of that key).  Nothing here grows with
@@ -175,13 +189,14 @@ def recommend_by_item_classes(
 
     per_user_key = excluded.join(items, "movie_id").groupBy("user_id", "item_key").agg(F.count(F.lit(1)).alias("r_k"))
 
-    # A user opens the classes starting before n + r.  To keep that an
+    # A user opens the classes starting before their need.  To keep that an
     # equi-join (no per-profile pairing of users with classes), the need is
     # rounded up to a power of two and every class is listed under each
     # power of two it starts below: at most twice the needed classes, and
     # the final ranking removes the extra candidates.
-    users = profiles.select("user_id", _profile_key(profiles).alias("profile_key")).join(per_user, "user_id", "left")
-    need = F.lit(n) + F.coalesce(F.col("r"), F.lit(0))
+    users = profiles.select("user_id", _profile_key(profiles).alias("profile_key"))
+    users = users.join(places_needed(users, per_user_key, members, n), "user_id", "left")
+    need = F.coalesce(F.col("need"), F.lit(n))
     users = users.withColumn("level", F.ceil(F.log2(need)).cast("int"))
     users = users.withColumn("level", F.when(F.pow(F.lit(2), F.col("level")) < need, F.col("level") + 1).otherwise(F.col("level")))
     levels = F.filter(F.sequence(F.lit(0), F.lit((deepest - 1).bit_length())), lambda j: F.pow(F.lit(2), j) > F.col("class_start"))
