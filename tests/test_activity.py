@@ -8,6 +8,7 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,15 @@ def test_sampled_similarities_are_close_and_split_users_change_nothing(spark):
     assert 0 < max(errors) < 5 / math.sqrt(400) and sum(errors) / len(errors) < 1 / math.sqrt(400)
 
 
+def test_pairs_of_movies_are_counted_within_tasks(spark):
+    table, _ = liked(spark, users=50, movies=20, degree=5)
+    found = similar.similar_movies(table, n=3)
+    assert "Aggregate [a#" not in found._jdf.queryExecution().optimizedPlan().toString()
+    lists, movies = (np.array([1, 2, 3, 1, 2, 1, 3]), np.array([3, 2, 2])), (np.array([1, 2, 3]), np.array([3, 2, 2]))
+    best = similar.most_similar(lists, lists, movies, movies, n=1, sample=100)
+    assert best.select(["movie_id", "similar_id"]).to_pylist() == [{"movie_id": a, "similar_id": b} for a, b in ((1, 2), (2, 1), (3, 1))]
+
+
 def test_active_users_of_any_span(spark):
     folder = scale_folder("sf0.01")
     counts = duck_for(folder).execute(
