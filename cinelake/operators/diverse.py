@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.features import genre_set
@@ -11,12 +16,11 @@ from cinelake.operators.recommend import DEFAULT_TOP_N, PROFILE, encodable, prof
 
 #: What a movie loses if its genres are those of a movie already listed.
 OVERLAP_WEIGHT = 0.3
-
-
-def overlap(a: Column, b: Column) -> Column:
-    """Shared genres over all genres of two genre sets; 1 if both are empty."""
-    shared = F.size(F.array_intersect(a, b))
-    return F.coalesce(F.try_divide(shared.cast("double"), (F.size(a) + F.size(b) - shared).cast("double")), F.lit(1.0))
+#: Users of one profile that one task takes at once, about.
+USERS_AT_ONCE = 5000
+#: Stands above all movie ids.
+NO_MOVIE = 2**31
+LISTS = pa.schema({"user_id": pa.int32(), "rank": pa.int32(), "movie_id": pa.int32(), "score": pa.float64(), "overlap": pa.float64()})
 
 
 def first_unrated(movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
@@ -35,44 +39,47 @@ def first_unrated(movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     return found.groupBy("user_id", "set_id").agg(F.array_sort(F.collect_list("movie_id")).alias("movie_ids"))
 
 
-def listed(sets: Column, n: int, weight: float) -> Column:
-    """Fill a list of ``n`` from genre sets with ``score``, ``genres`` and ``movie_ids``, best first.
+def _padded(lists: pa.ListArray, n: int) -> np.ndarray:
+    """One row of ``n`` movie ids per list, filled up with NO_MOVIE."""
+    lengths = lists.value_lengths().to_numpy()
+    rows = np.full((len(lists), n), NO_MOVIE)
+    rows[np.arange(n) < lengths[:, None]] = lists.flatten().to_numpy()
+    return rows
 
-    A genre set offers its lowest id left.  ``overlap`` is kept per set and only compared with the newest listed movie.
-    """
 
-    def offer(s: Column) -> Column:
-        value = s["score"] - F.lit(weight) * s["overlap"]
-        return F.struct(
-            value.alias("value"), (-s["movie_ids"][0].cast("long")).alias("minus_id"), s["score"].alias("score"),
-            s["overlap"].alias("overlap"), s["genres"].alias("genres"),
-        )
-
-    def without(s: Column, best: Column) -> Column:
-        taken = s["movie_ids"][0] == -best["minus_id"]
-        return F.struct(
-            s["score"].alias("score"), F.greatest(s["overlap"], overlap(s["genres"], best["genres"])).alias("overlap"),
-            s["genres"].alias("genres"), F.when(taken, F.slice(s["movie_ids"], 2, n)).otherwise(s["movie_ids"]).alias("movie_ids"),
-        )
-
-    def add(state: Column, _: Column) -> Column:
-        best = F.array_max(F.transform(state["sets"], offer))
-        # A list of one binds the best offer to a name, so that it is found once and not for every set.
-        steps = F.transform(
-            F.filter(F.array(best), lambda b: b.isNotNull()),
-            lambda b: F.struct(
-                F.filter(F.transform(state["sets"], lambda s: without(s, b)), lambda s: F.size(s["movie_ids"]) > 0).alias("sets"),
-                F.concat(
-                    state["picks"],
-                    F.array(F.struct((-b["minus_id"]).cast("int").alias("movie_id"), b["score"].alias("score"), b["overlap"].alias("overlap"))),
-                ).alias("picks"),
-            ),
-        )
-        return F.coalesce(F.get(steps, F.lit(0)), state)
-
-    none = F.array().cast("array<struct<movie_id:int,score:double,overlap:double>>")
-    start = F.struct(sets.alias("sets"), none.alias("picks"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(n)), start, add, lambda state: state["picks"])
+def overlaps(genres: pa.ListArray) -> Callable[[int], np.ndarray]:
+    """A function that gives the overlap of one genre set with each: shared genres over all genres, or 1 if both are empty."""
+    codes = genres.flatten().dictionary_encode()
+    sizes = genres.value_lengths().to_numpy()
+    has = np.zeros((len(codes.dictionary), len(genres)), np.int32)
+    has[codes.indices.to_numpy(), np.repeat(np.arange(len(genres)), sizes)] = 1
+    members = np.split(codes.indices.to_numpy(), np.cumsum(sizes)[:-1])
+
+    @cache
+    def with_all(one: int) -> np.ndarray:
+        shared = has[members[one]].sum(axis=0)
+        either = sizes + sizes[one] - shared
+        return np.where(either > 0, shared / np.maximum(either, 1), 1.0)
+
+    return with_all
+
+
+def listed(scores: np.ndarray, movies: np.ndarray, overlap_with: Callable[[int], np.ndarray], n: int, weight: float) -> list[tuple]:
+    """Greedy list of one user: up to ``n`` of (movie id, score, overlap).
+
+    ``movies`` has the lowest ids left of each genre set, and is used up.  A set offers its lowest id, and the
+    greatest overlap with a listed movie is kept per set and only compared with the newest one.
+    """
+    picks, greatest = [], np.zeros(len(scores))
+    values = np.where(movies[:, 0] < NO_MOVIE, scores, -np.inf)
+    while len(picks) < n and (top := values.max(initial=-np.inf)) > -np.inf:
+        tied = np.flatnonzero(values == top)
+        best = tied[movies[tied, 0].argmin()]
+        picks.append((movies[best, 0], scores[best], greatest[best]))
+        movies[best] = [*movies[best, 1:], NO_MOVIE]
+        greatest = np.maximum(greatest, overlap_with(int(best)))
+        values = np.where(movies[:, 0] < NO_MOVIE, scores - weight * greatest, -np.inf)
+    return picks
 
 
 def diverse_recommendations(
@@ -86,8 +93,9 @@ def diverse_recommendations(
     """Top ``n`` per user, each next movie having the greatest score less ``weight`` times its overlap with a listed one.
 
     Movies of one genre set differ in their id alone, so a user chooses among genre sets, each with its lowest unrated
-    ids.  These are the same for all users but for sets in which the user rated some of the lowest.  A row
-    holds the genre sets of the catalog, never its movies.
+    ids.  These are the same for all users but for sets in which the user rated some of the lowest.  Users of one
+    profile meet their scores in one task, or in several if they are many; a task holds the genre sets of the
+    catalog, never its movies.
     """
     profiles, known = encodable(model, profiles, first_lines)
     grid = profile_genre_scores(model, profiles, known)
@@ -103,21 +111,32 @@ def diverse_recommendations(
     )
     scored_as = known.select(F.col("movie_id").alias("set_id"), genre_set(F.col("genres_list")).alias("genre_key"))
     offers = lowest.join(scored_as, "set_id").join(grid.select(key.alias("profile"), "genre_key", "score"), "genre_key")
-    offers = offers.groupBy("profile").agg(F.collect_list(F.struct("set_id", "score", "genres", "movie_ids")).alias("sets"))
+    offers = offers.select("profile", "set_id", "score", "genres", "movie_ids")
 
     rated = exclude_pairs.select("user_id", "movie_id").distinct()
-    own = first_unrated(movies, rated, n).groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("set_id", "movie_ids"))).alias("own")
-    )
-    users = profiles.select("user_id", key.alias("profile")).join(own, "user_id", "left").join(offers, "profile")
-    sets = F.transform(
-        "sets",
-        lambda s: F.struct(
-            s["score"].alias("score"), F.lit(0.0).alias("overlap"), s["genres"].alias("genres"),
-            F.coalesce(F.try_element_at("own", s["set_id"]), s["movie_ids"]).alias("movie_ids"),
-        ),
-    )
-    picks = listed(F.filter(sets, lambda s: F.size(s["movie_ids"]) > 0), n, weight)
-    return users.select("user_id", F.posexplode(picks).alias("place", "pick")).select(
-        "user_id", (F.col("place") + 1).alias("rank"), "pick.movie_id", "pick.score", "pick.overlap"
-    )
+    own = first_unrated(movies, rated, n).groupBy("user_id").agg(F.collect_list(F.struct("set_id", "movie_ids")).alias("own"))
+    users = profiles.select("user_id", key.alias("profile"))
+    parts = users.groupBy("profile").agg(F.ceil(F.count("*") / USERS_AT_ONCE).alias("parts"))
+    users = users.join(parts, "profile").select("user_id", "profile", F.pmod(F.xxhash64("user_id"), "parts").alias("part"))
+    users = users.join(own, "user_id", "left")
+    offers = offers.join(parts, "profile").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+
+    def choose(users: pa.Table, offers: pa.Table) -> pa.Table:
+        if not len(users) or not len(offers):
+            return LISTS.empty_table()
+        offers = offers.sort_by("set_id").combine_chunks()
+        set_ids, scores = offers["set_id"].to_numpy(), offers["score"].to_numpy()
+        lowest, overlap_with = _padded(offers["movie_ids"].chunk(0), n), overlaps(offers["genres"].chunk(0))
+        lists = users["own"].combine_chunks()
+        changed = lists.flatten()
+        places, left = np.searchsorted(set_ids, changed.field("set_id").to_numpy()), _padded(changed.field("movie_ids"), n)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        rows = []
+        for user, first, end in zip(users["user_id"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
+            of_user = lowest.copy()
+            of_user[places[first:end]] = left[first:end]
+            rows += [(user, rank, *pick) for rank, pick in enumerate(listed(scores, of_user, overlap_with, n, weight), 1)]
+        return pa.table([list(column) for column in zip(*rows, strict=True)], LISTS) if rows else LISTS.empty_table()
+
+    columns = "user_id int, rank int, movie_id int, score double, overlap double"
+    return users.groupBy("profile", "part").cogroup(offers.groupBy("profile", "part")).applyInArrow(choose, columns)

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,17 @@ def test_diverse_lists_equal_a_greedy_choice_among_all_candidates(spark, folder_
     assert_same_rows(found.where("rank = 1").select("user_id", "movie_id").collect(), first.collect())
 
 
+def test_greedy_list_from_arrays_of_genre_sets():
+    draw = random.Random(5)
+    kinds = [frozenset(draw.sample("abcdef", draw.randint(0, 3))) for _ in range(30)]
+    kinds = sorted(set(kinds), key=sorted)
+    of_kind = [draw.choice([0.2, 0.5, 0.6, 0.8]) for _ in kinds]
+    movies = {m: draw.randrange(len(kinds)) for m in range(100)}
+    lowest = np.array([([m for m, k in movies.items() if k == kind] + [diverse.NO_MOVIE] * 12)[:12] for kind in range(len(kinds))])
+    found = diverse.listed(np.array(of_kind), lowest, diverse.overlaps(pa.array([sorted(k) for k in kinds])), 12, 0.3)
+    assert found == greedy_list({m: of_kind[k] for m, k in movies.items()}, {m: kinds[k] for m, k in movies.items()}, 12)
+
+
 def test_first_unrated_movies_of_a_genre_set(spark):
     draw = random.Random(4)
     movies = [(m, m % 3, m // 3 + 1) for m in range(60)]
