@@ -12,41 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.features import genre_set
-from cinelake.operators.recommend import DEFAULT_TOP_N, PROFILE, encodable, profile_genre_scores
+from cinelake.operators.recommend import (
+    DEFAULT_TOP_N, PROFILE, encodable, first_unrated, for_each_profile, padded, profile_genre_scores
+)
 
 #: What a movie loses if its genres are those of a movie already listed.
 OVERLAP_WEIGHT = 0.3
-#: Users of one profile that one task takes at once, about.
-USERS_AT_ONCE = 5000
 #: Stands above all movie ids.
 NO_MOVIE = 2**31
 LISTS = pa.schema({"user_id": pa.int32(), "rank": pa.int32(), "movie_id": pa.int32(), "score": pa.float64(), "overlap": pa.float64()})
 
 
-def first_unrated(movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
-    """Per user and genre set (``set_id``), the lowest ``n`` ids that the user hasn't rated, where these aren't the set's lowest.
-
-    ``movies`` has the place ``pos`` of each movie in its set.  The j-th unrated place is j plus the number of rated
-    places that have fewer than j unrated ones before them, so counting replaces a list of places.
-    """
-    places = rated.join(movies.select("movie_id", "set_id", "pos"), "movie_id")
-    rated_before = F.row_number().over(Window.partitionBy("user_id", "set_id").orderBy("pos"))
-    skipped = places.withColumn("unrated_before", F.col("pos") - rated_before).where(F.col("unrated_before") < n)
-    shifts = [F.count_if(F.col("unrated_before") < j) + j for j in range(1, n + 1)]
-    wanted = skipped.groupBy("user_id", "set_id").agg(F.array(*shifts).alias("places"))
-    wanted = wanted.select("user_id", "set_id", F.explode("places").alias("pos"))
-    found = wanted.join(movies.select("set_id", "pos", "movie_id"), ["set_id", "pos"], "left")
-    return found.groupBy("user_id", "set_id").agg(F.array_sort(F.collect_list("movie_id")).alias("movie_ids"))
-
-
-def _padded(lists: pa.ListArray, n: int) -> np.ndarray:
-    """One row of ``n`` movie ids per list, filled up with NO_MOVIE."""
-    lengths = lists.value_lengths().to_numpy()
-    rows = np.full((len(lists), n), NO_MOVIE)
-    rows[np.arange(n) < lengths[:, None]] = lists.flatten().to_numpy()
-    return rows
-
-
 def overlaps(genres: pa.ListArray) -> Callable[[int], np.ndarray]:
     """A function that gives the overlap of one genre set with each: shared genres over all genres, or 1 if both are empty."""
     codes = genres.flatten().dictionary_encode()
@@ -114,22 +90,20 @@ def diverse_recommendations(
     offers = offers.select("profile", "set_id", "score", "genres", "movie_ids")
 
     rated = exclude_pairs.select("user_id", "movie_id").distinct()
-    own = first_unrated(movies, rated, n).groupBy("user_id").agg(F.collect_list(F.struct("set_id", "movie_ids")).alias("own"))
-    users = profiles.select("user_id", key.alias("profile"))
-    parts = users.groupBy("profile").agg(F.ceil(F.count("*") / USERS_AT_ONCE).alias("parts"))
-    users = users.join(parts, "profile").select("user_id", "profile", F.pmod(F.xxhash64("user_id"), "parts").alias("part"))
-    users = users.join(own, "user_id", "left")
-    offers = offers.join(parts, "profile").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    own = first_unrated(movies, rated, n)
+
+    def ids(lists: pa.ListArray) -> np.ndarray:
+        return padded(lists, lists.flatten(), n, NO_MOVIE)
 
     def choose(users: pa.Table, offers: pa.Table) -> pa.Table:
         if not len(users) or not len(offers):
             return LISTS.empty_table()
         offers = offers.sort_by("set_id").combine_chunks()
         set_ids, scores = offers["set_id"].to_numpy(), offers["score"].to_numpy()
-        lowest, overlap_with = _padded(offers["movie_ids"].chunk(0), n), overlaps(offers["genres"].chunk(0))
+        lowest, overlap_with = ids(offers["movie_ids"].chunk(0)), overlaps(offers["genres"].chunk(0))
         lists = users["own"].combine_chunks()
         changed = lists.flatten()
-        places, left = np.searchsorted(set_ids, changed.field("set_id").to_numpy()), _padded(changed.field("movie_ids"), n)
+        places, left = np.searchsorted(set_ids, changed.field("set_id").to_numpy()), ids(changed.field("movie_ids"))
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
         rows = []
         for user, first, end in zip(users["user_id"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
@@ -139,4 +113,5 @@ def diverse_recommendations(
         return pa.table([list(column) for column in zip(*rows, strict=True)], LISTS) if rows else LISTS.empty_table()
 
     columns = "user_id int, rank int, movie_id int, score double, overlap double"
-    return users.groupBy("profile", "part").cogroup(offers.groupBy("profile", "part")).applyInArrow(choose, columns)
+    users = profiles.select("user_id", key.alias("profile"))
+    return for_each_profile(users, own, offers, choose, columns)

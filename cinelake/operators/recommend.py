@@ -2,20 +2,22 @@
 
 A like-model score depends only on a user's profile (gender, age,
 occupation) and a movie's genre set.  The all-users recommender therefore
-scores each distinct (profile, genre set) combination once and ranks genre
-sets, not movies, per profile.  A user who rated ``r`` movies finds their top
-``n`` within the first ``n + r`` positions of their profile's ranking, so
-each user opens only the genre sets ranked that high and takes from each
-only as many movies as could reach the list.  The work is the scoring grid
-plus about ``n`` rows per opened genre set per user plus the ratings, never
+scores each distinct (profile, genre set) combination once.  Of each genre
+set only the first ``n`` movies that a user hasn't rated can reach the list,
+so users choose among these, one profile at a time.  The work is the scoring
+grid plus ``n`` movies per genre set and user plus the ratings, never
 users x catalog or profiles x catalog.
 
-A per-movie bonus (sentiment boosting) keeps the same shape with movies
-keyed by (genre set, bonus).
+A per-movie bonus (sentiment boosting) only changes which movies of a genre
+set come first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +29,11 @@ from cinelake.functions import genre_list
 
 PROFILE = ["gender", "age", "occupation"]
 DEFAULT_TOP_N = 10
+#: Users of one profile that one task takes at once, about.
+USERS_AT_ONCE = 5000
+TOP_LISTS = pa.schema({
+    "user_id": pa.int32(), "rank": pa.int32(), "movie_id": pa.int32(), "score": pa.float64(), "rank_score": pa.float64()
+})
 
 
 def known_user_ids(users: DataFrame) -> DataFrame:
@@ -134,6 +141,45 @@ def _profile_key(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[df[c] for c in PROFILE]))
 
 
+def first_unrated(movies: DataFrame, rated: DataFrame, n: int, offer: str = "movie_id") -> DataFrame:
+    """Per user and set of movies (``set_id``), the first ``n`` that the user hasn't rated, where these aren't the set's first.
+
+    ``movies`` has the place ``pos`` of each movie in its set, and ``offer`` names the column to return.  The j-th
+    unrated place is j plus the number of rated places that have fewer than j unrated ones before them, so counting
+    replaces a list of places.
+    """
+    places = rated.join(movies.select("movie_id", "set_id", "pos"), "movie_id")
+    rated_before = F.row_number().over(Window.partitionBy("user_id", "set_id").orderBy("pos"))
+    skipped = places.withColumn("unrated_before", F.col("pos") - rated_before).where(F.col("unrated_before") < n)
+    shifts = [F.count_if(F.col("unrated_before") < j) + j for j in range(1, n + 1)]
+    wanted = skipped.groupBy("user_id", "set_id").agg(F.array(*shifts).alias("places"))
+    wanted = wanted.select("user_id", "set_id", F.explode("places").alias("pos"))
+    found = wanted.join(movies.select("set_id", "pos", F.col(offer).alias("offer")), ["set_id", "pos"], "left")
+    return found.groupBy("user_id", "set_id").agg(F.array_sort(F.collect_list("offer")).alias("movie_ids"))
+
+
+def padded(lists: pa.ListArray, values: pa.Array, n: int, fill: float) -> np.ndarray:
+    """One row of ``n`` values per list, filled up with ``fill``."""
+    rows = np.full((len(lists), n), fill)
+    rows[np.arange(n) < lists.value_lengths().to_numpy()[:, None]] = values.to_numpy()
+    return rows
+
+
+def for_each_profile(
+    users: DataFrame, own: DataFrame, offers: DataFrame, choose: Callable[[pa.Table, pa.Table], pa.Table], columns: str
+) -> DataFrame:
+    """Call ``choose`` with the users of a profile and the profile's offers, several times if the users are many.
+
+    ``users`` has ``user_id, profile``; ``own`` has what :func:`first_unrated` found, and reaches ``choose`` as a list.
+    """
+    own = own.groupBy("user_id").agg(F.collect_list(F.struct("set_id", "movie_ids")).alias("own"))
+    parts = users.groupBy("profile").agg(F.ceil(F.count("*") / USERS_AT_ONCE).alias("parts"))
+    users = users.join(parts, "profile").select("user_id", "profile", F.pmod(F.xxhash64("user_id"), "parts").alias("part"))
+    users = users.join(own, "user_id", "left")
+    offers = offers.join(parts, "profile").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return users.groupBy("profile", "part").cogroup(offers.groupBy("profile", "part")).applyInArrow(choose, columns)
+
+
 def recommend_by_item_classes(
     item_scores: DataFrame,
     items: DataFrame,
@@ -141,61 +187,61 @@ def recommend_by_item_classes(
     exclude_pairs: DataFrame,
     n: int = DEFAULT_TOP_N,
 ) -> DataFrame:
-    """Exact top ``n`` per user when a score depends on profile and item key only.
-
-    ``item_scores`` holds ``profile_key, item_key, score, rank_score`` and
-    ``items`` maps each movie to one ``item_key``.  Per profile, item keys
-    with equal ``rank_score`` form a class whose movies take consecutive
-    ranking positions (ordered by movie id inside the class).  A user who
-    excluded ``r`` movies finds their top ``n`` within the first ``n + r``
-    positions, so only classes starting before that position are opened,
-    and from each item key of such a class only its first ``n + r_k`` movies
-    by id (``r_k`` = excluded movies of that key).  Nothing here grows with
-    profiles x catalog: the work is the score table, plus about n rows per
-    opened key per user, plus the excluded pairs.  Every join is an
-    equi-join, so a hot profile or user is split by adaptive skew handling
-    and per-user ranks are pre-limited map-side.
+    """Exact top ``n`` per user when a score depends on profile and item key, plus a ``bonus`` that movies may have.
+
+    ``item_scores`` holds ``profile_key, item_key, score, rank_score`` and ``items`` maps each movie to one
+    ``item_key``.  Movies of one key differ in bonus and id alone, so only the first ``n`` that a user hasn't excluded can
+    reach the list.  These are the same for all users but for keys in which the user excluded some of the
+    first.  So a user's work is a look at ``n`` movies per key, however many movies the user excluded, and nothing
+    grows with users x catalog or profiles x catalog.
     """
-    excluded = exclude_pairs.select("user_id", "movie_id").distinct()
-    per_user = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
-    deepest = n + (per_user.agg(F.max("r")).first()[0] or 0)
-    by_id = Window.partitionBy("item_key").orderBy("movie_id")
-    # No user looks further, so each task keeps only that many movies of a large key before they meet.
-    positioned = items.withColumn("pos", F.row_number().over(by_id)).where(F.col("pos") <= deepest)
-    sizes = items.groupBy("item_key").agg(F.count(F.lit(1)).alias("size"))
-
-    sized = item_scores.join(sizes, "item_key")
-    # Movies ranked above a class: the running total up to and including the
-    # class (a RANGE frame takes all equal scores together) minus the class.
-    through_class = Window.partitionBy("profile_key").orderBy(F.col("rank_score").desc()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    in_class = Window.partitionBy("profile_key", "rank_score")
-    members = sized.withColumn("class_start", F.sum("size").over(through_class) - F.sum("size").over(in_class))
-
-    per_user_key = excluded.join(items, "movie_id").groupBy("user_id", "item_key").agg(F.count(F.lit(1)).alias("r_k"))
-
-    # A user opens the classes starting before n + r.  To keep that an
-    # equi-join (no per-profile pairing of users with classes), the need is
-    # rounded up to a power of two and every class is listed under each
-    # power of two it starts below: at most twice the needed classes, and
-    # the final ranking removes the extra candidates.
-    users = profiles.select("user_id", _profile_key(profiles).alias("profile_key")).join(per_user, "user_id", "left")
-    need = F.lit(n) + F.coalesce(F.col("r"), F.lit(0))
-    users = users.withColumn("level", F.ceil(F.log2(need)).cast("int"))
-    users = users.withColumn("level", F.when(F.pow(F.lit(2), F.col("level")) < need, F.col("level") + 1).otherwise(F.col("level")))
-    levels = F.filter(F.sequence(F.lit(0), F.lit((deepest - 1).bit_length())), lambda j: F.pow(F.lit(2), j) > F.col("class_start"))
-    members_by_level = members.withColumn("level", F.explode(levels))
-    opened = users.join(members_by_level, ["profile_key", "level"])
-    opened = opened.join(per_user_key, ["user_id", "item_key"], "left")
-    depth = F.least(F.col("size"), F.lit(n) + F.coalesce(F.col("r_k"), F.lit(0))).cast("int")
-    wanted = opened.select(
-        "user_id", "item_key", "score", "rank_score", F.explode(F.sequence(F.lit(1), depth)).alias("pos")
+    bonus = F.col("bonus") if "bonus" in items.columns else F.lit(0.0)
+    in_order = Window.partitionBy("item_key").orderBy(F.desc("bonus"), "movie_id")
+    movies = items.select("movie_id", "item_key", bonus.alias("bonus")).withColumns({
+        "pos": F.row_number().over(in_order),
+        "set_id": F.first("movie_id").over(in_order),
+        "offer": F.struct("movie_id", "bonus"),
+    })
+    first = movies.where(F.col("pos") <= n).groupBy("set_id").agg(F.first("item_key").alias("item_key"), F.collect_list("offer").alias("movies"))
+    offers = item_scores.join(first, "item_key").select(F.col("profile_key").alias("profile"), "set_id", "score", "rank_score", "movies")
+    own = first_unrated(movies, exclude_pairs.select("user_id", "movie_id").distinct(), n, "offer")
+
+    def choose(users: pa.Table, offers: pa.Table) -> pa.Table:
+        if not len(users) or not len(offers):
+            return TOP_LISTS.empty_table()
+        offers = offers.sort_by("set_id").combine_chunks()
+        set_ids, scores, rank_scores = [offers[c].to_numpy() for c in ("set_id", "score", "rank_score")]
+
+        def ids_and_values(lists: pa.ListArray, of_set: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            listed = lists.flatten()
+            values = of_set[:, None] + padded(lists, listed.field("bonus"), n, -np.inf)
+            return padded(lists, listed.field("movie_id"), n, 0), values
+
+        ids, values = ids_and_values(offers["movies"].chunk(0), rank_scores)
+        lists = users["own"].combine_chunks()
+        changed = lists.flatten()
+        places = np.searchsorted(set_ids, changed.field("set_id").to_numpy())
+        left_ids, left_values = ids_and_values(changed.field("movie_ids"), rank_scores[places])
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        found = []
+        for user, start, end in zip(users["user_id"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
+            own_ids, own_values = ids.copy(), values.copy()
+            own_ids[places[start:end]], own_values[places[start:end]] = left_ids[start:end], left_values[start:end]
+            own_ids, own_values = own_ids.ravel(), own_values.ravel()
+            least = np.partition(own_values, -n)[-n]
+            best = np.flatnonzero((own_values >= least) & (own_values > -np.inf))
+            best = best[np.lexsort((own_ids[best], -own_values[best]))][:n]
+            found.append((np.full(len(best), user), np.arange(1, len(best) + 1), own_ids[best], scores[best // n], own_values[best]))
+        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], TOP_LISTS)
+
+    users = profiles.select("user_id", _profile_key(profiles).alias("profile"))
+    return for_each_profile(users, own, offers, choose, "user_id int, rank int, movie_id int, score double, rank_score double")
+
+
+def _item_scores(grid: DataFrame) -> DataFrame:
+    return grid.select(
+        _profile_key(grid).alias("profile_key"), F.col("genre_key").alias("item_key"), "score", F.col("score").alias("rank_score")
     )
-    fetched = wanted.join(positioned, ["item_key", "pos"]).select("user_id", "movie_id", "score", "rank_score")
-    unrated = fetched.join(excluded, ["user_id", "movie_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.col("rank_score").desc(), F.col("movie_id").asc())
-    return unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
 
 
 def recommend_by_genre_sets(
@@ -207,10 +253,7 @@ def recommend_by_genre_sets(
 ) -> DataFrame:
     """Top ``n`` per user by like-model score, the genre set being the item key."""
     items = first_lines.select("movie_id", genre_set(F.col("genres_list")).alias("item_key"))
-    item_scores = grid.select(
-        _profile_key(grid).alias("profile_key"), F.col("genre_key").alias("item_key"), "score", F.col("score").alias("rank_score")
-    )
-    return recommend_by_item_classes(item_scores, items, profiles, exclude_pairs, n)
+    return recommend_by_item_classes(_item_scores(grid), items, profiles, exclude_pairs, n)
 
 
 def recommend_with_movie_bonus(
@@ -223,19 +266,13 @@ def recommend_with_movie_bonus(
 ) -> DataFrame:
     """Top ``n`` per user by like-model score plus a per-movie ``bonus``.
 
-    Movies are keyed by (genre set, bonus): a key's ranking score depends
-    on the profile only, and the number of keys is bounded by genre sets
-    times distinct bonus values, not by the catalog.
+    The genre set is the item key, and its movies are ordered by their bonus, so the number of keys is that of the genre
+    sets, however many different bonuses there are.
     """
-    movies = first_lines.select("movie_id", genre_set(F.col("genres_list")).alias("genre_key")).join(
+    movies = first_lines.select("movie_id", genre_set(F.col("genres_list")).alias("item_key")).join(
         bonus.select("movie_id", "bonus"), "movie_id", "left"
     ).withColumn("bonus", F.coalesce(F.col("bonus"), F.lit(0.0)))
-    movies = movies.withColumn("item_key", F.to_json(F.struct("genre_key", "bonus")))
-    keys = movies.select("genre_key", "bonus", "item_key").distinct()
-    item_scores = grid.select(_profile_key(grid).alias("profile_key"), "genre_key", "score").join(keys, "genre_key").select(
-        "profile_key", "item_key", "score", (F.col("score") + F.col("bonus")).alias("rank_score")
-    )
-    return recommend_by_item_classes(item_scores, movies.select("movie_id", "item_key"), profiles, exclude_pairs, n)
+    return recommend_by_item_classes(_item_scores(grid), movies, profiles, exclude_pairs, n)
 
 
 def recommend_all_users(
