@@ -141,6 +141,20 @@ def test_boosted_ranking_equals_brute_force(small, spark):
     assert_same_rows(got, expected.collect())
 
 
+def test_bonus_orders_the_movies_of_a_key_and_many_users_are_split(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "USERS_AT_ONCE", 1)
+    profile = '{"gender":"F","age":25,"occupation":4}'
+    scores = spark.createDataFrame(
+        [(profile, "x", 0.5, 0.5), (profile, "y", 0.25, 0.25)], "profile_key string, item_key string, score double, rank_score double"
+    )
+    movies = [(1, "x", 0.0), (2, "x", 0.5), (3, "y", 0.5), (4, "y", 0.0)]
+    users = spark.createDataFrame([(u, "F", 25, 4) for u in (1, 2, 3)], "user_id int, gender string, age int, occupation int")
+    rated = spark.createDataFrame([(1, 2), (3, 1), (3, 2), (3, 3)], "user_id int, movie_id int")
+    top = recommend.recommend_by_item_classes(scores, spark.createDataFrame(movies, "movie_id int, item_key string, bonus double"), users, rated, 2)
+    found = {(r.user_id, r.rank): (r.movie_id, r.rank_score) for r in top.collect()}
+    assert found == {(1, 1): (3, 0.75), (1, 2): (1, 0.5), (2, 1): (2, 1.0), (2, 2): (3, 0.75), (3, 1): (4, 0.25)}
+
+
 def test_values_unknown_to_the_model_are_scored_once(small, spark):
     i, split, fitted = small
     first = recommend.first_catalog_lines(i.movies(keep_source=True))
