@@ -129,16 +129,25 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
     )
 
 
-def _count_inputs(source: str, raw: DataFrame, silver: DataFrame) -> DataFrame:
-    """Raw rows reduced to one per input key and then counted, beside the count of silver rows."""
-    keys = raw.groupBy("input_key").agg(
+def input_blocks(raw: DataFrame) -> DataFrame:
+    """Counts of raw rows and of their distinct input keys (``origin``, ``place``), for up to 64 neighbouring places at once.
+
+    Places are numbered without large gaps, so neighbours share a row, in which each has a bit.  That keeps the
+    tables of keys in memory small; with gaps there are more rows, and the counts stay exact.
+    """
+    bit = F.expr("shiftleft(1L, CAST(coalesce(pmod(place, 64), 0) AS INT))")
+    return raw.groupBy("origin", F.shiftright("place", 6).alias("block")).agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if("blank").alias("skipped_rows"),
-        F.max(F.col("reason").isNotNull().cast("int")).alias("quarantined_rows"),
-        F.lit(1).alias("distinct_inputs"),
+        F.bit_count(F.bit_or(F.when(F.col("reason").isNotNull(), bit))).alias("quarantined_rows"),
+        F.bit_count(F.bit_or(bit)).alias("distinct_inputs"),
     )
+
+
+def _count_inputs(source: str, raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Raw rows and their input keys counted, beside the count of silver rows."""
     figures = ["input_rows", "skipped_rows", "silver_rows", "quarantined_rows", "distinct_inputs"]
-    both = keys.drop("input_key").unionByName(silver.agg(F.count(F.lit(1)).alias("silver_rows")), allowMissingColumns=True)
+    both = input_blocks(raw).drop("origin", "block").unionByName(silver.agg(F.count(F.lit(1)).alias("silver_rows")), allowMissingColumns=True)
     return both.agg(
         F.lit(source).alias("source"), *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in figures]
     )
@@ -146,14 +155,15 @@ def _count_inputs(source: str, raw: DataFrame, silver: DataFrame) -> DataFrame:
 
 def line_source_counts(lines: DataFrame, silver: DataFrame, source: str) -> DataFrame:
     """Input, skipped, silver, quarantined and distinct-input counts of a text source."""
-    checked = _text_reason_frame(lines, source).withColumn("input_key", F.struct("file_name", "line_no"))
+    checked = _text_reason_frame(lines, source).withColumns({"origin": F.col("file_name"), "place": F.col("line_no")})
     return _count_inputs(source, checked, silver)
 
 
 def message_source_counts(messages: DataFrame, parsed: DataFrame) -> DataFrame:
     """The same counts for the rating messages (nothing is skipped)."""
     checked = checked_messages(messages, "topic", "partition", "offset").select(
-        F.struct("topic", "partition", "offset").alias("input_key"),
+        F.struct("topic", "partition").alias("origin"),
+        F.col("offset").alias("place"),
         F.lit(False).alias("blank"),
         "reason",
     )

@@ -57,6 +57,15 @@ def test_reconciliation_fails_on_lost_rows(spark):
         quality.check_reconciliation([r.asDict() for r in lossy])
 
 
+def test_neighbouring_inputs_are_counted_in_one_row(spark):
+    places = [*range(1000), 5, 5, 2**40, -1]
+    rows = [("a", p, p == 7, "field_count" if p in (5, 63, -1) else None) for p in places]
+    blocks = quality.input_blocks(spark.createDataFrame(rows, "origin string, place long, blank boolean, reason string")).collect()
+    assert len(blocks) == 1000 // 64 + 3
+    figures = ("input_rows", "skipped_rows", "quarantined_rows", "distinct_inputs")
+    assert [sum(b[f] or 0 for b in blocks) for f in figures] == [1004, 1, 3, 1002]
+
+
 def test_user_upsert_is_order_independent(spark):
     raw_a = lines(spark, "users_000.dat", [b"1::F::25::1::00001", b"2::M::18::2::00002"])
     raw_b = lines(spark, "users_000_v2.dat", [b"1::F::35::::00009::DE", b"3::M::56::4::00003::"])
