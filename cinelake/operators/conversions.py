@@ -16,8 +16,11 @@ def _day(seconds: Column) -> Column:
 
 
 def rated_times(ratings: DataFrame) -> DataFrame:
-    """Distinct ``user_id, movie_id, timestamp`` with their ``day``; ratings without user or time follow nothing."""
-    known = ratings.where("user_id IS NOT NULL AND timestamp IS NOT NULL").select("user_id", "movie_id", "timestamp").distinct()
+    """``user_id, movie_id, timestamp`` with their ``day``; ratings without user or time follow nothing.
+
+    Repeats stay, as they change no result and finding them would need all ratings in memory.
+    """
+    known = ratings.where("user_id IS NOT NULL AND timestamp IS NOT NULL").select("user_id", "movie_id", "timestamp")
     return known.withColumn("day", _day(F.col("timestamp").cast("decimal(20,0)")))
 
 
@@ -30,10 +33,11 @@ def request_days(requests: DataFrame) -> DataFrame:
 def following_ratings(requests: DataFrame, rated: DataFrame) -> DataFrame:
     """``request_id, movie_id, first_rating`` of all ratings at most 24 hours after a request of the same user.
 
-    User and day are the join keys, so a very active user is spread over days.
+    User and day are the join keys, so a very active user is spread over days.  A task holds its requests, which are
+    few, and the ratings pass by unsorted.
     """
     late = F.col("timestamp").cast("decimal(20,0)") * 1_000_000 - F.unix_micros("requested_at")
-    pairs = request_days(requests).join(rated, ["user_id", "day"]).where(late.between(0, DAY_SECONDS * 1_000_000))
+    pairs = request_days(requests).hint("shuffle_hash").join(rated, ["user_id", "day"]).where(late.between(0, DAY_SECONDS * 1_000_000))
     return pairs.groupBy("request_id", "movie_id").agg(F.min("timestamp").alias("first_rating"))
 
 

@@ -310,7 +310,7 @@ def request_conversions(
         new_requests = rows.where("request_id IS NOT NULL").select("request_id", "user_id", "requested_at")
         new_ratings = conversions.rated_times(parse_rating_values(rows.where("request_id IS NULL")))
         aggregates.write_partial(new_requests, kept["requests"], batch_id)
-        aggregates.write_partial(new_ratings.sortWithinPartitions("day"), kept["ratings"], batch_id)
+        aggregates.write_partial(new_ratings, kept["ratings"], batch_id)
         requests_now = aggregates.read_partials(spark, kept["requests"], conversions.REQUEST_SCHEMA, keep_batch=True)
         ratings_now = aggregates.read_partials(spark, kept["ratings"], conversions.RATED_SCHEMA, keep_batch=True)
         ratings_now = ratings_now.where(F.col(batch) <= batch_id)

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.operators import activity, similar
+from cinelake.operators import activity, conversions, similar
 from cinelake.plans import dashboard
 from cinelake.plans.inputs import Inputs
 from cinelake.plans.sql import reference_sql
@@ -152,3 +152,14 @@ def test_conversions_of_streams_in_any_order(spark, tmp_path):
     wanted = duck_for(folder).execute(reference_sql("request_conversions")).fetchall()
     assert_same_rows(found.collect(), wanted)
     assert sum(r[3] > 0 for r in wanted) > 5
+
+
+def test_ratings_pass_their_requests_without_being_gathered_or_sorted(spark):
+    ratings = spark.createDataFrame([(1, 7, 100), (1, 7, 100), (1, 8, 90_000)], "user_id int, movie_id int, timestamp long")
+    asked = spark.createDataFrame([(5, 1, dt.datetime(1970, 1, 1, 0, 1))], conversions.REQUEST_SCHEMA)
+    rated = conversions.rated_times(ratings)
+    assert rated.count() == 3
+    found = conversions.following_ratings(asked, rated)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [tuple(r) for r in found.collect()] == [(5, 7, 100)]
