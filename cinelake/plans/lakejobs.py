@@ -179,12 +179,12 @@ def expire_gold_versions(
     i = Inputs(spark, folder)
     lake, layer = i.lake, "gold_history"
     movies, users = i.movies(), i.users()
+    # Every build reads its ratings twice, to compare and to store them, so the messages are parsed once for all.
+    parsed = star.with_calendar_month(parse_rating_values(i.raw.rating_messages(), F.col("timestamp").alias("sent"))).persist()
     built = []
     for number, until in enumerate([*cuts, None], 1):
-        messages = i.raw.rating_messages()
-        if until is not None:
-            messages = messages.where(F.col("timestamp") < F.timestamp_seconds(F.lit(until)))
-        ratings = lake.overwrite_changes(star.with_calendar_month(parse_rating_values(messages)), layer, "ratings", ["year", "month"])
+        known = parsed if until is None else parsed.where(F.col("sent") < F.timestamp_seconds(F.lit(until)))
+        ratings = lake.overwrite_changes(known.drop("sent"), layer, "ratings", ["year", "month"])
         tables = {
             "dim_movies": (star.dim_movies(movies), []),
             "dim_users": (star.dim_users(users), []),
@@ -194,6 +194,7 @@ def expire_gold_versions(
         for name, (rows, partition_by) in tables.items():
             count = lake.overwrite_changes(rows, layer, name, partition_by).count()
             built.append((name, number, count, lake.versions(layer, name)[-1]))
+    parsed.unpersist()
     for name in [*GOLD_TABLES, "ratings"]:
         lake.expire(layer, name, keep)
     report = []

@@ -116,9 +116,12 @@ def test_only_changed_partitions_are_stored_and_clean_up_spares_kept_versions(sp
     assert left == {f.removeprefix("file://") for f in found[2]}
 
 
-def test_old_gold_versions_expire(spark):
+def test_old_gold_versions_expire(spark, monkeypatch):
     folder = scale_folder("sf0.001")
+    parsed, parse = [], lakejobs.parse_rating_values
+    monkeypatch.setattr(lakejobs, "parse_rating_values", lambda *args: parsed.append(parse(*args)) or parsed[-1])
     report = lakejobs.expire_gold_versions(spark, folder).collect()
+    assert len(parsed) == 1  # three builds share the parsed messages
     assert len(report) == 12 and all(r.readable == (r.version > 1) for r in report)
     assert all(r["rows"] == (r.built_rows if r.readable else None) for r in report)
     facts = {r.version: r.built_rows for r in report if r.table_name == "fact_ratings"}
