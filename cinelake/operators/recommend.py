@@ -2,11 +2,11 @@
 
 A like-model score depends only on a user's profile (gender, age,
 occupation) and a movie's genre set.  The all-users recommender therefore
-scores each distinct (profile, genre set) combination once.  Of each genre
-set only the first ``n`` movies that a user hasn't rated can reach the list,
-so users choose among these, one profile at a time.  The work is the scoring
-grid plus ``n`` movies per genre set and user plus the ratings, never
-users x catalog or profiles x catalog.
+scores each distinct (profile, genre set) combination once.  Users of one
+profile share one ranking, and each takes its first ``n`` movies that they
+haven't rated.  The ranking is only as deep as the profile's most active user
+needs.  So the work is the scoring grid plus the ratings, never
+users x genre sets, users x catalog or profiles x catalog.
 
 A per-movie bonus (sentiment boosting) only changes which movies of a genre
 set come first.
@@ -141,11 +141,10 @@ def _profile_key(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[df[c] for c in PROFILE]))
 
 
-def first_unrated(movies: DataFrame, rated: DataFrame, n: int, offer: str = "movie_id") -> DataFrame:
+def first_unrated(movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     """Per user and set of movies (``set_id``), the first ``n`` that the user hasn't rated, where these aren't the set's first.
 
-    ``movies`` has the place ``pos`` of each movie in its set, and ``offer`` names the column to return.  The j-th
-    unrated place is j plus the number of rated places that have fewer than j unrated ones before them, so counting
+    ``movies`` has the place ``pos`` of each movie in its set.  The j-th unrated place is j plus the number of rated places that have fewer than j unrated ones before them, so counting
     replaces a list of places.
     """
     places = rated.join(movies.select("movie_id", "set_id", "pos"), "movie_id")
@@ -154,8 +153,8 @@ def first_unrated(movies: DataFrame, rated: DataFrame, n: int, offer: str = "mov
     shifts = [F.count_if(F.col("unrated_before") < j) + j for j in range(1, n + 1)]
     wanted = skipped.groupBy("user_id", "set_id").agg(F.array(*shifts).alias("places"))
     wanted = wanted.select("user_id", "set_id", F.explode("places").alias("pos"))
-    found = wanted.join(movies.select("set_id", "pos", F.col(offer).alias("offer")), ["set_id", "pos"], "left")
-    return found.groupBy("user_id", "set_id").agg(F.array_sort(F.collect_list("offer")).alias("movie_ids"))
+    found = wanted.join(movies.select("set_id", "pos", "movie_id"), ["set_id", "pos"], "left")
+    return found.groupBy("user_id", "set_id").agg(F.array_sort(F.collect_list("movie_id")).alias("movie_ids"))
 
 
 def padded(lists: pa.ListArray, values: pa.Array, n: int, fill: float) -> np.ndarray:
@@ -170,9 +169,8 @@ def for_each_profile(
 ) -> DataFrame:
     """Call ``choose`` with the users of a profile and the profile's offers, several times if the users are many.
 
-    ``users`` has ``user_id, profile``; ``own`` has what :func:`first_unrated` found, and reaches ``choose`` as a list.
+    ``users`` has ``user_id, profile``, and ``own`` a list of that name for each ``user_id``.
     """
-    own = own.groupBy("user_id").agg(F.collect_list(F.struct("set_id", "movie_ids")).alias("own"))
     parts = users.groupBy("profile").agg(F.ceil(F.count("*") / USERS_AT_ONCE).alias("parts"))
     users = users.join(parts, "profile").select("user_id", "profile", F.pmod(F.xxhash64("user_id"), "parts").alias("part"))
     users = users.join(own, "user_id", "left")
@@ -180,6 +178,58 @@ def for_each_profile(
     return users.groupBy("profile", "part").cogroup(offers.groupBy("profile", "part")).applyInArrow(choose, columns)
 
 
+def best_offers(item_scores: DataFrame, items: DataFrame, depths: DataFrame) -> DataFrame:
+    """For each profile, the movies that hold the first ``depth`` places of its ranking, and few others.
+
+    Movies of one key stand in order of bonus and id.  Their places are taken in blocks of doubling size, or in one if
+    there is no bonus.  The blocks whose least value is high give a bound that at least ``depth`` movies reach, and only blocks
+    that reach it are opened.
+    """
+    with_bonus = "bonus" in items.columns
+    in_order = Window.partitionBy("item_key").orderBy(F.desc("bonus"), "movie_id")
+    movies = items.select("movie_id", "item_key", (F.col("bonus") if with_bonus else F.lit(0.0)).alias("bonus")).withColumns({
+        "pos": F.row_number().over(in_order),
+        "set_id": F.first("movie_id").over(in_order),
+    })
+    movies = movies.withColumn("block", F.floor(F.log2("pos")).cast("int") if with_bonus else F.lit(0))
+    blocks = movies.groupBy("set_id", "block").agg(
+        F.first("item_key").alias("item_key"), F.count("*").alias("size"), F.min("bonus").alias("low"), F.max("bonus").alias("high")
+    )
+    scored = item_scores.withColumnRenamed("profile_key", "profile").join(blocks, "item_key").join(depths, "profile")
+    least = F.col("rank_score") + F.col("low")
+    reached = F.sum("size").over(Window.partitionBy("profile").orderBy(F.desc("least")))
+    bound = F.max(F.when(F.col("reached") >= F.col("depth"), F.col("least"))).over(Window.partitionBy("profile"))
+    opened = scored.withColumn("least", least).withColumn("reached", reached).withColumn("bound", F.coalesce(bound, F.lit(float("-inf"))))
+    opened = opened.where(F.col("rank_score") + F.col("high") >= F.col("bound"))
+    value = F.col("rank_score") + F.col("bonus")
+    return (
+        opened.select("profile", "set_id", "block", "score", "rank_score", "depth", "bound")
+        .join(movies.select("set_id", "block", "movie_id", "pos", "bonus"), ["set_id", "block"])
+        .where((F.col("pos") <= F.col("depth")) & (value >= F.col("bound")))
+        .select("profile", "movie_id", "score", value.alias("rank_score"))
+    )
+
+
+def unrated_places(ranked: np.ndarray, lists: pa.ListArray, n: int) -> np.ndarray:
+    """For each list of rated movies, the first ``n`` places of ``ranked`` that it doesn't hold; places may exceed the end.
+
+    The j-th such place is j plus the number of rated places with at most j others before them.
+    """
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    rated, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), sizes)
+    by_id = np.argsort(ranked)
+    place = by_id[np.minimum(np.searchsorted(ranked, rated, sorter=by_id), len(ranked) - 1)]
+    known = ranked[place] == rated
+    owner, place = owner[known], place[known]
+    in_order = np.lexsort((place, owner))
+    owner, place = owner[in_order], place[in_order]
+    others_before = place - (np.arange(len(owner)) - np.searchsorted(owner, owner))
+    near = others_before < n
+    skipped = np.zeros((len(lists), n), np.int64)
+    np.add.at(skipped, (owner[near], others_before[near]), 1)
+    return np.arange(n) + skipped.cumsum(axis=1)
+
+
 def recommend_by_item_classes(
     item_scores: DataFrame,
     items: DataFrame,
@@ -190,51 +240,26 @@ def recommend_by_item_classes(
     """Exact top ``n`` per user when a score depends on profile and item key, plus a ``bonus`` that movies may have.
 
     ``item_scores`` holds ``profile_key, item_key, score, rank_score`` and ``items`` maps each movie to one
-    ``item_key``.  Movies of one key differ in bonus and id alone, so only the first ``n`` that a user hasn't excluded can
-    reach the list.  These are the same for all users but for keys in which the user excluded some of the
-    first.  So a user's work is a look at ``n`` movies per key, however many movies the user excluded, and nothing
-    grows with users x catalog or profiles x catalog.
+    ``item_key``.  A user who excluded r movies finds the list among the first n + r of the profile's ranking.  So
+    rankings have no more places in all than there are users x ``n`` and excluded pairs, and a user's work is to look
+    up these pairs.
     """
-    bonus = F.col("bonus") if "bonus" in items.columns else F.lit(0.0)
-    in_order = Window.partitionBy("item_key").orderBy(F.desc("bonus"), "movie_id")
-    movies = items.select("movie_id", "item_key", bonus.alias("bonus")).withColumns({
-        "pos": F.row_number().over(in_order),
-        "set_id": F.first("movie_id").over(in_order),
-        "offer": F.struct("movie_id", "bonus"),
-    })
-    first = movies.where(F.col("pos") <= n).groupBy("set_id").agg(F.first("item_key").alias("item_key"), F.collect_list("offer").alias("movies"))
-    offers = item_scores.join(first, "item_key").select(F.col("profile_key").alias("profile"), "set_id", "score", "rank_score", "movies")
-    own = first_unrated(movies, exclude_pairs.select("user_id", "movie_id").distinct(), n, "offer")
+    users = profiles.select("user_id", _profile_key(profiles).alias("profile"))
+    own = exclude_pairs.where("movie_id IS NOT NULL").groupBy("user_id").agg(F.collect_set("movie_id").alias("own"))
+    excluded = F.coalesce(F.size("own"), F.lit(0))
+    depths = users.join(own, "user_id", "left").groupBy("profile").agg((F.max(F.greatest(excluded, F.lit(0))) + n).alias("depth"))
 
     def choose(users: pa.Table, offers: pa.Table) -> pa.Table:
         if not len(users) or not len(offers):
             return TOP_LISTS.empty_table()
-        offers = offers.sort_by("set_id").combine_chunks()
-        set_ids, scores, rank_scores = [offers[c].to_numpy() for c in ("set_id", "score", "rank_score")]
-
-        def ids_and_values(lists: pa.ListArray, of_set: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            listed = lists.flatten()
-            values = of_set[:, None] + padded(lists, listed.field("bonus"), n, -np.inf)
-            return padded(lists, listed.field("movie_id"), n, 0), values
-
-        ids, values = ids_and_values(offers["movies"].chunk(0), rank_scores)
-        lists = users["own"].combine_chunks()
-        changed = lists.flatten()
-        places = np.searchsorted(set_ids, changed.field("set_id").to_numpy())
-        left_ids, left_values = ids_and_values(changed.field("movie_ids"), rank_scores[places])
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        found = []
-        for user, start, end in zip(users["user_id"].to_pylist(), [0, *ends[:-1]], ends, strict=True):
-            own_ids, own_values = ids.copy(), values.copy()
-            own_ids[places[start:end]], own_values[places[start:end]] = left_ids[start:end], left_values[start:end]
-            own_ids, own_values = own_ids.ravel(), own_values.ravel()
-            least = np.partition(own_values, -n)[-n]
-            best = np.flatnonzero((own_values >= least) & (own_values > -np.inf))
-            best = best[np.lexsort((own_ids[best], -own_values[best]))][:n]
-            found.append((np.full(len(best), user), np.arange(1, len(best) + 1), own_ids[best], scores[best // n], own_values[best]))
-        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], TOP_LISTS)
-
-    users = profiles.select("user_id", _profile_key(profiles).alias("profile"))
+        ids, scores, values = [offers[c].to_numpy() for c in ("movie_id", "score", "rank_score")]
+        ranking = np.lexsort((ids, -values))
+        places = unrated_places(ids[ranking], users["own"].combine_chunks(), n)
+        user, place = np.nonzero(places < len(ranking))
+        found = ranking[places[user, place]]
+        return pa.table([users["user_id"].to_numpy()[user], place + 1, ids[found], scores[found], values[found]], TOP_LISTS)
+
+    offers = best_offers(item_scores, items, depths)
     return for_each_profile(users, own, offers, choose, "user_id int, rank int, movie_id int, score double, rank_score double")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import Window
@@ -193,3 +195,21 @@ def test_score_report_counts_pairs(spark):
 
 def test_boosting_tasks_follow_the_cores_once_all_are_busy():
     assert [model.boosting_partitions(rows, 12) for rows in (0, 50_001, 10**6, 10**8)] == [1, 2, 12, 12]
+
+
+def test_a_profile_opens_only_the_genre_sets_that_its_lists_can_reach(spark):
+    profile = '{"gender":"F","age":25,"occupation":4}'
+    scores = spark.range(1000).selectExpr(f"'{profile}' profile_key", "CAST(id AS STRING) item_key", "id / 1000 score", "id / 1000 rank_score")
+    items = spark.range(5000).selectExpr("CAST(id AS INT) movie_id", "CAST(id % 1000 AS STRING) item_key")
+    depths = spark.createDataFrame([(profile, 12)], "profile string, depth int")
+    opened = recommend.best_offers(scores, items, depths)
+    assert {r.movie_id % 1000 for r in opened.collect()} == {999, 998, 997}
+    bonus = items.withColumn("bonus", F.when(F.col("movie_id") < 1000, 0.01).otherwise(0.0))
+    opened = recommend.best_offers(scores, bonus, depths).orderBy(F.desc("rank_score"), "movie_id").collect()
+    assert len(opened) < 40 and [r.movie_id for r in opened[:3]] == [999, 998, 997]
+
+
+def test_first_places_that_a_user_has_not_rated():
+    ranked = np.array([7, 3, 9, 1, 5])
+    rated = pa.array([[3, 7, 100], None, [9], [1, 3, 5, 7, 9]], pa.list_(pa.int32()))
+    assert recommend.unrated_places(ranked, rated, 2).tolist() == [[2, 3], [0, 1], [0, 1], [5, 6]]
