@@ -133,9 +133,20 @@ def like_probability(model: PipelineModel, rows: DataFrame, name: str = "probabi
     return scored.select(*[F.col(c) for c in keep], vector_to_array(F.col("probability"))[1].alias(name))
 
 
+def like_probability_once(model: PipelineModel, rows: DataFrame, name: str = "probability") -> DataFrame:
+    """Like :func:`like_probability`, for rows that share features: each distinct combination meets the trees once."""
+    combination = F.struct("gender", "age", "occupation", genre_set(F.col("genres_list")).alias("genres_list"))
+    keyed = rows.withColumn("combination", combination)
+    distinct = keyed.select("combination").distinct().select("combination", "combination.*")
+    # Scoring is heavy for its few bytes, so all cores take part.
+    distinct = distinct.repartition(rows.sparkSession.sparkContext.defaultParallelism, "combination")
+    scored = like_probability(model, distinct, name).select("combination", name)
+    return keyed.join(scored, "combination").select(*rows.columns, name)
+
+
 def predict_liked(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` = 1 when the probability of class 1 exceeds 0.5."""
-    scored = like_probability(model, rows, "p_like")
+    scored = like_probability_once(model, rows, "p_like")
     return scored.withColumn("prediction", (F.col("p_like") > F.lit(0.5)).cast("int")).drop("p_like")
 
 

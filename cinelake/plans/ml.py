@@ -29,6 +29,12 @@ TAG_INPUTS = ["tag_lines", "tag_labels"]
 SENTIMENT_WEIGHT = 0.1
 
 
+def stored_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """Inputs with the fact stored, for jobs that read it several times: the messages are parsed once, and not again until they change."""
+    lakejobs.gold_tables(spark, folder)
+    return Inputs(spark, folder)
+
+
 # -- features ---------------------------------------------------------------
 
 def vocabulary(i: Inputs) -> list[str]:
@@ -53,9 +59,7 @@ def rating_history_features(spark: SparkSession, folder: str) -> DataFrame:
 
     The running totals read the fact several times, so it is stored first if it isn't up to date.
     """
-    if not Inputs(spark, folder).star_is_current():
-        lakejobs.build_gold_star(spark, folder)
-    i = Inputs(spark, folder)
+    i = stored_inputs(spark, folder)
     rows = history_features.rating_history_features(i.liked(), i.movie_genres())
     return i.lake.overwrite(rows, "gold", "rating_history_features")
 
@@ -72,7 +76,7 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     One-hot gender and occupation, numeric age and genre indicators, aligned
     to the saved model's vocabulary; genres outside it are ignored.
     """
-    i = Inputs(spark, folder)
+    i = stored_inputs(spark, folder)
     m = like_model(i)
     rows = features.holdout_split(features.training_rows(i.fact(), i.users(), i.movie_genres()))
     assembled = PipelineModel(stages=m.stages[:-1]).transform(rows)
@@ -112,10 +116,10 @@ def train_like_model(spark: SparkSession, folder: str) -> DataFrame:
 
     The holdout classification report is written to ``gold/like_model_report``.
     """
-    i = Inputs(spark, folder)
+    i = stored_inputs(spark, folder)
     fitted = _train_and_save(i)
     test = holdout_split(spark, folder).where(F.col("is_test"))
-    scored = model.like_probability(fitted, test, "probability")
+    scored = model.like_probability_once(fitted, test, "probability")
     preds = scored.select(
         "user_id",
         "movie_id",
@@ -143,7 +147,7 @@ def holdout_class_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def predict_liked(spark: SparkSession, folder: str) -> DataFrame:
     """Hard liked predictions of the saved like-model for every training row."""
-    i = Inputs(spark, folder)
+    i = stored_inputs(spark, folder)
     rows = features.training_rows(i.fact(), i.users(), i.movie_genres())
     return model.predict_liked(like_model(i), rows).select("user_id", "movie_id", "label", "prediction")
 
@@ -154,7 +158,7 @@ def like_model_backtest(spark: SparkSession, folder: str, until: int = BACKTEST_
     Genres, encoders and trees come from the past rows alone.  The model is saved, and used again while its
     inputs and code stay the same.
     """
-    i = Inputs(spark, folder)
+    i = stored_inputs(spark, folder)
     rows = features.training_rows(i.fact(), i.users(), i.movie_genres(), keep=("timestamp",))
     name = f"{LIKE_MODEL}_until_{until}"
     saved = i.lake.current_folder("models", name)
@@ -204,7 +208,7 @@ def _recommendations(i: Inputs, n: int, exclude: DataFrame | None = None) -> Dat
 
 def recommend_all_users(spark: SparkSession, folder: str, n: int = recommend.DEFAULT_TOP_N) -> DataFrame:
     """Top ``n`` unrated movies per known user, written for lookup by user id."""
-    i = Inputs(spark, folder)
+    i = stored_inputs(spark, folder)
     name = f"recommendations_top{n}"
     recs = _recommendations(i, n).repartition("user_id").sortWithinPartitions("user_id", "rank")
     i.lake.forget_inputs(name)
@@ -215,7 +219,7 @@ def recommend_all_users(spark: SparkSession, folder: str, n: int = recommend.DEF
 
 def diverse_recommendations(spark: SparkSession, folder: str, n: int = recommend.DEFAULT_TOP_N) -> DataFrame:
     """Top ``n`` unrated movies per known user that don't repeat one mix of genres."""
-    i = Inputs(spark, folder)
+    i = stored_inputs(spark, folder)
     first = recommend.first_catalog_lines(i.movies(keep_source=True))
     return diverse.diverse_recommendations(like_model(i), i.profiles(), first, i.fact().select("user_id", "movie_id"), n)
 
@@ -237,7 +241,8 @@ def request_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_recommendation_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the request batch from precomputed top-20 lists."""
-    return recommend.serve_requests(request_status(spark, folder), current_lists(spark, folder, SERVE_LIST_LENGTH))
+    lists = current_lists(spark, folder, SERVE_LIST_LENGTH)  # stores the fact, which the status then reads
+    return recommend.serve_requests(request_status(spark, folder), lists)
 
 
 def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,7 +342,7 @@ def movie_net_sentiment(i: Inputs) -> DataFrame:
 
 def sentiment_boosted_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Top ``n`` per user by score + SENTIMENT_WEIGHT x net tag sentiment."""
-    i = Inputs(spark, folder)
+    i = stored_inputs(spark, folder)
     first = recommend.first_catalog_lines(i.movies(keep_source=True))
     net = movie_net_sentiment(i)
     bonus = net.select("movie_id", (F.col("net_sentiment") * F.lit(SENTIMENT_WEIGHT)).alias("bonus"))

@@ -213,3 +213,14 @@ def test_first_places_that_a_user_has_not_rated():
     ranked = np.array([7, 3, 9, 1, 5])
     rated = pa.array([[3, 7, 100], None, [9], [1, 3, 5, 7, 9]], pa.list_(pa.int32()))
     assert recommend.unrated_places(ranked, rated, 2).tolist() == [[2, 3], [0, 1], [0, 1], [5, 6]]
+
+
+def test_equal_features_are_scored_once(small, spark, monkeypatch):
+    i, split, fitted = small
+    rows = split.select("user_id", "movie_id", *model.FEATURE_COLUMNS)
+    rows = rows.unionByName(rows.withColumn("age", F.lit(None).cast("int")).withColumn("gender", F.lit(None).cast("string")))
+    expected = model.like_probability(fitted, rows)
+    scored, whole = [], model.like_probability
+    monkeypatch.setattr(model, "like_probability", lambda m, r, name: scored.append(r) or whole(m, r, name))
+    assert_same_rows(model.like_probability_once(fitted, rows).collect(), expected.collect())
+    assert scored[0].count() < rows.count() / 2
