@@ -12,7 +12,7 @@ class Stop(Exception):
     pass
 
 
-JOBS = [ml.ranking_metrics_at_10]
+JOBS = [ml.ranking_metrics_at_10, ml.als_recommendations]
 
 
 def test_jobs_read_the_stored_fact(spark, monkeypatch, tmp_path):
