@@ -345,8 +345,12 @@ def request_status(requests: DataFrame, users: DataFrame, movies: DataFrame, fac
 
 
 def serve_requests(status: DataFrame, lists: DataFrame) -> DataFrame:
-    """Answer requests from precomputed lists; failures give one status row."""
-    entries = lists.select(F.col("user_id").alias("listed_user"), "rank", "movie_id", "title", "score")
+    """Answer requests from precomputed lists; failures give one status row.
+
+    Stored lists are many times larger in memory than their files, from which Spark would choose to broadcast them, so
+    they are always shuffled.
+    """
+    entries = lists.select(F.col("user_id").alias("listed_user"), "rank", "movie_id", "title", "score").hint("merge")
     answered = status.join(
         entries,
         (F.col("status") == "ok") & (F.col("user_id") == F.col("listed_user")) & (F.col("rank") <= F.col("top_n")),

@@ -224,3 +224,21 @@ def test_equal_features_are_scored_once(small, spark, monkeypatch):
     monkeypatch.setattr(model, "like_probability", lambda m, r, name: scored.append(r) or whole(m, r, name))
     assert_same_rows(model.like_probability_once(fitted, rows).collect(), expected.collect())
     assert scored[0].count() < rows.count() / 2
+
+
+def test_requests_are_answered_without_broadcasting_the_lists(spark):
+    status = [(1, 7, 2, "ok"), (2, 7, 1, "ok"), (3, 8, 9, "ok"), (4, 9, 1, "no_candidates"), (5, None, 1, "unknown_user")]
+    lists = [(7, 1, 30, "A", 0.9), (7, 2, 31, "B", 0.8), (7, 3, 32, "C", 0.7), (8, 1, 32, "C", 0.6), (9, 1, 30, "A", 0.5)]
+    answers = recommend.serve_requests(
+        spark.createDataFrame(status, "request_id long, user_id int, top_n int, status string"),
+        spark.createDataFrame(lists, "user_id int, rank int, movie_id int, title string, score double"),
+    )
+    assert_same_rows(answers.collect(), [
+        (1, 7, "ok", 1, 30, "A", 0.9),
+        (1, 7, "ok", 2, 31, "B", 0.8),
+        (2, 7, "ok", 1, 30, "A", 0.9),
+        (3, 8, "ok", 1, 32, "C", 0.6),
+        (4, 9, "no_candidates", None, None, None, None),
+        (5, None, "unknown_user", None, None, None, None),
+    ])
+    assert "Broadcast" not in answers._jdf.queryExecution().executedPlan().toString()
