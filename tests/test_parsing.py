@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cinelake.functions import calendar_parts, genre_list, normalize_tag, tokenize_words
+from cinelake.functions import calendar_parts, epoch_day, genre_list, normalize_tag, tokenize_words
+from cinelake.operators import star
 from cinelake.sources.ingest import parse_member_lines, parse_movie_lines, parse_tag_lines
 from cinelake.sources.messages import decode_messages, parse_rating_values, rating_messages_out
 
@@ -123,6 +124,14 @@ def test_calendar_parts_are_utc_and_null_out_of_range(spark):
     assert got == [(2000, 12, 31, 1), (1969, 12, 31, 4), (None, None, None, None), (None, None, None, None)]
 
 
+def test_days_come_from_exact_whole_number_division(spark):
+    seconds = [-(2**63), -86401, -86400, -86399, -1, 0, 86399, 86400, 2**63 - 1]
+    times = spark.createDataFrame([(s,) for s in seconds], "timestamp bigint")
+    assert [r[0] for r in times.select(epoch_day(F.col("timestamp"))).collect()] == [s // 86400 for s in seconds]
+    # Decimals are slow, and the time dimension would compute them several times for each date part.
+    assert "decimal" not in star.dim_time(times)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_decode_replaces_invalid_utf8(spark):
     df = messages_frame(spark, [b"ok\xff!", None])
     got = [r.value for r in decode_messages(df).collect()]
